@@ -18,35 +18,27 @@ MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
-def _group(text: Column, index: int, default: str) -> Column:
-    part = F.regexp_extract(text, ISO_TIMESTAMP_PATTERN, index)
-    return F.when(part == "", F.lit(default)).otherwise(part)
+# Rewrites that complete a matching string to date, T, hh:mm:ss[.f] and an offset.
+_COMPLETIONS = (
+    (r"^(\d{4})$", "$1-01"),
+    (r"^(\d{4}-\d{2})$", "$1-01"),
+    (r"^(\d{4}-\d{2}-\d{2})$", "$1T00:00"),
+    (r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?$", "$1T$2:00$3"),
+    (r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)$", "$1Z"),
+)
 
 
 def parse_iso_timestamp(text: Column) -> Column:
     """Parse ISO-8601 text to a timestamp; null for anything else.
 
-    The text is first rewritten to a complete form with an explicit offset (UTC when
-    none is given), so the result is the same instant whatever the session time zone.
-    Impossible dates and times (30 February, hour 25) give null.
+    Matching text is first completed to a full date-time with an explicit offset (UTC
+    when none is given), so the result is the same instant whatever the session time
+    zone. Impossible dates and times (30 February, hour 25) give null.
     """
-    fraction = F.regexp_extract(text, ISO_TIMESTAMP_PATTERN, 7)
-    canonical = F.concat(
-        _group(text, 1, ""),
-        F.lit("-"),
-        _group(text, 2, "01"),
-        F.lit("-"),
-        _group(text, 3, "01"),
-        F.lit("T"),
-        _group(text, 4, "00"),
-        F.lit(":"),
-        _group(text, 5, "00"),
-        F.lit(":"),
-        _group(text, 6, "00"),
-        F.when(fraction == "", F.lit("")).otherwise(F.concat(F.lit("."), fraction)),
-        _group(text, 8, "Z"),
-    )
-    return F.when(text.rlike(ISO_TIMESTAMP_PATTERN), F.try_to_timestamp(canonical))
+    complete = text
+    for pattern, replacement in _COMPLETIONS:
+        complete = F.regexp_replace(complete, pattern, replacement)
+    return F.when(text.rlike(ISO_TIMESTAMP_PATTERN), F.try_to_timestamp(complete))
 
 
 def hour_start(ts: Column) -> Column:

@@ -25,48 +25,45 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-13,
-    max_iter: int = 300,
-    check_every: int = 5,
+    tol: float = 1e-12,
+    max_iter: int = 200,
 ) -> DataFrame:
     """Stationary PageRank of a weighted graph with uniform teleport.
 
     r(v) = (1 - d)/N + d * (sum_u r(u) w(u,v)/W(u) + sum over dangling u of r(u)/N).
-    nodes has column id; edges has src, dst, weight. Every check_every iterations the
-    ranks are checkpointed to the reliable checkpoint folder (cutting the lineage, so a
-    lost executor recomputes at most a few iterations) and the largest change is
-    compared with tol. The graph has one row per node and per edge, so the iteration
-    never touches the trips again.
+    nodes has column id; edges has src, dst, weight. Since ranks sum to 1, the mass of
+    the dangling nodes is whatever the edges do not carry, so each step adds the
+    missing mass back evenly instead of finding the dangling nodes again. Each step is
+    checkpointed to the reliable checkpoint folder: the plan of the next step reads
+    only materialised ranks, the lineage stays one step deep, and a lost executor
+    costs at most one step. The iteration touches one row per node and per edge,
+    never the trips.
     """
     n = nodes.count()
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
     transitions = (
         edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("_p")).checkpoint()
     )
-    has_out = out_weight.select(F.col("src").alias("id")).checkpoint()
-    ids = nodes.select("id").checkpoint()
-    ranks = ids.withColumn("rank", F.lit(1.0 / n))
+    ids = nodes.select("id").distinct().checkpoint()
+    ranks = ids.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     teleport = (1.0 - damping) / n
-    for i in range(1, max_iter + 1):
-        dangling = ranks.join(has_out, "id", "left_anti").select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+    for _ in range(max_iter):
         flow = (
             ranks.join(transitions, ranks.id == transitions.src)
             .groupBy(F.col("dst").alias("id"))
             .agg(F.sum(F.col("rank") * F.col("_p")).alias("_in"))
         )
-        new = ids.join(flow, "id", "left").select(
-            "id", (F.lit(teleport) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling / n)).alias("rank")
+        partial = ids.join(flow, "id", "left").select(
+            "id", (F.lit(teleport) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank")
         )
-        if i % check_every == 0 or i == max_iter:
-            new = new.checkpoint()
-            change = (
-                new.join(ranks.withColumnRenamed("rank", "_old"), "id")
-                .select(F.max(F.abs(F.col("rank") - F.col("_old"))))
-                .first()[0]
-            )
-            ranks = new
-            if change is not None and change < tol:
-                break
-        else:
-            ranks = new
+        missing = F.lit(1.0) - partial.select(F.sum("rank")).scalar()
+        new = partial.select("id", (F.col("rank") + missing / F.lit(float(n))).alias("rank")).checkpoint()
+        change = (
+            new.join(ranks.withColumnRenamed("rank", "_old"), "id")
+            .select(F.max(F.abs(F.col("rank") - F.col("_old"))))
+            .first()[0]
+        )
+        ranks = new
+        if change is None or change < tol:
+            break
     return ranks

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from triplake.functions.json_fields import parse_payload
 from triplake.functions.keys import trip_key
-from triplake.functions.schema import BRONZE_COLUMNS, MESSAGE_ID, PAYLOAD_FIELDS, TIME_FIELDS
+from triplake.functions.schema import BRONZE_COLUMNS, MESSAGE_ID, TIME_FIELDS
 from triplake.functions.timestamps import parse_iso_timestamp
 
 
@@ -31,12 +31,14 @@ def decode_envelope(messages: DataFrame) -> DataFrame:
 
 
 def flatten_payload(decoded: DataFrame) -> DataFrame:
-    """Parse raw_json once and flatten the 14 payload fields into columns."""
-    parsed = decoded.withColumn("_payload", parse_payload(F.col("raw_json")))
-    return parsed.select(
-        *[c for c in decoded.columns],
-        *[F.col(f"_payload.{f}").alias(f) for f in PAYLOAD_FIELDS],
-    )
+    """Parse raw_json once and flatten the 14 payload fields into columns.
+
+    The struct is expanded by inline over a one-element array, a Generate node. A
+    filter on a parsed field therefore stays above the parse; through a plain
+    projection Catalyst would push it down and rewrite every field reference into its
+    own parse of the raw text.
+    """
+    return decoded.select(*decoded.columns, F.inline(F.array(parse_payload(F.col("raw_json")))))
 
 
 def parse_flag() -> Column:
@@ -45,8 +47,13 @@ def parse_flag() -> Column:
 
 
 def parsed_times(df: DataFrame) -> DataFrame:
-    """Add event_ts_parsed, pickup_ts_parsed and dropoff_ts_parsed, null on failure."""
-    return df.withColumns({parsed: parse_iso_timestamp(F.col(raw)) for raw, parsed in TIME_FIELDS.items()})
+    """Add event_ts_parsed, pickup_ts_parsed and dropoff_ts_parsed, null on failure.
+
+    Computed in a Generate node too, so rules on the parsed times do not repeat the
+    parsing in the filter.
+    """
+    times = F.struct(*[parse_iso_timestamp(F.col(raw)).alias(parsed) for raw, parsed in TIME_FIELDS.items()])
+    return df.select(*df.columns, F.inline(F.array(times)))
 
 
 def to_bronze(messages: DataFrame, clock: Column | None = None) -> DataFrame:

@@ -18,9 +18,23 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer partitions than the cluster has cores.
+
+    A file with a single row group is read by one task, which would then parse every
+    message alone. Such a scan is repartitioned round-robin over the default
+    parallelism; a scan of many files already has enough tasks and is left as it is,
+    without a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_messages(spark: SparkSession, source_dir: str, name: str = "trip_messages") -> DataFrame:
     """A message log stored as <dir>/<name>.parquet, read in batch."""
-    return spark.read.parquet(table_path(source_dir, name))
+    return spread_scan(spark.read.parquet(table_path(source_dir, name)))
 
 
 def read_table_file(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
