@@ -25,8 +25,9 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-12,
+    tol: float = 1e-10,
     max_iter: int = 200,
+    check_every: int = 3,
 ) -> DataFrame:
     """Stationary PageRank of a weighted graph with uniform teleport.
 
@@ -36,8 +37,9 @@ def pagerank(
     missing mass back evenly instead of finding the dangling nodes again. Each step is
     checkpointed to the reliable checkpoint folder: the plan of the next step reads
     only materialised ranks, the lineage stays one step deep, and a lost executor
-    costs at most one step. The iteration touches one row per node and per edge,
-    never the trips.
+    costs at most one step. Every check_every steps the largest change of one step is
+    compared with tol; the remaining error is at most d/(1-d) times that change. The
+    iteration touches one row per node and per edge, never the trips.
     """
     n = nodes.count()
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
@@ -47,7 +49,7 @@ def pagerank(
     ids = nodes.select("id").distinct().checkpoint()
     ranks = ids.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     teleport = (1.0 - damping) / n
-    for _ in range(max_iter):
+    for step in range(1, max_iter + 1):
         flow = (
             ranks.join(transitions, ranks.id == transitions.src)
             .groupBy(F.col("dst").alias("id"))
@@ -58,12 +60,14 @@ def pagerank(
         )
         missing = F.lit(1.0) - partial.select(F.sum("rank")).scalar()
         new = partial.select("id", (F.col("rank") + missing / F.lit(float(n))).alias("rank")).checkpoint()
+        previous, ranks = ranks, new
+        if step % check_every and step < max_iter:
+            continue
         change = (
-            new.join(ranks.withColumnRenamed("rank", "_old"), "id")
+            ranks.join(previous.withColumnRenamed("rank", "_old"), "id")
             .select(F.max(F.abs(F.col("rank") - F.col("_old"))))
             .first()[0]
         )
-        ranks = new
         if change is None or change < tol:
             break
     return ranks
