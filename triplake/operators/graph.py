@@ -26,40 +26,39 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_iter: int = 200,
+    max_iter: int = 300,
     check_every: int = 3,
 ) -> DataFrame:
     """Stationary PageRank of a weighted graph with uniform teleport.
 
-    r(v) = (1 - d)/N + d * (sum_u r(u) w(u,v)/W(u) + sum over dangling u of r(u)/N).
-    nodes has column id; edges has src, dst, weight. Since ranks sum to 1, the mass of
-    the dangling nodes is whatever the edges do not carry, so each step adds the
-    missing mass back evenly instead of finding the dangling nodes again. Each step is
-    checkpointed to the reliable checkpoint folder: the plan of the next step reads
-    only materialised ranks, the lineage stays one step deep, and a lost executor
-    costs at most one step. Every check_every steps the largest change of one step is
-    compared with tol; the remaining error is at most d/(1-d) times that change. The
-    iteration touches one row per node and per edge, never the trips.
+    r(v) = (1 - d)/N + d * (sum_u r(u) w(u,v)/W(u) + sum over dangling u of r(u)/N),
+    with ranks summing to 1. nodes has column id; edges has src, dst, weight.
+
+    Each step is one join with the transition table and one aggregation that adds the
+    teleport term. The mass of the dangling nodes is exactly what the step leaves
+    missing from the total of 1, so it is added back evenly through a scalar subquery
+    instead of locating the dangling nodes. Every step is checkpointed to the reliable
+    checkpoint folder: the next step reads only materialised ranks, lineage stays one
+    step deep, and a lost executor costs at most one step. Every check_every steps the
+    largest change of one step is compared with tol; the remaining error is then below
+    d/(1-d) * tol. The iteration touches one row per node and per edge, never the trips.
     """
     n = nodes.count()
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
     transitions = (
-        edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("_p")).checkpoint()
+        edges.join(out_weight, "src")
+        .select("src", "dst", (F.lit(damping) * F.col("weight") / F.col("_w")).alias("_p"))
+        .checkpoint()
     )
-    ids = nodes.select("id").distinct().checkpoint()
-    ranks = ids.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    teleport = (1.0 - damping) / n
+    teleport = nodes.select("id").distinct().withColumn("_x", F.lit((1.0 - damping) / n)).checkpoint()
+    ranks = teleport.select("id", F.lit(1.0 / n).alias("rank")).checkpoint()
     for step in range(1, max_iter + 1):
-        flow = (
-            ranks.join(transitions, ranks.id == transitions.src)
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("rank") * F.col("_p")).alias("_in"))
-        )
-        partial = ids.join(flow, "id", "left").select(
-            "id", (F.lit(teleport) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank")
+        flow = ranks.join(transitions, ranks.id == transitions.src).select(
+            F.col("dst").alias("id"), (F.col("rank") * F.col("_p")).alias("_x")
         )
-        missing = F.lit(1.0) - partial.select(F.sum("rank")).scalar()
-        new = partial.select("id", (F.col("rank") + missing / F.lit(float(n))).alias("rank")).checkpoint()
+        partial = teleport.unionByName(flow).groupBy("id").agg(F.sum("_x").alias("_x"))
+        missing = F.lit(1.0) - partial.select(F.sum("_x")).scalar()
+        new = partial.select("id", (F.col("_x") + missing / F.lit(float(n))).alias("rank")).checkpoint()
         previous, ranks = ranks, new
         if step % check_every and step < max_iter:
             continue
