@@ -211,11 +211,20 @@ def duplicate_trips(bronze: DataFrame) -> DataFrame:
     return agg.where(F.col("valid_rows") >= 2)
 
 
-def approx_distinct_trips_hourly(bronze: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per UTC event hour of valid rows: exact rows and a HyperLogLog++ distinct trip count."""
+def approx_distinct_trips_hourly(bronze: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per UTC event hour of valid rows: exact rows and an HLL estimate of distinct trips.
+
+    Uses the DataSketches HLL sketch (relative error about 1.04/sqrt(2^lg_config_k),
+    0.8% at 14), mergeable map-side. Small hours stay in its list mode, which keeps
+    26-bit coupons instead of registers, so a few dozen trips are counted almost
+    exactly, where register-only HyperLogLog would already collide.
+    """
     agg = (
         valid_rows(bronze)
         .groupBy(hour_start(F.col("event_ts_parsed")).alias("event_hour"))
-        .agg(F.count(F.lit(1)).alias("valid_rows"), F.approx_count_distinct("trip_id", rsd).alias("_approx"))
+        .agg(
+            F.count(F.lit(1)).alias("valid_rows"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("trip_id", lg_config_k)).alias("_approx"),
+        )
     )
     return agg.select("event_hour", "valid_rows", F.least("_approx", "valid_rows").alias("approx_trips"))
