@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from triplake.functions.schema import BRONZE_SCHEMA
 from triplake.plans import jobs
-from triplake.plans.pipeline import read_silver
-from triplake.sources.tables import append_table
+from triplake.plans.pipeline import append_bronze, read_silver
 from triplake.streaming.jobs import run_silver
 from triplake.workspace import new_run
 
@@ -148,7 +147,7 @@ def test_watermark_and_dedup_state_across_restarts(spark, bounded):
     emitted = []
     seen: set[str] = set()
     for items in runs:
-        append_table(_bronze_rows(spark, items), layout.table("bronze"))
+        append_bronze(_bronze_rows(spark, items), layout.table("bronze"))
         run_silver(spark, layout, bounded=bounded)
         ids = [r.trip_id for r in read_silver(spark, layout.table("silver")).collect()]
         counts = collections.Counter(ids)

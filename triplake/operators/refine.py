@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions.schema import BRONZE_COLUMNS, SILVER_COLUMNS
-from triplake.operators.dedup import keep_first, keep_last
+from triplake.operators.dedup import EARLIEST_FIRST, keep_first, keep_last
 from triplake.operators.quality import valid_rows
 
 
@@ -25,6 +25,19 @@ def to_silver(bronze: DataFrame, clock: Column | None = None) -> DataFrame:
     return stamp(first, "silver_ingest_ts", clock).select(*SILVER_COLUMNS)
 
 
+def silver_columns(bronze: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
+    """The given columns of the silver rows, carrying only those through the shuffle.
+
+    The survivor of a trip does not depend on which columns travel with it (rows that
+    tie on the order columns are copies of one message), so a reader that needs a few
+    columns need not move the raw JSON of every trip. Catalyst cannot prune inside the
+    struct the survivor is chosen from, hence the explicit projection.
+    """
+    keep = list(dict.fromkeys(["trip_id", *EARLIEST_FIRST, *columns]))
+    first = keep_first(valid_rows(bronze.select(*BRONZE_COLUMNS)).select(*keep), nulls_last=False)
+    return first.select(*columns)
+
+
 def latest_valid_per_trip(bronze: DataFrame, clock: Column | None = None) -> DataFrame:
     """Updates of a replay batch: valid rows, the latest row per trip_id, stamped."""
     last = keep_last(valid_rows(bronze.select(*BRONZE_COLUMNS)))

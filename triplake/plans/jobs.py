@@ -17,7 +17,7 @@ from triplake.operators.dedup import keep_first
 from triplake.operators.encode import encode_messages
 from triplake.operators.graph import flow_edges, pagerank
 from triplake.operators.ingest import decode_envelope, flatten_payload, parse_flag, parsed_times, to_bronze
-from triplake.operators.refine import to_silver
+from triplake.operators.refine import silver_columns, to_silver
 from triplake.operators.sampling import stratified_sample
 from triplake.plans import pipeline
 from triplake.sources.messages import read_message_stream, read_messages, read_table_file
@@ -45,7 +45,10 @@ def bronze(spark: SparkSession, source_dir: str, name: str = MESSAGES) -> DataFr
     return to_bronze(read_messages(spark, source_dir, name))
 
 
-def silver(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    """Silver rows of the message log; with columns, only those columns are carried."""
+    if columns:
+        return silver_columns(bronze(spark, source_dir), columns)
     return to_silver(bronze(spark, source_dir))
 
 
@@ -125,7 +128,7 @@ def dedup_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def hourly_zone_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     layout = new_run(spark, "hourly_zone_demand")
-    overwrite_table(gold.hourly_zone_demand(silver(spark, source_dir)), layout.table("gold"))
+    overwrite_table(gold.hourly_zone_demand(silver(spark, source_dir, "pickup_ts_parsed", "pu_location_id")), layout.table("gold"))
     return read_table(spark, layout.table("gold"))
 
 
@@ -233,7 +236,9 @@ def key_payload_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def nonfinite_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return diagnostics.nonfinite_amounts(silver(spark, source_dir))
+    return diagnostics.nonfinite_amounts(
+        silver(spark, source_dir, "trip_id", "trip_distance", "fare_amount", "tip_amount", "total_amount")
+    )
 
 
 def duplicate_trip_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -260,81 +265,89 @@ def approx_distinct_trips_hourly(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def hourly_zone_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.hourly_zone_revenue(silver(spark, source_dir))
+    return gold.hourly_zone_revenue(
+        silver(spark, source_dir, "pickup_ts_parsed", "pu_location_id", "fare_amount", "tip_amount", "total_amount")
+    )
 
 
 def zone_pair_flows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.zone_pair_flows(silver(spark, source_dir))
+    return gold.zone_pair_flows(silver(spark, source_dir, "pickup_ts_parsed", "pu_location_id", "do_location_id"))
 
 
 def top_pickup_zones(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.top_pickup_zones(silver(spark, source_dir))
+    return gold.top_pickup_zones(silver(spark, source_dir, "pickup_ts_parsed", "pu_location_id"))
 
 
 def peak_hour_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.peak_hour_by_zone(gold.hourly_zone_demand(silver(spark, source_dir)))
+    return gold.peak_hour_by_zone(gold.hourly_zone_demand(silver(spark, source_dir, "pickup_ts_parsed", "pu_location_id")))
 
 
 def rolling_zone_demand(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.rolling_zone_demand(gold.hourly_zone_demand(silver(spark, source_dir)))
+    return gold.rolling_zone_demand(gold.hourly_zone_demand(silver(spark, source_dir, "pickup_ts_parsed", "pu_location_id")))
 
 
 def borough_daily_demand(spark: SparkSession, source_dir: str) -> DataFrame:
-    return zones.borough_daily_demand(silver(spark, source_dir), taxi_zones(spark, source_dir))
+    return zones.borough_daily_demand(silver(spark, source_dir, "pickup_ts_parsed", "pu_location_id"), taxi_zones(spark, source_dir))
 
 
 def zone_hour_of_day_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.zone_hour_of_day_profile(silver(spark, source_dir))
+    return gold.zone_hour_of_day_profile(silver(spark, source_dir, "pickup_ts_parsed", "pu_location_id"))
 
 
 def payment_mix_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.payment_mix_by_zone(silver(spark, source_dir))
+    return gold.payment_mix_by_zone(silver(spark, source_dir, "pu_location_id", "payment_type"))
 
 
 def tip_rate_by_payment(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.tip_rate_by_payment(silver(spark, source_dir))
+    return gold.tip_rate_by_payment(silver(spark, source_dir, "payment_type", "tip_amount", "fare_amount"))
 
 
 def trip_duration_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.trip_duration_stats(silver(spark, source_dir))
+    return gold.trip_duration_stats(
+        silver(spark, source_dir, "pu_location_id", "pickup_ts_parsed", "dropoff_ts_parsed")
+    )
 
 
 def daily_vendor_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.daily_vendor_summary(silver(spark, source_dir))
+    return gold.daily_vendor_summary(silver(spark, source_dir, "pickup_ts_parsed", "vendor_id", "total_amount"))
 
 
 def unknown_zone_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    return zones.unknown_zone_trips(silver(spark, source_dir), taxi_zones(spark, source_dir))
+    trips = silver(spark, source_dir, "trip_id", "pu_location_id", "do_location_id")
+    return zones.unknown_zone_trips(trips, taxi_zones(spark, source_dir))
 
 
 def zones_without_pickups(spark: SparkSession, source_dir: str) -> DataFrame:
-    return zones.zones_without_pickups(silver(spark, source_dir), taxi_zones(spark, source_dir))
+    return zones.zones_without_pickups(silver(spark, source_dir, "pickup_ts_parsed", "pu_location_id"), taxi_zones(spark, source_dir))
 
 
 def approx_fare_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sketches.approx_fare_quantiles(silver(spark, source_dir))
+    return sketches.approx_fare_quantiles(silver(spark, source_dir, "pu_location_id", "fare_amount"))
 
 
 def stratified_trip_sample(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
-    return stratified_sample(silver(spark, source_dir), "pu_location_id", "trip_id", one_in=100, seed=seed)
+    trips = silver(spark, source_dir, "trip_id", "pu_location_id")
+    return stratified_sample(trips, "pu_location_id", "trip_id", one_in=100, seed=seed)
 
 
 def zone_flow_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     nodes = taxi_zones(spark, source_dir).select(F.col("location_id").alias("id"))
-    ranks = pagerank(nodes, flow_edges(silver(spark, source_dir), nodes))
+    trips = silver(spark, source_dir, "pu_location_id", "do_location_id")
+    ranks = pagerank(nodes, flow_edges(trips, nodes))
     return ranks.select(F.col("id").alias("location_id"), "rank")
 
 
 def fare_model_fit(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.fare_model_fit(silver(spark, source_dir))
+    return models.fare_model_fit(silver(spark, source_dir, "ratecode_id", "trip_distance", "fare_amount"))
 
 
 def tip_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.tip_predictions(silver(spark, source_dir))
+    cols = ("trip_id", "pu_location_id", "payment_type", "pickup_ts_parsed", "trip_distance", "fare_amount", "tip_amount")
+    return models.tip_predictions(silver(spark, source_dir, *cols))
 
 
 def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.demand_forecast(silver(spark, source_dir))
+    return models.demand_forecast(silver(spark, source_dir, "pickup_ts_parsed", "pu_location_id", "kafka_timestamp"))
 
 
 # Streaming progress --------------------------------------------------------

@@ -21,12 +21,29 @@ from triplake.sources.tables import append_table, overwrite_table, read_table, r
 from triplake.workspace import Layout
 
 SILVER_PARTITION = "event_date"
+BRONZE_PARTITION = "kafka_date"
 
 
 def with_event_date(silver: DataFrame) -> DataFrame:
     return silver.withColumn(SILVER_PARTITION, utc_date(F.col("event_ts_parsed")))
 
 
+def with_kafka_date(bronze: DataFrame) -> DataFrame:
+    """Bronze rows with their UTC broker date, the bronze table's partition column."""
+    return bronze.withColumn(BRONZE_PARTITION, utc_date(F.col("kafka_timestamp")))
+
+
+def rebalanced(df: DataFrame, column: str) -> DataFrame:
+    """Cluster rows by a partition column before a partitioned write.
+
+    Without it every task writes one file per date it holds. The rebalance shuffle lets
+    adaptive execution split a large date into several advisory-size partitions and
+    merge small ones, so a date becomes a few well-sized files without one task
+    writing a whole day.
+    """
+    return df.hint("rebalance", column)
+
+
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path).select(*BRONZE_COLUMNS)
 
@@ -36,15 +53,21 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_bronze(messages: DataFrame, path: str, clock: Column | None = None, mode: str = "append") -> None:
-    bronze = to_bronze(messages, clock)
+    """Write the bronze rows of messages, partitioned by broker date."""
+    append_bronze(to_bronze(messages, clock), path, mode)
+
+
+def append_bronze(bronze: DataFrame, path: str, mode: str = "append") -> None:
+    dated = rebalanced(with_kafka_date(bronze), BRONZE_PARTITION)
     if mode == "overwrite":
-        overwrite_table(bronze, path)
+        overwrite_table(dated, path, partition_by=[BRONZE_PARTITION])
     else:
-        append_table(bronze, path)
+        append_table(dated, path, partition_by=[BRONZE_PARTITION])
 
 
 def write_silver(silver: DataFrame, path: str, mode: str = "append") -> None:
-    dated = with_event_date(silver)
+    """Write silver rows partitioned by event date."""
+    dated = rebalanced(with_event_date(silver), SILVER_PARTITION)
     if mode == "overwrite":
         overwrite_table(dated, path, partition_by=[SILVER_PARTITION])
     else:
@@ -113,7 +136,7 @@ def append_replay(spark: SparkSession, layout: Layout, replay_bronze: DataFrame)
         F.col("_kept").isNotNull()
         & (F.struct("event_ts_parsed", "kafka_partition", "kafka_offset") < F.col("_kept"))
     ).select(*BRONZE_COLUMNS)
-    append_table(with_event_date(stamp(new_trips, "silver_ingest_ts")), silver_path, partition_by=[SILVER_PARTITION])
+    write_silver(stamp(new_trips, "silver_ingest_ts"), silver_path)
     earlier = earlier.checkpoint()
     if not earlier.isEmpty():
         stale_ids = earlier.select("trip_id")
@@ -147,7 +170,7 @@ def silver_for_day(bronze: DataFrame, day: str, clock: Column | None = None) ->
 
 def backfill_day(spark: SparkSession, layout: Layout, bronze: DataFrame, day: str) -> DataFrame:
     """Rebuild one event day of the silver table, replacing only that partition."""
-    rows = with_event_date(silver_for_day(bronze, day))
+    rows = rebalanced(with_event_date(silver_for_day(bronze, day)), SILVER_PARTITION)
     replace_partitions(rows, layout.table("silver"), [SILVER_PARTITION])
     return read_table(spark, layout.table("silver")).where(F.col(SILVER_PARTITION) == F.to_date(F.lit(day))).select(
         *SILVER_COLUMNS

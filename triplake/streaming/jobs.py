@@ -19,7 +19,7 @@ from triplake.functions.schema import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHE
 from triplake.operators.gold import with_pickup
 from triplake.operators.ingest import to_bronze
 from triplake.operators.quality import rejected_rows, rule_failure_counts, valid_rows
-from triplake.plans.pipeline import SILVER_PARTITION, with_event_date
+from triplake.plans.pipeline import BRONZE_PARTITION, SILVER_PARTITION, with_event_date, with_kafka_date
 from triplake.sources.tables import read_table_stream
 from triplake.streaming.runner import Sink, run_to_completion, start_stream
 from triplake.workspace import Layout
@@ -27,6 +27,7 @@ from triplake.workspace import Layout
 EVENT_WATERMARK = "1 hour"
 PICKUP_WATERMARK = "2 hours"
 SILVER_TABLE_SCHEMA = StructType(list(SILVER_SCHEMA.fields) + [StructField(SILVER_PARTITION, DateType())])
+BRONZE_TABLE_SCHEMA = StructType(list(BRONZE_SCHEMA.fields) + [StructField(BRONZE_PARTITION, DateType())])
 QUALITY_METRICS = "rule_counts"
 
 
@@ -49,16 +50,20 @@ def silver_stream(bronze: DataFrame, watermark: str = EVENT_WATERMARK, bounded:
 
 
 def read_bronze_stream(spark: SparkSession, layout: Layout) -> DataFrame:
-    return read_table_stream(spark, layout.table("bronze"), BRONZE_SCHEMA)
+    return read_table_stream(spark, layout.table("bronze"), BRONZE_TABLE_SCHEMA).select(*BRONZE_SCHEMA.fieldNames())
 
 
 def read_silver_stream(spark: SparkSession, layout: Layout) -> DataFrame:
     return read_table_stream(spark, layout.table("silver"), SILVER_TABLE_SCHEMA).select(*SILVER_COLUMNS)
 
 
+def bronze_sink(layout: Layout) -> Sink:
+    return Sink(layout.table("bronze"), layout.checkpoint("bronze"), partition_by=(BRONZE_PARTITION,))
+
+
 def run_bronze(message_stream: DataFrame, layout: Layout, available_now: bool = True, trigger: str | None = None) -> StreamingQuery:
-    sink = Sink(layout.table("bronze"), layout.checkpoint("bronze"))
-    df = bronze_stream(message_stream)
+    sink = bronze_sink(layout)
+    df = with_kafka_date(bronze_stream(message_stream))
     if available_now:
         return run_to_completion(df, sink, f"bronze_{layout.dataset}")
     return start_stream(df, sink, f"bronze_{layout.dataset}", trigger_processing_time=trigger)
@@ -110,8 +115,8 @@ def run_bronze_with_quality(message_stream: DataFrame, layout: Layout) -> Stream
     The counts are observed metrics, computed by the same tasks that write bronze (no
     second pass) and delivered with each batch's progress report.
     """
-    bronze = bronze_stream(message_stream).observe(QUALITY_METRICS, *rule_failure_counts())
-    return run_to_completion(bronze, Sink(layout.table("bronze"), layout.checkpoint("bronze")), f"bronze_{layout.dataset}")
+    bronze = with_kafka_date(bronze_stream(message_stream)).observe(QUALITY_METRICS, *rule_failure_counts())
+    return run_to_completion(bronze, bronze_sink(layout), f"bronze_{layout.dataset}")
 
 
 def run_rejects(message_stream: DataFrame, layout: Layout) -> StreamingQuery:
