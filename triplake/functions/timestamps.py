@@ -18,6 +18,9 @@ MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
+# A complete date-time with seconds and an explicit offset: parsed as it is.
+COMPLETE_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?(?:Z|[+-]\d{2}:\d{2})$"
+
 # Rewrites that complete a matching string to date, T, hh:mm:ss[.f] and an offset.
 _COMPLETIONS = (
     (r"^(\d{4})$", "$1-01"),
@@ -33,12 +36,15 @@ def parse_iso_timestamp(text: Column) -> Column:
 
     Matching text is first completed to a full date-time with an explicit offset (UTC
     when none is given), so the result is the same instant whatever the session time
-    zone. Impossible dates and times (30 February, hour 25) give null.
+    zone. Text that is already complete, the usual case, skips the rewriting.
+    Impossible dates and times (30 February, hour 25) give null.
     """
     complete = text
     for pattern, replacement in _COMPLETIONS:
         complete = F.regexp_replace(complete, pattern, replacement)
-    return F.when(text.rlike(ISO_TIMESTAMP_PATTERN), F.try_to_timestamp(complete))
+    return F.when(text.rlike(COMPLETE_TIMESTAMP_PATTERN), F.try_to_timestamp(text)).when(
+        text.rlike(ISO_TIMESTAMP_PATTERN), F.try_to_timestamp(complete)
+    )
 
 
 def hour_start(ts: Column) -> Column:
