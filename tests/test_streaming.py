@@ -156,3 +156,18 @@ def test_watermark_and_dedup_state_across_restarts(spark, bounded):
         seen |= set(counts)
     third = ["a"] if bounded else []
     assert emitted == [["a", "b"], ["c", "ok"], third]
+
+
+def test_live_progress_records(spark, small_model):
+    from triplake.operators.progress import batch_records, run_summary
+    from triplake.sources.messages import read_message_stream
+    from triplake.streaming.jobs import run_bronze
+    from triplake.streaming.runner import progress_records
+
+    folder, bronze = small_model
+    layout = new_run(spark, "live_progress")
+    query = run_bronze(read_message_stream(spark, folder, glob="trip_messages.parquet"), layout)
+    records = progress_records(spark, query)
+    summary = run_summary(records).collect()
+    assert len(summary) == 1 and summary[0]["input_rows"] == len(bronze)
+    assert batch_records(records).count() == records.count()

@@ -66,3 +66,29 @@ def utc_hour_of_day(ts: Column) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """end minus start in seconds, fractions kept."""
     return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(float(MICROS_PER_SECOND))
+
+
+def iso_utc_text(ts: Column) -> Column:
+    """ts as ISO-8601 text in UTC with microseconds and a +00:00 offset.
+
+    Built from epoch microseconds, so it does not depend on the session time zone.
+    """
+    micros = F.unix_micros(ts)
+    day = F.floor(micros / MICROS_PER_DAY)
+    in_day = micros - day * MICROS_PER_DAY
+
+    def part(value: Column, width: int) -> Column:
+        return F.lpad(value.cast("long").cast("string"), width, "0")
+
+    return F.concat(
+        F.date_format(F.date_from_unix_date(day.cast("int")), "yyyy-MM-dd"),
+        F.lit("T"),
+        part(F.floor(in_day / MICROS_PER_HOUR), 2),
+        F.lit(":"),
+        part(F.floor(in_day / 60_000_000) % 60, 2),
+        F.lit(":"),
+        part(F.floor(in_day / MICROS_PER_SECOND) % 60, 2),
+        F.lit("."),
+        part(in_day % MICROS_PER_SECOND, 6),
+        F.lit("+00:00"),
+    )

@@ -274,6 +274,11 @@ def zone_pair_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.zone_pair_flows(silver(spark, source_dir, "pickup_ts_parsed", "pu_location_id", "do_location_id"))
 
 
+def daily_zone_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips per UTC pickup date and pickup zone."""
+    return gold.daily_zone_demand(silver(spark, source_dir, "pickup_ts_parsed", "pu_location_id"))
+
+
 def top_pickup_zones(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.top_pickup_zones(silver(spark, source_dir, "pickup_ts_parsed", "pu_location_id"))
 

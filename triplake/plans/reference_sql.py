@@ -200,6 +200,10 @@ TOP_PICKUP_ZONES_SQL = _with(
     "WHERE rank <= 10"
 )
 
+DAILY_ZONE_DEMAND_SQL = _with(*SILVER_ALL, PLACED_CTE) + (
+    f"SELECT {DATE.format(c='pickup_ts_parsed')} AS pickup_date, pu_location_id, count(*) AS trips FROM placed GROUP BY ALL"
+)
+
 PEAK_HOUR_BY_ZONE_SQL = _with(*SILVER_ALL, PLACED_CTE, HOURLY_CTE) + (
     "SELECT pu_location_id, hour_start AS peak_hour_start, trips FROM hourly "
     "QUALIFY row_number() OVER (PARTITION BY pu_location_id ORDER BY trips DESC, hour_start) = 1"
@@ -417,6 +421,7 @@ REFERENCE_SQL = {
     "hourly_zone_demand": HOURLY_ZONE_DEMAND_SQL,
     "medallion_refresh": HOURLY_ZONE_DEMAND_SQL,
     "zone_pair_flows": ZONE_PAIR_FLOWS_SQL,
+    "daily_zone_demand": DAILY_ZONE_DEMAND_SQL,
     "top_pickup_zones": TOP_PICKUP_ZONES_SQL,
     "peak_hour_by_zone": PEAK_HOUR_BY_ZONE_SQL,
     "rolling_zone_demand": ROLLING_ZONE_DEMAND_SQL,

@@ -89,3 +89,17 @@ def publish_messages(messages: DataFrame, folder: str, partitions: int | None =
     if partitions:
         out = out.repartition(partitions, F.col("key"))
     out.write.mode("append").parquet(folder)
+
+
+def publish_to_kafka(messages: DataFrame, brokers: str, topic: str) -> None:
+    """Write messages (key and value) to a Kafka topic; the broker partitions by key.
+
+    Needs the Kafka connector on the classpath.
+    """
+    (
+        messages.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", brokers)
+        .option("topic", topic)
+        .save()
+    )
