@@ -22,7 +22,7 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def spark():
     work = tempfile.mkdtemp(prefix="triplake-tests-")
-    session = build_session("local[4]", app_name="triplake-tests", shuffle_partitions=4, checkpoint_dir=work)
+    session = build_session("local[4]", app_name="triplake-tests", shuffle_partitions=4, checkpoint_dir=work, driver_memory="4g")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -10,6 +10,7 @@ def build_session(
     app_name: str = "triplake",
     shuffle_partitions: int | None = None,
     checkpoint_dir: str | None = None,
+    driver_memory: str | None = None,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
     """Session with UTC time, adaptive execution and the UI off.
@@ -36,6 +37,8 @@ def build_session(
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     if checkpoint_dir:
         conf["spark.checkpoint.dir"] = checkpoint_dir
+    if driver_memory:
+        conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
