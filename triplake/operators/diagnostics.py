@@ -47,29 +47,35 @@ def message_key_skew(messages: DataFrame) -> DataFrame:
 
 
 def producer_resends(bronze: DataFrame) -> DataFrame:
-    """Messages delivered at two or more offsets with identical bytes (producer retries)."""
-    rows = bronze.where(F.col("parse_ok"))
-    agg = rows.groupBy("event_id", "raw_json").agg(
-        F.count_distinct("kafka_partition", "kafka_offset").alias("deliveries"),
-        F.count(F.lit(1)).alias("rows"),
-        F.min("kafka_timestamp").alias("first_kafka_timestamp"),
-        F.max("kafka_timestamp").alias("last_kafka_timestamp"),
-    )
-    return agg.where(F.col("deliveries") >= 2).select(
-        "event_id",
-        F.sha2(F.col("raw_json"), 256).alias("value_sha256"),
-        "deliveries",
-        "rows",
-        "first_kafka_timestamp",
-        "last_kafka_timestamp",
+    """Messages delivered at two or more offsets with identical bytes (producer retries).
+
+    Messages are grouped by event id and the SHA-256 of their text, so the shuffle
+    carries a 64-character digest instead of texts of up to tens of kilobytes.
+    """
+    rows = bronze.where(F.col("parse_ok")).withColumn("value_sha256", F.sha2(F.col("raw_json"), 256))
+    per_offset = rows.groupBy("event_id", "value_sha256", "kafka_partition", "kafka_offset").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min("kafka_timestamp").alias("_first"),
+        F.max("kafka_timestamp").alias("_last"),
+    )
+    agg = per_offset.groupBy("event_id", "value_sha256").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.sum("_rows").cast("long").alias("rows"),
+        F.min("_first").alias("first_kafka_timestamp"),
+        F.max("_last").alias("last_kafka_timestamp"),
     )
+    return agg.where(F.col("deliveries") >= 2)
 
 
 def event_id_conflicts(bronze: DataFrame) -> DataFrame:
-    """Event ids reused with two or more distinct message texts."""
+    """Event ids reused with two or more distinct message texts.
+
+    Texts are compared by SHA-256 digest, which keeps the grouping keys short; the
+    trip_id is a function of the text, so any row of a text gives it.
+    """
     rows = bronze.where(F.col("parse_ok") & (F.col("event_id") != ""))
-    per_value = rows.groupBy("event_id", "raw_json").agg(
-        F.count(F.lit(1)).alias("_rows"), F.first("trip_id").alias("trip_id")
+    per_value = rows.groupBy("event_id", F.sha2(F.col("raw_json"), 256).alias("_text")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("trip_id").alias("trip_id")
     )
     agg = per_value.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("distinct_values"),

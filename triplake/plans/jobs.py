@@ -20,7 +20,7 @@ from triplake.operators.ingest import decode_envelope, flatten_payload, parse_fl
 from triplake.operators.refine import silver_columns, to_silver
 from triplake.operators.sampling import stratified_sample
 from triplake.plans import pipeline
-from triplake.sources.messages import read_message_stream, read_messages, read_table_file
+from triplake.sources.messages import publish_by_key, read_message_stream, read_messages, read_table_file
 from triplake.sources.tables import overwrite_table, read_table
 from triplake.streaming import jobs as streams
 from triplake.streaming.replay import late_rows_of_restart, silver_in_runs
@@ -160,11 +160,11 @@ def silver_day_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def republish_clean_trips(spark: SparkSession, source_dir: str, partitions: int = 6) -> DataFrame:
-    """Encode silver trips as keyed messages and write them clustered by key."""
+    """Encode silver trips as keyed messages and write them to an outbound topic folder,
+    one sub-folder per topic partition chosen from the key."""
     layout = new_run(spark, "republish_clean_trips")
     path = layout.table("outbound_messages")
-    encoded = encode_messages(silver(spark, source_dir))
-    encoded.repartition(partitions, "key").write.mode("append").parquet(path)
+    publish_by_key(encode_messages(silver(spark, source_dir)), path, partitions)
     return read_table(spark, path).select("trip_id", "key", "value")
 
 

@@ -78,17 +78,29 @@ def read_kafka_stream(
     return reader.load().select(*[f.name for f in ENVELOPE_SCHEMA.fields])
 
 
-def publish_messages(messages: DataFrame, folder: str, partitions: int | None = None) -> None:
+def publish_messages(messages: DataFrame, folder: str) -> None:
     """Append messages to a landing folder that read_message_stream picks up.
 
-    Rows are clustered by key into files, as a topic partitions by key; each call adds
-    new files, which a running file stream sees as new input.
+    Each call adds new files, which a running file stream sees as new input.
     """
     cols = [f.name for f in ENVELOPE_SCHEMA.fields]
-    out = messages.select(*cols)
-    if partitions:
-        out = out.repartition(partitions, F.col("key"))
-    out.write.mode("append").parquet(folder)
+    messages.select(*cols).write.mode("append").parquet(folder)
+
+
+def topic_partition(key, partitions: int):
+    """Topic partition of a message key: a hash of the key modulo the partition count."""
+    return F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")
+
+
+def publish_by_key(messages: DataFrame, folder: str, partitions: int) -> None:
+    """Append keyed messages to a folder laid out like a topic: one sub-folder per
+    partition, every message of a key in the partition its key hashes to.
+
+    A hot key (a busy zone) fills its partition, but the rebalance lets adaptive
+    execution write that partition with several tasks instead of one.
+    """
+    out = messages.withColumn("partition", topic_partition(F.col("key"), partitions))
+    out.hint("rebalance", "partition").write.mode("append").partitionBy("partition").parquet(folder)
 
 
 def publish_to_kafka(messages: DataFrame, brokers: str, topic: str) -> None:

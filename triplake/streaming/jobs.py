@@ -29,6 +29,16 @@ PICKUP_WATERMARK = "2 hours"
 SILVER_TABLE_SCHEMA = StructType(list(SILVER_SCHEMA.fields) + [StructField(SILVER_PARTITION, DateType())])
 BRONZE_TABLE_SCHEMA = StructType(list(BRONZE_SCHEMA.fields) + [StructField(BRONZE_PARTITION, DateType())])
 QUALITY_METRICS = "rule_counts"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB: off the JVM heap, spilled to local disk and
+    checkpointed incrementally. Deduplication state grows with every distinct trip, so
+    the default in-memory store would not hold at scale. Applies to queries started
+    afterwards on a new checkpoint."""
+    spark.conf.set(STATE_STORE_PROVIDER_CONF, ROCKSDB_PROVIDER)
 
 
 def bronze_stream(message_stream: DataFrame) -> DataFrame:
@@ -76,6 +86,7 @@ def run_silver(
     available_now: bool = True,
     trigger: str | None = None,
 ) -> StreamingQuery:
+    use_rocksdb_state(spark)
     sink = Sink(layout.table("silver"), layout.checkpoint("silver"), partition_by=(SILVER_PARTITION,))
     df = silver_stream(read_bronze_stream(spark, layout), bounded=bounded)
     if available_now:
@@ -95,6 +106,7 @@ def windowed_demand(silver: DataFrame, length: str = "1 hour", slide: str | None
 
 
 def run_hourly_demand(spark: SparkSession, layout: Layout) -> StreamingQuery:
+    use_rocksdb_state(spark)
     demand = windowed_demand(read_silver_stream(spark, layout)).select(
         F.col("w.start").alias("hour_start"), "pu_location_id", "trips"
     )
@@ -102,6 +114,7 @@ def run_hourly_demand(spark: SparkSession, layout: Layout) -> StreamingQuery:
 
 
 def run_sliding_demand(spark: SparkSession, layout: Layout, slide: str = "15 minutes") -> StreamingQuery:
+    use_rocksdb_state(spark)
     demand = windowed_demand(read_silver_stream(spark, layout), "1 hour", slide).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "pu_location_id", "trips"
     )
