@@ -105,12 +105,17 @@ def windowed_demand(silver: DataFrame, length: str = "1 hour", slide: str | None
     return rows.groupBy(win.alias("w"), "pu_location_id").agg(F.count(F.lit(1)).alias("trips"))
 
 
-def run_hourly_demand(spark: SparkSession, layout: Layout) -> StreamingQuery:
+def run_hourly_demand(
+    spark: SparkSession, layout: Layout, available_now: bool = True, trigger: str | None = None
+) -> StreamingQuery:
     use_rocksdb_state(spark)
     demand = windowed_demand(read_silver_stream(spark, layout)).select(
         F.col("w.start").alias("hour_start"), "pu_location_id", "trips"
     )
-    return run_to_completion(demand, Sink(layout.table("gold"), layout.checkpoint("gold")), f"gold_{layout.dataset}")
+    sink = Sink(layout.table("gold"), layout.checkpoint("gold"))
+    if available_now:
+        return run_to_completion(demand, sink, f"gold_{layout.dataset}")
+    return start_stream(demand, sink, f"gold_{layout.dataset}", trigger_processing_time=trigger)
 
 
 def run_sliding_demand(spark: SparkSession, layout: Layout, slide: str = "15 minutes") -> StreamingQuery:
