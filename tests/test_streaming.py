@@ -4,13 +4,11 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
-import math
 import os
 
 import brute
 import pytest
 from conftest import data_dir, read_messages_py
-from pyspark.sql import functions as F
 
 from triplake.functions.schema import BRONZE_SCHEMA
 from triplake.plans import jobs

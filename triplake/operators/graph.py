@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 
 def flow_edges(silver: DataFrame, nodes: DataFrame) -> DataFrame:
     """Weighted edges u -> v (u != v, both nodes): silver trips per zone pair."""
@@ -69,4 +73,5 @@ def pagerank(
         )
         if change is None or change < tol:
             break
+    log.info("pagerank stopped after %d steps, last change %s", step, change)
     return ranks
