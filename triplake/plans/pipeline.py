@@ -100,17 +100,37 @@ def quarantine(spark: SparkSession, bronze: DataFrame, path: str) -> DataFrame:
     return read_table(spark, path)
 
 
-def merge_updates(spark: SparkSession, layout: Layout, updates: DataFrame) -> DataFrame:
-    """Merge updates (one row per trip_id) into the silver table, the update winning.
-
-    Parquet has no MERGE, so the merged table is written as a new snapshot beside the
-    old one and the result read from it; with a table format that has MERGE INTO the
-    same anti join and union is its join condition.
+def merge_into_silver(spark: SparkSession, silver_path: str, updates: DataFrame) -> str:
+    """Merge updates (one silver row per trip_id) into the silver table at silver_path.
+
+    Only the event-date partitions that gain an update or lose a replaced row are
+    rebuilt: their current rows minus the replaced trip_ids, plus the updates. They are
+    materialised with a checkpoint (they are read from the table being written) and
+    then overwrite just those partitions; every other partition is untouched, so a small
+    replay costs a few days of rewriting, not the whole table. When a rebuilt date would
+    end up empty, dynamic overwrite could not clear it, so the merged table is written
+    as a new snapshot instead. Returns the path now holding the merged table.
     """
-    target = read_silver(spark, layout.table("silver"))
-    merged = upsert(target, updates)
-    write_silver(merged, layout.table("silver_merged"), mode="overwrite")
-    return read_silver(spark, layout.table("silver_merged"))
+    current = read_table(spark, silver_path)
+    incoming = with_event_date(updates.select(*SILVER_COLUMNS))
+    ids = incoming.select("trip_id")
+    replaced_days = current.join(ids, "trip_id", "left_semi").select(SILVER_PARTITION)
+    days = incoming.select(SILVER_PARTITION).unionByName(replaced_days).distinct().checkpoint()
+    kept = current.join(days, SILVER_PARTITION, "left_semi").join(ids, "trip_id", "left_anti")
+    rebuilt = kept.select(*SILVER_COLUMNS, SILVER_PARTITION).unionByName(incoming).checkpoint()
+    emptied = days.join(rebuilt.select(SILVER_PARTITION).distinct(), SILVER_PARTITION, "left_anti")
+    if not emptied.isEmpty():
+        snapshot = f"{silver_path.rstrip('/')}_merged"
+        write_silver(upsert(read_silver(spark, silver_path), updates.select(*SILVER_COLUMNS)), snapshot, mode="overwrite")
+        return snapshot
+    replace_partitions(rebalanced(rebuilt, SILVER_PARTITION), silver_path, [SILVER_PARTITION])
+    return silver_path
+
+
+def merge_updates(spark: SparkSession, layout: Layout, updates: DataFrame) -> DataFrame:
+    """Merge updates (one row per trip_id) into the silver table, the update winning."""
+    path = merge_into_silver(spark, layout.table("silver"), updates)
+    return read_silver(spark, path)
 
 
 def replay_updates(replay_messages: DataFrame, clock: Column | None = None) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from triplake.functions.rules import TRIP_RULES
 from triplake.functions.schema import SILVER_COLUMNS
-from triplake.operators.dedup import keep_last, upsert
-from triplake.plans.pipeline import read_silver, write_silver
+from triplake.operators.dedup import keep_last
+from triplake.plans.pipeline import merge_into_silver, read_silver
 from triplake.sources.tables import read_table
 from triplake.streaming.jobs import QUALITY_METRICS
 from triplake.workspace import Layout
@@ -45,6 +45,4 @@ def merge_update_log(spark: SparkSession, layout: Layout) -> DataFrame:
     log = read_table(spark, layout.table("silver_updates"))
     latest = keep_last(log, order=("merge_batch_ts", "event_ts_parsed", "kafka_partition", "kafka_offset"))
     updates = latest.withColumn("silver_ingest_ts", F.col("merge_batch_ts")).select(*SILVER_COLUMNS)
-    merged = upsert(read_silver(spark, layout.table("silver")), updates)
-    write_silver(merged, layout.table("silver_merged"), mode="overwrite")
-    return read_silver(spark, layout.table("silver_merged"))
+    return read_silver(spark, merge_into_silver(spark, layout.table("silver"), updates))
