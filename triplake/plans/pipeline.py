@@ -143,8 +143,9 @@ def append_replay(spark: SparkSession, layout: Layout, replay_bronze: DataFrame)
 
     The result equals silver over the original and replay messages together: the
     earliest valid row per trip_id. New trips are appended. A replay row that is earlier
-    than the kept row of its trip (rare) replaces it by rewriting only the event-date
-    partitions involved.
+    than the kept row of its trip (rare) replaces it through merge_into_silver, which
+    rewrites only the event-date partitions involved. Those rows are materialised
+    before the append, since they are found by reading the table being appended to.
     """
     silver_path = layout.table("silver")
     current = read_silver(spark, silver_path)
@@ -155,21 +156,10 @@ def append_replay(spark: SparkSession, layout: Layout, replay_bronze: DataFrame)
     earlier = compared.where(
         F.col("_kept").isNotNull()
         & (F.struct("event_ts_parsed", "kafka_partition", "kafka_offset") < F.col("_kept"))
-    ).select(*BRONZE_COLUMNS)
+    ).select(*BRONZE_COLUMNS).checkpoint()
     write_silver(stamp(new_trips, "silver_ingest_ts"), silver_path)
-    earlier = earlier.checkpoint()
     if not earlier.isEmpty():
-        stale_ids = earlier.select("trip_id")
-        days = (
-            current.join(stale_ids, "trip_id", "left_semi")
-            .select(utc_date(F.col("event_ts_parsed")).alias(SILVER_PARTITION))
-            .unionByName(earlier.select(utc_date(F.col("event_ts_parsed")).alias(SILVER_PARTITION)))
-            .distinct()
-        )
-        current_days = read_table(spark, silver_path).join(days, SILVER_PARTITION, "left_semi")
-        rebuilt = upsert(current_days.select(*SILVER_COLUMNS), stamp(earlier, "silver_ingest_ts").select(*SILVER_COLUMNS))
-        rebuilt = with_event_date(rebuilt).checkpoint()
-        replace_partitions(rebuilt, silver_path, [SILVER_PARTITION])
+        silver_path = merge_into_silver(spark, silver_path, stamp(earlier, "silver_ingest_ts").select(*SILVER_COLUMNS))
     return read_silver(spark, silver_path)
 
 
