@@ -45,3 +45,14 @@ def test_merge_that_empties_a_day_writes_a_snapshot(spark):
     assert out != path
     got = {r.trip_id: (r.total_amount, r.event_ts_parsed.day) for r in read_silver(spark, out).collect()}
     assert got == {"a": (10.0, 2), "b": (2.0, 2)}
+
+
+def test_append_replay_replaces_a_trip_seen_earlier_in_the_replay(spark):
+    from triplake.functions.schema import BRONZE_COLUMNS
+    from triplake.plans.pipeline import append_replay
+
+    layout = new_run(spark, "append_replay_test")
+    write_silver(silver_rows(spark, [("a", 2, 1.0), ("c", 2, 3.0)]), layout.table("silver"), mode="overwrite")
+    replay = silver_rows(spark, [("a", 1, 9.0), ("b", 3, 2.0), ("c", 4, 7.0)]).select(*BRONZE_COLUMNS)
+    got = {r.trip_id: (r.total_amount, r.event_ts_parsed.day) for r in append_replay(spark, layout, replay).collect()}
+    assert got == {"a": (9.0, 1), "b": (2.0, 3), "c": (3.0, 2)}
