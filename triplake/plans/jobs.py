@@ -13,17 +13,24 @@ from pyspark.sql import functions as F
 
 from triplake.functions.schema import BRONZE_COLUMNS, MESSAGE_ID, PAYLOAD_FIELDS, TIME_FIELDS
 from triplake.operators import diagnostics, gold, models, progress, quality, sketches, zones
-from triplake.operators.dedup import keep_first
+from triplake.operators.dedup import keep_first, upsert
 from triplake.operators.encode import encode_messages
 from triplake.operators.graph import flow_edges, pagerank
 from triplake.operators.ingest import decode_envelope, flatten_payload, parse_flag, parsed_times, to_bronze
 from triplake.operators.refine import silver_columns, to_silver
 from triplake.operators.sampling import stratified_sample
 from triplake.plans import pipeline
-from triplake.sources.messages import publish_by_key, read_message_stream, read_messages, read_table_file
+from triplake.sources.messages import (
+    publish_by_key,
+    publish_messages,
+    read_message_stream,
+    read_messages,
+    read_table_file,
+)
 from triplake.sources.tables import overwrite_table, read_table
 from triplake.streaming import jobs as streams
-from triplake.streaming.replay import late_rows_of_restart, silver_in_runs
+from triplake.streaming.metrics import merge_update_log, observed_rule_counts
+from triplake.streaming.replay import broker_time_slices, late_rows_of_restart, silver_in_runs
 from triplake.workspace import new_run
 
 MESSAGES = "trip_messages"
@@ -138,6 +145,7 @@ def medallion_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _silver_table(spark: SparkSession, source_dir: str, job: str):
+    """A fresh run folder holding the silver table of the message log."""
     layout = new_run(spark, job)
     pipeline.write_silver(silver(spark, source_dir), layout.table("silver"), mode="overwrite")
     return layout
@@ -174,8 +182,6 @@ def republish_clean_trips(spark: SparkSession, source_dir: str, partitions: int
 def _replay_merge(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     before = silver(spark, source_dir)
     updates = pipeline.replay_updates(read_messages(spark, source_dir, REPLAY))
-    from triplake.operators.dedup import upsert
-
     return before, updates, upsert(before, updates)
 
 
@@ -379,9 +385,6 @@ def stream_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     The log is published to a landing folder in two slices; the second run resumes
     from the checkpoint of the first.
     """
-    from triplake.sources.messages import publish_messages
-    from triplake.streaming.replay import broker_time_slices
-
     layout = new_run(spark, "stream_bronze")
     landing = layout.landing()
     for part in broker_time_slices(messages(spark, source_dir), [RESTART_SPLIT]):
@@ -416,26 +419,20 @@ def stream_late_data(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_rows_of_restart(spark, messages(spark, source_dir), RESTART_SPLIT, layout)
 
 
-def _silver_table_for_streams(spark: SparkSession, source_dir: str, job: str):
-    layout = new_run(spark, job)
-    pipeline.write_silver(silver(spark, source_dir), layout.table("silver"), mode="overwrite")
-    return layout
-
-
 def stream_hourly_zone_demand(spark: SparkSession, source_dir: str) -> DataFrame:
-    layout = _silver_table_for_streams(spark, source_dir, "stream_hourly_zone_demand")
+    layout = _silver_table(spark, source_dir, "stream_hourly_zone_demand")
     streams.run_hourly_demand(spark, layout)
     return read_table(spark, layout.table("gold"))
 
 
 def stream_sliding_demand(spark: SparkSession, source_dir: str) -> DataFrame:
-    layout = _silver_table_for_streams(spark, source_dir, "stream_sliding_demand")
+    layout = _silver_table(spark, source_dir, "stream_sliding_demand")
     streams.run_sliding_demand(spark, layout)
     return read_table(spark, layout.table("gold_sliding"))
 
 
 def stream_heavy_od_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
-    layout = _silver_table_for_streams(spark, source_dir, "stream_heavy_od_pairs")
+    layout = _silver_table(spark, source_dir, "stream_heavy_od_pairs")
     name = "pair_counts_" + layout.root.rsplit("-", 1)[-1]
     streams.run_pair_counts(spark, layout, name)
     return sketches.heavy_pairs(spark.table(name))
@@ -443,8 +440,6 @@ def stream_heavy_od_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_quality_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rule failure counts observed on every bronze micro-batch, summed over batches."""
-    from triplake.streaming.metrics import observed_rule_counts
-
     layout = new_run(spark, "stream_quality_metrics")
     query = streams.run_bronze_with_quality(_message_stream(spark, source_dir), layout)
     per_batch = observed_rule_counts(spark, query)
@@ -464,9 +459,7 @@ def stream_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_upsert_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the replay into the update log, then merge the log into silver."""
-    from triplake.streaming.metrics import merge_update_log
-
-    layout = _silver_table_for_streams(spark, source_dir, "stream_upsert_replay")
+    layout = _silver_table(spark, source_dir, "stream_upsert_replay")
     streams.run_update_log(_message_stream(spark, source_dir, REPLAY), layout)
     return merge_update_log(spark, layout)
 
