@@ -24,6 +24,7 @@ from triplake.sources.messages import (
     publish_by_key,
     publish_messages,
     read_message_stream,
+    stream_parse_partitions,
     read_messages,
     read_table_file,
 )
@@ -92,7 +93,7 @@ def timestamp_parse(spark: SparkSession, source_dir: str) -> DataFrame:
 def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the message log into the bronze table (one available-now run)."""
     layout = new_run(spark, "bronze_ingest")
-    streams.run_bronze(read_message_stream(spark, source_dir, glob=f"{MESSAGES}.parquet"), layout)
+    streams.run_bronze(_message_stream(spark, source_dir), layout)
     return pipeline.read_bronze(spark, layout.table("bronze"))
 
 
@@ -376,7 +377,10 @@ def stream_progress_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _message_stream(spark: SparkSession, source_dir: str, name: str = MESSAGES) -> DataFrame:
-    return read_message_stream(spark, source_dir, glob=f"{name}.parquet")
+    glob = f"{name}.parquet"
+    return read_message_stream(
+        spark, source_dir, glob=glob, parse_partitions=stream_parse_partitions(spark, source_dir, glob)
+    )
 
 
 def stream_bronze(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -46,17 +46,35 @@ def read_message_stream(
     folder: str,
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    parse_partitions: int | None = None,
 ) -> DataFrame:
     """Messages as a stream from a folder of Parquet files with the envelope schema.
 
     The schema is declared, never inferred. glob restricts the files read.
+    parse_partitions spreads each micro-batch round-robin over that many tasks before
+    parsing, for inputs of a few large single-row-group files.
     """
     reader = spark.readStream.format("parquet").schema(ENVELOPE_SCHEMA)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder)
+    stream = reader.load(folder)
+    return stream.repartition(parse_partitions) if parse_partitions else stream
+
+
+def stream_parse_partitions(spark: SparkSession, folder: str, glob: str | None = None) -> int | None:
+    """Parallelism to spread a file stream over, or None when its files already give
+    every core a task. Decided from the current files, as spread_scan does in batch."""
+    reader = spark.read.schema(ENVELOPE_SCHEMA)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    target = spark.sparkContext.defaultParallelism
+    try:
+        current = reader.parquet(folder).rdd.getNumPartitions()
+    except Exception:
+        return None
+    return target if current < target else None
 
 
 def read_kafka_stream(
@@ -65,8 +83,13 @@ def read_kafka_stream(
     topic: str,
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """Messages from a Kafka topic; needs the Kafka connector on the classpath."""
+    """Messages from a Kafka topic; needs the Kafka connector on the classpath.
+
+    min_partitions splits topic partitions into more Spark tasks, so a topic with few
+    partitions (or one hot partition) is still parsed by every core.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", brokers)
@@ -75,6 +98,8 @@ def read_kafka_stream(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    if min_partitions:
+        reader = reader.option("minPartitions", min_partitions)
     return reader.load().select(*[f.name for f in ENVELOPE_SCHEMA.fields])
 
 
