@@ -166,15 +166,14 @@ def append_replay(spark: SparkSession, layout: Layout, replay_bronze: DataFrame)
 def silver_for_day(bronze: DataFrame, day: str, clock: Column | None = None) -> DataFrame:
     """Silver rows whose event_ts_parsed falls on UTC date day.
 
-    A trip's surviving row is chosen over all days, but only trips with a valid row on
-    the day can survive there, so the other days' rows are reduced to those trips with a
-    semi join before the deduplication.
+    A trip's surviving row is chosen over all days, so the survivor is chosen first
+    (with map-side partial aggregation, which reduces a hot trip_id such as the one all
+    keyless events share before the shuffle) and the day is selected afterwards. A semi
+    join with the day's trip ids before the choice would shuffle every row of a hot
+    trip_id to one task.
     """
-    valid = valid_rows(bronze.select(*BRONZE_COLUMNS))
     on_day = utc_date(F.col("event_ts_parsed")) == F.to_date(F.lit(day))
-    day_trips = valid.where(on_day).select("trip_id").distinct()
-    candidates = valid.join(day_trips, "trip_id", "left_semi")
-    first = keep_first(candidates, nulls_last=False).where(on_day)
+    first = keep_first(valid_rows(bronze.select(*BRONZE_COLUMNS)), nulls_last=False).where(on_day)
     return stamp(first, "silver_ingest_ts", clock).select(*SILVER_COLUMNS)
 
 
