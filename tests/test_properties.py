@@ -13,6 +13,7 @@ from triplake.operators.encode import encode_messages
 from triplake.operators.ingest import to_bronze
 from triplake.operators.quality import rejected_rows, valid_rows
 
+# Generated payloads are made up for the test and include invalid values on purpose.
 ints = st.one_of(st.none(), st.integers(min_value=-5, max_value=300))
 money = st.one_of(
     st.none(),

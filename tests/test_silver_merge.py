@@ -12,6 +12,7 @@ from triplake.workspace import new_run
 
 
 def silver_rows(spark, items):
+    # Made-up silver rows for the test: trip id, event day and total only.
     base = {f.name: None for f in SILVER_SCHEMA.fields}
     rows = []
     for i, (trip, day, total) in enumerate(items):

@@ -1,4 +1,4 @@
-"""Streaming jobs: equal to batch where the contract says so, and the restart laws."""
+"""Streaming jobs: equal to their batch forms, and the laws of stop and restart."""
 
 from __future__ import annotations
 
@@ -125,6 +125,7 @@ def test_stream_heavy_pairs(spark, small_model):
 
 
 def _bronze_rows(spark, items):
+    # Made-up bronze rows for the test: only the key, event time and flags are set.
     base = {f.name: None for f in BRONZE_SCHEMA.fields}
     out = []
     for i, (key, hh, mm) in enumerate(items):
