@@ -7,6 +7,8 @@ rest.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,8 +122,8 @@ def merge_into_silver(spark: SparkSession, silver_path: str, updates: DataFrame)
     rebuilt = kept.select(*SILVER_COLUMNS, SILVER_PARTITION).unionByName(incoming).checkpoint()
     emptied = days.join(rebuilt.select(SILVER_PARTITION).distinct(), SILVER_PARTITION, "left_anti")
     if not emptied.isEmpty():
-        snapshot = f"{silver_path.rstrip('/')}_merged"
-        write_silver(upsert(read_silver(spark, silver_path), updates.select(*SILVER_COLUMNS)), snapshot, mode="overwrite")
+        snapshot = f"{silver_path.rstrip('/')}_merged_{uuid.uuid4().hex[:12]}"
+        write_silver(upsert(read_silver(spark, silver_path), updates.select(*SILVER_COLUMNS)), snapshot)
         return snapshot
     replace_partitions(rebalanced(rebuilt, SILVER_PARTITION), silver_path, [SILVER_PARTITION])
     return silver_path
