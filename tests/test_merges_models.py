@@ -232,3 +232,37 @@ def test_tip_prediction_beats_majority(spark, medium_dir):
 def test_encoded_value_is_json(spark, small_dir):
     for r in rows(jobs.republish_clean_trips(spark, small_dir))[:50]:
         assert isinstance(json.loads(r["value"]), dict)
+
+
+def test_replay_composition(spark, replay):
+    texts = {b["raw_json"] for b in replay.bronze if b["raw_json"] is not None}
+    trips = {b["trip_id"] for b in replay.bronze if all(brute.rules(b))}
+    want = collections.Counter()
+    for r in replay.replay:
+        if not all(brute.rules(r)):
+            want["invalid"] += 1
+        elif r["raw_json"] in texts:
+            want["exact_repeat"] += 1
+        elif r["trip_id"] in trips:
+            want["known_trip"] += 1
+        else:
+            want["new_trip"] += 1
+    got = {r["category"]: r["messages"] for r in rows(jobs.replay_composition(spark, replay.folder))}
+    assert got == dict(want)
+
+
+def test_daily_quality_trend(spark, replay):
+    names = ["parse_ok", "event_ts_parsed", "pickup_before_dropoff", "fare_nonnegative",
+             "tip_nonnegative", "total_nonnegative", "distance_nonnegative", "passengers_positive"]
+    want = collections.defaultdict(lambda: [0, 0] + [0] * 8)
+    for b in replay.bronze:
+        w = want[b["kafka_timestamp"].astimezone(UTC).date()]
+        w[0] += 1
+        flags = brute.rules(b)
+        if all(flags):
+            w[1] += 1
+        else:
+            w[2 + flags.index(False)] += 1
+    got = {r["broker_date"]: [r["messages"], r["valid_rows"]] + [r[f"first_{n}"] for n in names]
+           for r in rows(jobs.daily_quality_trend(spark, replay.folder))}
+    assert got == dict(want)

@@ -9,6 +9,7 @@ from triplake.functions.json_fields import top_level_fields
 from triplake.functions.keys import TRIP_KEY_FIELDS, zone_message_key
 from triplake.functions.schema import MESSAGE_ID, PAYLOAD_FIELDS, TIME_FIELDS
 from triplake.functions.timestamps import hour_start, seconds_between, utc_date
+from triplake.functions.rules import all_hold
 from triplake.operators.quality import valid_rows
 
 SECONDS_PER_HOUR = 3_600
@@ -234,3 +235,29 @@ def approx_distinct_trips_hourly(bronze: DataFrame, lg_config_k: int = 14) -> Da
         )
     )
     return agg.select("event_hour", "valid_rows", F.least("_approx", "valid_rows").alias("approx_trips"))
+
+
+def replay_composition(original_bronze: DataFrame, replay_bronze: DataFrame) -> DataFrame:
+    """What a replay batch holds, per replayed message: invalid (fails a rule),
+    exact_repeat (same text as an original message), known_trip (a valid message of a
+    trip_id already valid among the originals, such as a re-send or a fare or tip
+    correction) or new_trip. One row per category with its message count.
+
+    The originals are reduced to distinct text digests and valid trip_ids before the
+    joins, so the replay is matched against one row per text and per trip.
+    """
+    digests = original_bronze.select(F.sha2(F.col("raw_json"), 256).alias("_text")).distinct()
+    trips = valid_rows(original_bronze).select("trip_id").distinct()
+    replay = (
+        replay_bronze.withColumn("_text", F.sha2(F.col("raw_json"), 256))
+        .withColumn("_valid", all_hold())
+        .join(digests.withColumn("_seen_text", F.lit(True)), "_text", "left")
+        .join(trips.withColumn("_seen_trip", F.lit(True)), "trip_id", "left")
+    )
+    category = (
+        F.when(~F.col("_valid"), F.lit("invalid"))
+        .when(F.col("_seen_text").isNotNull(), F.lit("exact_repeat"))
+        .when(F.col("_seen_trip").isNotNull(), F.lit("known_trip"))
+        .otherwise(F.lit("new_trip"))
+    )
+    return replay.groupBy(category.alias("category")).agg(F.count(F.lit(1)).alias("messages"))

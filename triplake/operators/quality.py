@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from triplake.functions.rules import TRIP_RULES, Rule, all_hold, first_failed
 from triplake.functions.schema import MESSAGE_ID
+from triplake.functions.timestamps import utc_date
 
 
 def rule_flags(bronze: DataFrame, rules: tuple[Rule, ...] = TRIP_RULES) -> DataFrame:
@@ -58,3 +59,16 @@ def quality_report(bronze: DataFrame, rules: tuple[Rule, ...] = TRIP_RULES) -> D
     small exchange, so it scales with the input and never skews.
     """
     return counts_to_report(bronze.agg(*rule_failure_counts(rules)), rules)
+
+
+def daily_quality_trend(bronze: DataFrame, rules: tuple[Rule, ...] = TRIP_RULES) -> DataFrame:
+    """Per UTC broker date: messages, valid rows, and rows whose first failing rule is
+    each rule (one column per rule, first_<rule>), to watch data quality drift.
+
+    One grouped aggregate of conditional counts; a busy day is reduced map-side.
+    """
+    first = first_failed(rules)
+    counts = [F.count_if(first == F.lit(r.name)).alias(f"first_{r.name}") for r in rules]
+    return bronze.groupBy(utc_date(F.col("kafka_timestamp")).alias("broker_date")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(first.isNull()).alias("valid_rows"), *counts
+    )

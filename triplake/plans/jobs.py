@@ -118,6 +118,14 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.quality_report(bronze(spark, source_dir))
 
 
+def daily_quality_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.daily_quality_trend(bronze(spark, source_dir))
+
+
+def replay_composition(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.replay_composition(bronze(spark, source_dir), bronze(spark, source_dir, REPLAY))
+
+
 def rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     layout = new_run(spark, "rejected_rows")
     return pipeline.quarantine(spark, bronze(spark, source_dir), layout.table("rejects"))

@@ -183,6 +183,20 @@ QUALITY_REPORT_SQL = _with(BRONZE_CTE, f"flagged AS (SELECT *, {FIRST_FAILED} AS
     for i, (name, cond) in enumerate(RULES, start=1)
 )
 
+DAILY_QUALITY_TREND_SQL = _with(BRONZE_CTE, f"flagged AS (SELECT *, {FIRST_FAILED} AS first_failed FROM bronze)") + (
+    f"SELECT {DATE.format(c='kafka_timestamp')} AS broker_date, count(*) AS messages, "
+    "count(*) FILTER (WHERE first_failed IS NULL) AS valid_rows, "
+    + ", ".join(f"count(*) FILTER (WHERE first_failed = '{name}') AS first_{name}" for name, _ in RULES)
+    + " FROM flagged GROUP BY ALL"
+)
+
+REPLAY_COMPOSITION_SQL = _with(BRONZE_CTE, VALID_CTE, REPLAY_BRONZE_CTE) + (
+    f"SELECT CASE WHEN NOT ({ALL_RULES}) THEN 'invalid' "
+    "WHEN sha256(raw_json) IN (SELECT sha256(raw_json) FROM bronze WHERE raw_json IS NOT NULL) THEN 'exact_repeat' "
+    "WHEN trip_id IN (SELECT trip_id FROM valid) THEN 'known_trip' ELSE 'new_trip' END AS category, "
+    "count(*) AS messages FROM replay_bronze GROUP BY ALL"
+)
+
 HOURLY_ZONE_DEMAND_SQL = _with(*SILVER_ALL, PLACED_CTE, HOURLY_CTE) + "SELECT hour_start, pu_location_id, trips FROM hourly"
 
 ZONE_PAIR_FLOWS_SQL = _with(*SILVER_ALL, PLACED_CTE) + (
@@ -418,6 +432,8 @@ REFERENCE_SQL = {
     "timestamp_parse": TIMESTAMP_PARSE_SQL,
     "rule_flags": RULE_FLAGS_SQL,
     "quality_report": QUALITY_REPORT_SQL,
+    "daily_quality_trend": DAILY_QUALITY_TREND_SQL,
+    "replay_composition": REPLAY_COMPOSITION_SQL,
     "hourly_zone_demand": HOURLY_ZONE_DEMAND_SQL,
     "medallion_refresh": HOURLY_ZONE_DEMAND_SQL,
     "zone_pair_flows": ZONE_PAIR_FLOWS_SQL,
