@@ -102,23 +102,36 @@ def quarantine(spark: SparkSession, bronze: DataFrame, path: str) -> DataFrame:
     return read_table(spark, path)
 
 
+# Most event dates a merge lists explicitly so that the scan reads only those
+# partitions; beyond it the dates are matched by a join.
+PRUNED_DATES_LIMIT = 10_000
+
+
 def merge_into_silver(spark: SparkSession, silver_path: str, updates: DataFrame) -> str:
     """Merge updates (one silver row per trip_id) into the silver table at silver_path.
 
     Only the event-date partitions that gain an update or lose a replaced row are
-    rebuilt: their current rows minus the replaced trip_ids, plus the updates. They are
-    materialised with a checkpoint (they are read from the table being written) and
-    then overwrite just those partitions; every other partition is untouched, so a small
-    replay costs a few days of rewriting, not the whole table. When a rebuilt date would
-    end up empty, dynamic overwrite could not clear it, so the merged table is written
-    as a new snapshot instead. Returns the path now holding the merged table.
+    rebuilt: their current rows minus the replaced trip_ids, plus the updates. Finding
+    the dates of replaced rows reads just the trip_id and event_date columns; the dates
+    (a calendar-bounded set) are then listed as a partition filter, so rebuilding reads
+    only those partitions. The rebuilt rows are materialised with a checkpoint (they
+    are read from the table being written) and overwrite just those partitions; every
+    other partition is untouched, so a small replay costs a few days of rewriting, not
+    the whole table. When a rebuilt date would end up empty, dynamic overwrite could
+    not clear it, so the merged table is written to a new snapshot folder instead.
+    Returns the path now holding the merged table.
     """
     current = read_table(spark, silver_path)
     incoming = with_event_date(updates.select(*SILVER_COLUMNS))
     ids = incoming.select("trip_id")
-    replaced_days = current.join(ids, "trip_id", "left_semi").select(SILVER_PARTITION)
-    days = incoming.select(SILVER_PARTITION).unionByName(replaced_days).distinct().checkpoint()
-    kept = current.join(days, SILVER_PARTITION, "left_semi").join(ids, "trip_id", "left_anti")
+    replaced_days = current.select("trip_id", SILVER_PARTITION).join(ids, "trip_id", "left_semi").select(SILVER_PARTITION)
+    days = incoming.select(SILVER_PARTITION).unionByName(replaced_days).distinct()
+    listed = days.limit(PRUNED_DATES_LIMIT + 1).collect()
+    if len(listed) <= PRUNED_DATES_LIMIT:
+        touched = current.where(F.col(SILVER_PARTITION).isin([r[0] for r in listed]))
+    else:
+        touched = current.join(days, SILVER_PARTITION, "left_semi")
+    kept = touched.join(ids, "trip_id", "left_anti")
     rebuilt = kept.select(*SILVER_COLUMNS, SILVER_PARTITION).unionByName(incoming).checkpoint()
     emptied = days.join(rebuilt.select(SILVER_PARTITION).distinct(), SILVER_PARTITION, "left_anti")
     if not emptied.isEmpty():
