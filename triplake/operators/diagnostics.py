@@ -261,3 +261,20 @@ def replay_composition(original_bronze: DataFrame, replay_bronze: DataFrame) ->
         .otherwise(F.lit("new_trip"))
     )
     return replay.groupBy(category.alias("category")).agg(F.count(F.lit(1)).alias("messages"))
+
+
+def replay_delay_profile(original_bronze: DataFrame, replay_bronze: DataFrame) -> DataFrame:
+    """Per trip valid in both the originals and the replay: the first broker time of
+    each and the delay between them in hours, to size how far back replays reach.
+
+    Both sides are reduced to one row per trip_id (with map-side partial aggregation)
+    before the join.
+    """
+
+    def first_seen(df: DataFrame, name: str) -> DataFrame:
+        return valid_rows(df).groupBy("trip_id").agg(F.min("kafka_timestamp").alias(name))
+
+    joined = first_seen(original_bronze, "first_original_ts").join(first_seen(replay_bronze, "first_replay_ts"), "trip_id")
+    return joined.withColumn(
+        "delay_hours", seconds_between(F.col("first_original_ts"), F.col("first_replay_ts")) / F.lit(3600.0)
+    )

@@ -126,6 +126,10 @@ def replay_composition(spark: SparkSession, source_dir: str) -> DataFrame:
     return diagnostics.replay_composition(bronze(spark, source_dir), bronze(spark, source_dir, REPLAY))
 
 
+def replay_delay_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.replay_delay_profile(bronze(spark, source_dir), bronze(spark, source_dir, REPLAY))
+
+
 def rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     layout = new_run(spark, "rejected_rows")
     return pipeline.quarantine(spark, bronze(spark, source_dir), layout.table("rejects"))

@@ -197,6 +197,14 @@ REPLAY_COMPOSITION_SQL = _with(BRONZE_CTE, VALID_CTE, REPLAY_BRONZE_CTE) + (
     "count(*) AS messages FROM replay_bronze GROUP BY ALL"
 )
 
+REPLAY_DELAY_PROFILE_SQL = _with(BRONZE_CTE, VALID_CTE, REPLAY_BRONZE_CTE) + (
+    "SELECT o.trip_id, o.first_original_ts, r.first_replay_ts, "
+    "(epoch_us(r.first_replay_ts) - epoch_us(o.first_original_ts)) / 1000000.0 / 3600.0 AS delay_hours "
+    "FROM (SELECT trip_id, min(kafka_timestamp) AS first_original_ts FROM valid GROUP BY trip_id) o "
+    f"JOIN (SELECT trip_id, min(kafka_timestamp) AS first_replay_ts FROM replay_bronze WHERE {ALL_RULES} GROUP BY trip_id) r "
+    "ON o.trip_id = r.trip_id"
+)
+
 HOURLY_ZONE_DEMAND_SQL = _with(*SILVER_ALL, PLACED_CTE, HOURLY_CTE) + "SELECT hour_start, pu_location_id, trips FROM hourly"
 
 ZONE_PAIR_FLOWS_SQL = _with(*SILVER_ALL, PLACED_CTE) + (
@@ -434,6 +442,7 @@ REFERENCE_SQL = {
     "quality_report": QUALITY_REPORT_SQL,
     "daily_quality_trend": DAILY_QUALITY_TREND_SQL,
     "replay_composition": REPLAY_COMPOSITION_SQL,
+    "replay_delay_profile": REPLAY_DELAY_PROFILE_SQL,
     "hourly_zone_demand": HOURLY_ZONE_DEMAND_SQL,
     "medallion_refresh": HOURLY_ZONE_DEMAND_SQL,
     "zone_pair_flows": ZONE_PAIR_FLOWS_SQL,
