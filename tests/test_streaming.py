@@ -135,8 +135,8 @@ def _bronze_rows(spark, items):
     return spark.createDataFrame(out, BRONZE_SCHEMA)
 
 
-@pytest.mark.parametrize("bounded", [False, True])
-def test_watermark_and_dedup_state_across_restarts(spark, bounded):
+@pytest.mark.parametrize("bounded, salt_buckets", [(False, None), (True, None), (False, 4), (True, 4)])
+def test_watermark_and_dedup_state_across_restarts(spark, bounded, salt_buckets):
     layout = new_run(spark, "watermark_scenario")
     runs = [
         [("a", 10, 0), ("b", 12, 0)],
@@ -147,7 +147,7 @@ def test_watermark_and_dedup_state_across_restarts(spark, bounded):
     seen: set[str] = set()
     for items in runs:
         append_bronze(_bronze_rows(spark, items), layout.table("bronze"))
-        run_silver(spark, layout, bounded=bounded)
+        run_silver(spark, layout, bounded=bounded, salt_buckets=salt_buckets)
         ids = [r.trip_id for r in read_silver(spark, layout.table("silver")).collect()]
         counts = collections.Counter(ids)
         new = sorted(t for t in counts if counts[t] > (1 if t in seen else 0))
@@ -170,3 +170,15 @@ def test_live_progress_records(spark, small_model):
     summary = run_summary(records).collect()
     assert len(summary) == 1 and summary[0]["input_rows"] == len(bronze)
     assert batch_records(records).count() == records.count()
+
+
+def test_salted_stream_dedup_keeps_one_row_per_trip(spark, small_model):
+    from triplake.operators.ingest import to_bronze
+    from triplake.sources.messages import read_messages
+
+    folder, bronze = small_model
+    layout = new_run(spark, "salted_dedup")
+    append_bronze(to_bronze(read_messages(spark, folder)), layout.table("bronze"))
+    run_silver(spark, layout, salt_buckets=8)
+    got = [r.trip_id for r in read_silver(spark, layout.table("silver")).collect()]
+    assert sorted(got) == sorted(brute.silver_rows(bronze))

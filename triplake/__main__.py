@@ -33,6 +33,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--source", help="folder of message files (bronze, when no broker is given)")
     parser.add_argument("--glob", default=None, help="file name filter within --source")
     parser.add_argument("--bounded-dedup", action="store_true", help="forget trip ids once the watermark passes them")
+    parser.add_argument("--salt-buckets", type=int, default=None, help="spread hot trip ids over this many tasks")
     parser.add_argument("--rows", type=int, default=600, help="messages to produce")
     parser.add_argument("--seed", type=int, default=42)
     parser.add_argument("--events-per-second", type=float, default=10.0, help="event-time spacing of produced messages")
@@ -63,7 +64,14 @@ def main(argv: list[str] | None = None) -> None:
             source = read_message_stream(spark, args.source or layout.landing(), glob=args.glob)
         query = jobs.run_bronze(source, layout, available_now=args.available_now, trigger=trigger)
     elif args.layer == "silver":
-        query = jobs.run_silver(spark, layout, bounded=args.bounded_dedup, available_now=args.available_now, trigger=trigger)
+        query = jobs.run_silver(
+            spark,
+            layout,
+            bounded=args.bounded_dedup,
+            available_now=args.available_now,
+            trigger=trigger,
+            salt_buckets=args.salt_buckets,
+        )
     else:
         query = jobs.run_hourly_demand(spark, layout, available_now=args.available_now, trigger=trigger)
     query.awaitTermination()

@@ -46,16 +46,32 @@ def bronze_stream(message_stream: DataFrame) -> DataFrame:
     return to_bronze(message_stream)
 
 
-def silver_stream(bronze: DataFrame, watermark: str = EVENT_WATERMARK, bounded: bool = False) -> DataFrame:
+def _dedup(df: DataFrame, keys: list[str], bounded: bool) -> DataFrame:
+    return df.dropDuplicatesWithinWatermark(keys) if bounded else df.dropDuplicates(keys)
+
+
+def silver_stream(
+    bronze: DataFrame, watermark: str = EVENT_WATERMARK, bounded: bool = False, salt_buckets: int | None = None
+) -> DataFrame:
     """Validated, watermarked, deduplicated bronze stream.
 
     Valid rows at or behind the watermark (largest event time of earlier batches minus
     the delay) are dropped as late. With bounded=False a trip_id is remembered forever,
     since event time is not part of the key; bounded=True forgets it once the
     watermark passes, so state stays bounded and a much later repeat is emitted again.
+
+    Streaming deduplication has no map-side combine, so every row of one trip_id in a
+    micro-batch goes to one task. salt_buckets splits that work: a first deduplication
+    on (trip_id, salt), the salt hashed from the message position, spreads a hot trip
+    over that many tasks and passes at most one row per bucket; the second, on trip_id,
+    then sees only those. The emitted rows are the same kind (one valid row per trip);
+    the state roughly doubles.
     """
     marked = valid_rows(bronze).withWatermark("event_ts_parsed", watermark)
-    deduped = marked.dropDuplicatesWithinWatermark(["trip_id"]) if bounded else marked.dropDuplicates(["trip_id"])
+    if salt_buckets:
+        salt = F.pmod(F.xxhash64("kafka_partition", "kafka_offset"), F.lit(salt_buckets))
+        marked = _dedup(marked.withColumn("_salt", salt), ["trip_id", "_salt"], bounded).drop("_salt")
+    deduped = _dedup(marked, ["trip_id"], bounded)
     return with_event_date(deduped.withColumn("silver_ingest_ts", F.current_timestamp()).select(*SILVER_COLUMNS))
 
 
@@ -85,10 +101,11 @@ def run_silver(
     bounded: bool = False,
     available_now: bool = True,
     trigger: str | None = None,
+    salt_buckets: int | None = None,
 ) -> StreamingQuery:
     use_rocksdb_state(spark)
     sink = Sink(layout.table("silver"), layout.checkpoint("silver"), partition_by=(SILVER_PARTITION,))
-    df = silver_stream(read_bronze_stream(spark, layout), bounded=bounded)
+    df = silver_stream(read_bronze_stream(spark, layout), bounded=bounded, salt_buckets=salt_buckets)
     if available_now:
         return run_to_completion(df, sink, f"silver_{layout.dataset}")
     return start_stream(df, sink, f"silver_{layout.dataset}", trigger_processing_time=trigger)
