@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from triplake.functions.random import hash_bits
+from triplake.functions.draws import hash_bits
 
 BUCKET_BITS = 16
 

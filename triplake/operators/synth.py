@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.functions.keys import zone_message_key
-from triplake.functions.random import uniform
+from triplake.functions.draws import uniform
 from triplake.functions.schema import PAYLOAD_FIELDS
 from triplake.functions.timestamps import MICROS_PER_SECOND, iso_utc_text
 

@@ -26,10 +26,12 @@ def spread_scan(df: DataFrame) -> DataFrame:
     parallelism; a scan of many files already has enough tasks and is left as it is,
     without a shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(target) if current < target else df
 
 
 def read_messages(spark: SparkSession, source_dir: str, name: str = "trip_messages") -> DataFrame:
@@ -69,8 +71,8 @@ def stream_parse_partitions(spark: SparkSession, folder: str, glob: str | None =
     reader = spark.read.schema(ENVELOPE_SCHEMA)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    target = spark.sparkContext.defaultParallelism
     try:
+        target = spark.sparkContext.defaultParallelism
         current = reader.parquet(folder).rdd.getNumPartitions()
     except Exception:
         return None

@@ -17,11 +17,13 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 def work_root(spark: SparkSession) -> str:
     """The shared work folder: spark.checkpoint.dir, else the context's checkpoint dir."""
-    root = spark.sparkContext.getConf().get(CHECKPOINT_DIR_CONF, None)
+    root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if not root:
-        root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            context = spark.sparkContext
+            root = context.getConf().get(CHECKPOINT_DIR_CONF, None) or context.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_CONF} is not set; point it at a folder shared by the cluster"
