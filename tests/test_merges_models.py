@@ -266,3 +266,20 @@ def test_daily_quality_trend(spark, replay):
     got = {r["broker_date"]: [r["messages"], r["valid_rows"]] + [r[f"first_{n}"] for n in names]
            for r in rows(jobs.daily_quality_trend(spark, replay.folder))}
     assert got == dict(want)
+
+
+def test_reruns_add_nothing(spark, small_dir):
+    from triplake.plans import pipeline
+    from triplake.sources.messages import read_messages
+    from triplake.workspace import new_run
+
+    layout = new_run(spark, "rerun_test")
+    pipeline.write_bronze(read_messages(spark, small_dir), layout.table("bronze"))
+    first = sorted(r.trip_id for r in pipeline.refine_silver(spark, layout).collect())
+    again = sorted(r.trip_id for r in pipeline.refine_silver(spark, layout).collect())
+    assert first == again and len(first) == len(set(first))
+    gold_layout = new_run(spark, "rerun_test")
+    runs = [sorted(tuple(r) for r in pipeline.medallion_refresh(spark, read_messages(spark, small_dir), gold_layout).collect())
+            for _ in range(2)]
+    assert runs[0] == runs[1]
+    assert pipeline.read_bronze(spark, gold_layout.table("bronze")).count() == read_messages(spark, small_dir).count()

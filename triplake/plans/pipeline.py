@@ -76,9 +76,26 @@ def write_silver(silver: DataFrame, path: str, mode: str = "append") -> None:
         append_table(dated, path, partition_by=[SILVER_PARTITION])
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        read_table(spark, path).schema
+    except Exception:
+        return False
+    return True
+
+
 def refine_silver(spark: SparkSession, layout: Layout, clock: Column | None = None, mode: str = "append") -> DataFrame:
-    """Read the bronze table, drop invalid rows without writing them, write silver."""
-    write_silver(to_silver(read_bronze(spark, layout.table("bronze")), clock), layout.table("silver"), mode)
+    """Read the bronze table, drop invalid rows without writing them, write silver.
+
+    In append mode onto an existing silver table the refinement is incremental and
+    idempotent: only trips not yet in silver are appended (and a bronze row earlier
+    than a trip's kept row replaces it), so running again on the same bronze adds
+    nothing. overwrite rebuilds the table.
+    """
+    bronze = read_bronze(spark, layout.table("bronze"))
+    if mode == "append" and table_exists(spark, layout.table("silver")):
+        return append_replay(spark, layout, bronze)
+    write_silver(to_silver(bronze, clock), layout.table("silver"), mode)
     return read_silver(spark, layout.table("silver"))
 
 
