@@ -57,3 +57,13 @@ def test_append_replay_replaces_a_trip_seen_earlier_in_the_replay(spark):
     replay = silver_rows(spark, [("a", 1, 9.0), ("b", 3, 2.0), ("c", 4, 7.0)]).select(*BRONZE_COLUMNS)
     got = {r.trip_id: (r.total_amount, r.event_ts_parsed.day) for r in append_replay(spark, layout, replay).collect()}
     assert got == {"a": (9.0, 1), "b": (2.0, 3), "c": (3.0, 2)}
+
+
+def test_applying_the_same_updates_again_changes_nothing(spark):
+    layout = new_run(spark, "merge_test")
+    path = layout.table("silver")
+    write_silver(silver_rows(spark, [("a", 1, 1.0), ("b", 2, 2.0)]), path, mode="overwrite")
+    updates = silver_rows(spark, [("b", 2, 20.0), ("c", 1, 3.0)])
+    once = sorted((r.trip_id, r.total_amount) for r in read_silver(spark, merge_into_silver(spark, path, updates)).collect())
+    twice = sorted((r.trip_id, r.total_amount) for r in read_silver(spark, merge_into_silver(spark, path, updates)).collect())
+    assert once == twice == [("a", 1.0), ("b", 20.0), ("c", 3.0)]
