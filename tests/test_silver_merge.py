@@ -67,3 +67,15 @@ def test_applying_the_same_updates_again_changes_nothing(spark):
     once = sorted((r.trip_id, r.total_amount) for r in read_silver(spark, merge_into_silver(spark, path, updates)).collect())
     twice = sorted((r.trip_id, r.total_amount) for r in read_silver(spark, merge_into_silver(spark, path, updates)).collect())
     assert once == twice == [("a", 1.0), ("b", 20.0), ("c", 3.0)]
+
+
+def test_backfill_of_a_day_that_becomes_empty(spark):
+    from triplake.functions.schema import BRONZE_COLUMNS
+    from triplake.plans.pipeline import backfill_day
+
+    layout = new_run(spark, "backfill_test")
+    write_silver(silver_rows(spark, [("a", 1, 1.0), ("b", 2, 2.0)]), layout.table("silver"), mode="overwrite")
+    bronze = silver_rows(spark, [("b", 2, 2.0)]).select(*BRONZE_COLUMNS)
+    assert backfill_day(spark, layout, bronze, "2025-03-01").count() == 0
+    got = [r.trip_id for r in backfill_day(spark, layout, bronze, "2025-03-02").collect()]
+    assert got == ["b"]

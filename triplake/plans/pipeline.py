@@ -210,9 +210,22 @@ def silver_for_day(bronze: DataFrame, day: str, clock: Column | None = None) ->
 
 
 def backfill_day(spark: SparkSession, layout: Layout, bronze: DataFrame, day: str) -> DataFrame:
-    """Rebuild one event day of the silver table, replacing only that partition."""
-    rows = rebalanced(with_event_date(silver_for_day(bronze, day)), SILVER_PARTITION)
-    replace_partitions(rows, layout.table("silver"), [SILVER_PARTITION])
-    return read_table(spark, layout.table("silver")).where(F.col(SILVER_PARTITION) == F.to_date(F.lit(day))).select(
-        *SILVER_COLUMNS
-    )
+    """Rebuild one event day of the silver table, replacing only that partition.
+
+    The recomputed rows are materialised first (the table is read while being
+    rewritten). If the day comes out empty while the table still holds rows for it,
+    dynamic overwrite could not clear them, so the table without that day is written to
+    a new snapshot folder and read from there.
+    """
+    path = layout.table("silver")
+    the_day = F.col(SILVER_PARTITION) == F.to_date(F.lit(day))
+    rows = with_event_date(silver_for_day(bronze, day)).checkpoint()
+    if rows.isEmpty():
+        current = read_table(spark, path)
+        if current.where(the_day).isEmpty():
+            return read_silver(spark, path)
+        snapshot = f"{path.rstrip('/')}_backfill_{uuid.uuid4().hex[:12]}"
+        write_silver(current.where(~the_day).select(*SILVER_COLUMNS), snapshot)
+        return read_table(spark, snapshot).where(the_day).select(*SILVER_COLUMNS)
+    replace_partitions(rebalanced(rows, SILVER_PARTITION), path, [SILVER_PARTITION])
+    return read_table(spark, path).where(the_day).select(*SILVER_COLUMNS)
