@@ -43,13 +43,17 @@ ZONES = "taxi_zones"
 RESTART_SPLIT = "2025-03-10T00:00:00Z"
 # Event day rebuilt by the backfill job.
 BACKFILL_DAY = "2025-03-10"
+# Columns that place a trip in time and space, all most gold jobs need.
+PICKUP = ("pickup_ts_parsed", "pu_location_id")
 
 
 def messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The trip message log."""
     return read_messages(spark, source_dir, MESSAGES)
 
 
 def bronze(spark: SparkSession, source_dir: str, name: str = MESSAGES) -> DataFrame:
+    """Bronze rows of a message log (the trip messages unless name says otherwise)."""
     return to_bronze(read_messages(spark, source_dir, name))
 
 
@@ -61,6 +65,7 @@ def silver(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
 
 
 def taxi_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The zone lookup."""
     return read_table_file(spark, source_dir, ZONES)
 
 
@@ -68,24 +73,29 @@ def taxi_zones(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def envelope_decode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lineage columns and the key and value as UTF-8 text, one row per message."""
     return decode_envelope(messages(spark, source_dir))
 
 
 def payload_parse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 14 payload fields of every message, parsed against the trip schema."""
     flat = flatten_payload(decode_envelope(messages(spark, source_dir)))
     return flat.select(*MESSAGE_ID, *PAYLOAD_FIELDS)
 
 
 def parse_flag_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """parse_ok per message: true when event_id and event_ts are both present."""
     flat = flatten_payload(decode_envelope(messages(spark, source_dir)))
     return flat.select(*MESSAGE_ID, parse_flag().alias("parse_ok"))
 
 
 def trip_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The deterministic trip_id hash of every message."""
     return bronze(spark, source_dir).select(*MESSAGE_ID, "trip_id")
 
 
 def timestamp_parse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three raw time strings of every message and their lenient UTC parses."""
     flat = flatten_payload(decode_envelope(messages(spark, source_dir)))
     return parsed_times(flat).select(*MESSAGE_ID, *TIME_FIELDS.keys(), *TIME_FIELDS.values())
 
@@ -111,26 +121,32 @@ def table_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rule_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The eight validity rules, each judged alone, for every bronze row."""
     return quality.rule_flags(bronze(spark, source_dir))
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per rule, bronze rows failing it and rows failing it first."""
     return quality.quality_report(bronze(spark, source_dir))
 
 
 def daily_quality_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per broker date, messages, valid rows and first-failed counts per rule."""
     return quality.daily_quality_trend(bronze(spark, source_dir))
 
 
 def replay_composition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many replayed messages are invalid, exact repeats, known trips or new trips."""
     return diagnostics.replay_composition(bronze(spark, source_dir), bronze(spark, source_dir, REPLAY))
 
 
 def replay_delay_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per trip valid in both logs, the first original and replay broker times and the delay."""
     return diagnostics.replay_delay_profile(bronze(spark, source_dir), bronze(spark, source_dir, REPLAY))
 
 
 def rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze rows failing a rule, tagged with the first failed rule, written to a quarantine table."""
     layout = new_run(spark, "rejected_rows")
     return pipeline.quarantine(spark, bronze(spark, source_dir), layout.table("rejects"))
 
@@ -143,16 +159,19 @@ def silver_refine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dedup_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One bronze row per trip_id, the earliest, without validating first."""
     return keep_first(bronze(spark, source_dir), nulls_last=True)
 
 
 def hourly_zone_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold table of trips per UTC pickup hour and pickup zone."""
     layout = new_run(spark, "hourly_zone_demand")
-    overwrite_table(gold.hourly_zone_demand(silver(spark, source_dir, "pickup_ts_parsed", "pu_location_id")), layout.table("gold"))
+    overwrite_table(gold.hourly_zone_demand(silver(spark, source_dir, *PICKUP)), layout.table("gold"))
     return read_table(spark, layout.table("gold"))
 
 
 def medallion_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze, silver and gold rebuilt in one batch; returns gold."""
     layout = new_run(spark, "medallion_refresh")
     return pipeline.medallion_refresh(spark, messages(spark, source_dir), layout)
 
@@ -165,17 +184,20 @@ def _silver_table(spark: SparkSession, source_dir: str, job: str):
 
 
 def upsert_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The replay batch's valid trips merged into silver by trip_id, the incoming row winning."""
     layout = _silver_table(spark, source_dir, "upsert_replay")
     updates = pipeline.replay_updates(read_messages(spark, source_dir, REPLAY))
     return pipeline.merge_updates(spark, layout, updates)
 
 
 def silver_with_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver over the original and replay messages together, re-sent messages adding nothing."""
     layout = _silver_table(spark, source_dir, "silver_with_replay")
     return pipeline.append_replay(spark, layout, bronze(spark, source_dir, REPLAY))
 
 
 def silver_day_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One event day of silver rebuilt from the message log, replacing only that day."""
     layout = _silver_table(spark, source_dir, "silver_day_backfill")
     return pipeline.backfill_day(spark, layout, bronze(spark, source_dir), BACKFILL_DAY)
 
@@ -199,6 +221,7 @@ def _replay_merge(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Data
 
 
 def hourly_demand_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours and zones whose trip counts change when the replay is merged into silver."""
     before, _, after = _replay_merge(spark, source_dir)
     return gold.hourly_demand_changes(gold.hourly_zone_demand(before), gold.hourly_zone_demand(after))
 
@@ -216,67 +239,82 @@ def silver_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     for f in PAYLOAD_FIELDS:
         same = same & F.col(f).eqNullSafe(F.col(f"_old.{f}"))
     change = F.when(F.col("_old").isNull(), F.lit("insert")).when(~same, F.lit("update"))
-    return joined.withColumn("change", change).where(F.col("change").isNotNull()).select("trip_id", "change", "event_id")
+    changed = joined.withColumn("change", change).where(F.col("change").isNotNull())
+    return changed.select("trip_id", "change", "event_id")
 
 
 # Message log diagnostics ---------------------------------------------------
 
 
 def offset_gap_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per topic partition, the offset range, missing offsets and rows read twice."""
     return diagnostics.offset_gap_report(messages(spark, source_dir))
 
 
 def message_key_skew(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Messages per message key and each key's share of all messages."""
     return diagnostics.message_key_skew(messages(spark, source_dir))
 
 
 def producer_resend_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Messages delivered at two or more offsets with identical bytes."""
     return diagnostics.producer_resends(bronze(spark, source_dir))
 
 
 def event_id_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Event ids reused with different message texts."""
     return diagnostics.event_id_conflicts(bronze(spark, source_dir))
 
 
 def keyless_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid events lacking all six trip-key fields."""
     return diagnostics.keyless_events(bronze(spark, source_dir))
 
 
 def unknown_field_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top-level JSON field names outside the trip schema, with counts and sightings."""
     return diagnostics.unknown_fields(messages(spark, source_dir))
 
 
 def type_mismatch_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per payload field, messages carrying a value and those losing it in parsing."""
     return diagnostics.type_mismatches(bronze(spark, source_dir))
 
 
 def key_payload_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parsed messages whose key disagrees with the payload's pickup zone."""
     return diagnostics.key_payload_mismatch(bronze(spark, source_dir))
 
 
 def nonfinite_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver trips with a NaN or infinite distance or amount."""
     return diagnostics.nonfinite_amounts(
         silver(spark, source_dir, "trip_id", "trip_distance", "fare_amount", "tip_amount", "total_amount")
     )
 
 
 def duplicate_trip_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips with two or more valid rows, with row and event-id counts."""
     return diagnostics.duplicate_trips(bronze(spark, source_dir))
 
 
 def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per event date, messages arriving over an hour and over a day late."""
     return diagnostics.late_arrival_profile(bronze(spark, source_dir))
 
 
 def far_future_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Messages stamped more than an hour after their broker time."""
     return diagnostics.far_future_events(bronze(spark, source_dir))
 
 
 def ingest_latency_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per broker hour, approximate median, 95th and 99th percentile lateness."""
     return diagnostics.ingest_latency_quantiles(bronze(spark, source_dir))
 
 
 def approx_distinct_trips_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per event hour, valid rows and an approximate distinct trip count."""
     return diagnostics.approx_distinct_trips_hourly(bronze(spark, source_dir))
 
 
@@ -284,77 +322,93 @@ def approx_distinct_trips_hourly(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def hourly_zone_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and fare, tip and total sums per UTC pickup hour and zone."""
     return gold.hourly_zone_revenue(
         silver(spark, source_dir, "pickup_ts_parsed", "pu_location_id", "fare_amount", "tip_amount", "total_amount")
     )
 
 
 def zone_pair_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips per UTC pickup date, pickup zone and dropoff zone."""
     return gold.zone_pair_flows(silver(spark, source_dir, "pickup_ts_parsed", "pu_location_id", "do_location_id"))
 
 
 def daily_zone_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips per UTC pickup date and pickup zone."""
-    return gold.daily_zone_demand(silver(spark, source_dir, "pickup_ts_parsed", "pu_location_id"))
+    return gold.daily_zone_demand(silver(spark, source_dir, *PICKUP))
 
 
 def top_pickup_zones(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.top_pickup_zones(silver(spark, source_dir, "pickup_ts_parsed", "pu_location_id"))
+    """The ten busiest pickup zones of each UTC day."""
+    return gold.top_pickup_zones(silver(spark, source_dir, *PICKUP))
 
 
 def peak_hour_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.peak_hour_by_zone(gold.hourly_zone_demand(silver(spark, source_dir, "pickup_ts_parsed", "pu_location_id")))
+    """Per pickup zone, the hour with the most trips."""
+    return gold.peak_hour_by_zone(gold.hourly_zone_demand(silver(spark, source_dir, *PICKUP)))
 
 
 def rolling_zone_demand(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.rolling_zone_demand(gold.hourly_zone_demand(silver(spark, source_dir, "pickup_ts_parsed", "pu_location_id")))
+    """Trailing 24-hour trip totals per zone at every hour with trips."""
+    return gold.rolling_zone_demand(gold.hourly_zone_demand(silver(spark, source_dir, *PICKUP)))
 
 
 def borough_daily_demand(spark: SparkSession, source_dir: str) -> DataFrame:
-    return zones.borough_daily_demand(silver(spark, source_dir, "pickup_ts_parsed", "pu_location_id"), taxi_zones(spark, source_dir))
+    """Daily trips per pickup borough, with a daily total row."""
+    return zones.borough_daily_demand(silver(spark, source_dir, *PICKUP), taxi_zones(spark, source_dir))
 
 
 def zone_hour_of_day_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.zone_hour_of_day_profile(silver(spark, source_dir, "pickup_ts_parsed", "pu_location_id"))
+    """Trips per pickup zone and UTC hour of day, one column per hour."""
+    return gold.zone_hour_of_day_profile(silver(spark, source_dir, *PICKUP))
 
 
 def payment_mix_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each payment type among a zone's trips."""
     return gold.payment_mix_by_zone(silver(spark, source_dir, "pu_location_id", "payment_type"))
 
 
 def tip_rate_by_payment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tip as a fraction of fare per payment type."""
     return gold.tip_rate_by_payment(silver(spark, source_dir, "payment_type", "tip_amount", "fare_amount"))
 
 
 def trip_duration_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Minimum, mean and maximum trip duration per pickup zone."""
     return gold.trip_duration_stats(
         silver(spark, source_dir, "pu_location_id", "pickup_ts_parsed", "dropoff_ts_parsed")
     )
 
 
 def daily_vendor_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and summed totals per UTC pickup date and vendor."""
     return gold.daily_vendor_summary(silver(spark, source_dir, "pickup_ts_parsed", "vendor_id", "total_amount"))
 
 
 def unknown_zone_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver trips whose pickup or dropoff zone is missing from the lookup."""
     trips = silver(spark, source_dir, "trip_id", "pu_location_id", "do_location_id")
     return zones.unknown_zone_trips(trips, taxi_zones(spark, source_dir))
 
 
 def zones_without_pickups(spark: SparkSession, source_dir: str) -> DataFrame:
-    return zones.zones_without_pickups(silver(spark, source_dir, "pickup_ts_parsed", "pu_location_id"), taxi_zones(spark, source_dir))
+    """For each day with trips, the lookup zones without a pickup that day."""
+    return zones.zones_without_pickups(silver(spark, source_dir, *PICKUP), taxi_zones(spark, source_dir))
 
 
 def approx_fare_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per pickup zone, approximate 10th, 50th and 90th percentile fares."""
     return sketches.approx_fare_quantiles(silver(spark, source_dir, "pu_location_id", "fare_amount"))
 
 
 def stratified_trip_sample(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """A repeatable 1% sample of silver trips from every pickup zone."""
     trips = silver(spark, source_dir, "trip_id", "pu_location_id")
     return stratified_sample(trips, "pu_location_id", "trip_id", one_in=100, seed=seed)
 
 
 def zone_flow_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PageRank of the zones in the weighted trip flow graph."""
     nodes = taxi_zones(spark, source_dir).select(F.col("location_id").alias("id"))
     trips = silver(spark, source_dir, "pu_location_id", "do_location_id")
     ranks = pagerank(nodes, flow_edges(trips, nodes))
@@ -362,15 +416,18 @@ def zone_flow_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fare_model_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares fare = intercept + slope * distance per rate code."""
     return models.fare_model_fit(silver(spark, source_dir, "ratecode_id", "trip_distance", "fare_amount"))
 
 
 def tip_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
-    cols = ("trip_id", "pu_location_id", "payment_type", "pickup_ts_parsed", "trip_distance", "fare_amount", "tip_amount")
+    """Held-out predictions of a logistic-regression model of whether a trip is tipped."""
+    cols = ("trip_id", *PICKUP, "payment_type", "trip_distance", "fare_amount", "tip_amount")
     return models.tip_predictions(silver(spark, source_dir, *cols))
 
 
 def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next-day hourly trips per pickup zone from the recent hourly history."""
     return models.demand_forecast(silver(spark, source_dir, "pickup_ts_parsed", "pu_location_id", "kafka_timestamp"))
 
 
@@ -378,10 +435,12 @@ def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One record per streaming micro-batch from the polled progress reports."""
     return progress.batch_records(read_table_file(spark, source_dir, PROGRESS))
 
 
 def stream_progress_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per run of each streaming query, batches, rows, times and longest trigger."""
     return progress.run_summary(read_table_file(spark, source_dir, PROGRESS))
 
 
@@ -410,6 +469,7 @@ def stream_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze and silver as streams over the whole log; returns the silver table."""
     layout = new_run(spark, "stream_silver")
     streams.run_bronze(_message_stream(spark, source_dir), layout)
     streams.run_silver(spark, layout)
@@ -424,6 +484,7 @@ def stream_dedup_bounded(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_restart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streaming silver stopped after the first half of the log and restarted; trip ids per run."""
     layout = new_run(spark, "stream_restart")
     return silver_in_runs(spark, messages(spark, source_dir), [RESTART_SPLIT], layout).select(
         "trip_id", F.col("run").cast("int")
@@ -431,23 +492,27 @@ def stream_restart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_late_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid rows of the second run behind the watermark left by the first."""
     layout = new_run(spark, "stream_late_data")
     return late_rows_of_restart(spark, messages(spark, source_dir), RESTART_SPLIT, layout)
 
 
 def stream_hourly_zone_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly trips per zone from the silver stream, each window written once closed."""
     layout = _silver_table(spark, source_dir, "stream_hourly_zone_demand")
     streams.run_hourly_demand(spark, layout)
     return read_table(spark, layout.table("gold"))
 
 
 def stream_sliding_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips per zone over 1-hour windows sliding every 15 minutes, from the silver stream."""
     layout = _silver_table(spark, source_dir, "stream_sliding_demand")
     streams.run_sliding_demand(spark, layout)
     return read_table(spark, layout.table("gold_sliding"))
 
 
 def stream_heavy_od_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Zone pairs carrying at least 0.1% of silver trips, counted by a stream."""
     layout = _silver_table(spark, source_dir, "stream_heavy_od_pairs")
     name = "pair_counts_" + layout.root.rsplit("-", 1)[-1]
     streams.run_pair_counts(spark, layout, name)
@@ -463,11 +528,15 @@ def stream_quality_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return (
         read_table(spark, layout.table("quality_metrics"))
         .groupBy("rule_order", "rule")
-        .agg(F.sum("failed_rows").cast("long").alias("failed_rows"), F.sum("first_failed_rows").cast("long").alias("first_failed_rows"))
+        .agg(
+            F.sum("failed_rows").cast("long").alias("failed_rows"),
+            F.sum("first_failed_rows").cast("long").alias("first_failed_rows"),
+        )
     )
 
 
 def stream_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streaming quarantine of bronze rows failing a rule."""
     layout = new_run(spark, "stream_rejected_rows")
     streams.run_rejects(_message_stream(spark, source_dir), layout)
     return read_table(spark, layout.table("rejects"))
