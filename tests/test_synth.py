@@ -31,3 +31,23 @@ def test_generated_messages_are_repeatable_and_valid(spark):
     assert 2.3 < stats[9] < 2.9
     assert stats[10] >= 5 and stats[11] < 46
     assert stats[12] == 0 and stats[13] == 0 and stats[14] == 3000
+
+
+def test_generated_message_stream_parses(spark):
+    import time
+
+    from triplake.operators.synth import trip_message_stream
+
+    stream = to_bronze(trip_message_stream(spark, seed=3, rows_per_second=50))
+    assert stream.isStreaming
+    query = stream.writeStream.format("memory").queryName("generated_stream_test").outputMode("append").start()
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and spark.table("generated_stream_test").count() < 20:
+            query.processAllAvailable()
+            time.sleep(1)
+    finally:
+        query.stop()
+    rows = spark.table("generated_stream_test")
+    assert rows.count() >= 20
+    assert rows.where(~F.col("parse_ok") | F.col("event_ts_parsed").isNull()).count() == 0
