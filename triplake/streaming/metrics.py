@@ -20,7 +20,9 @@ def observed_rule_counts(spark: SparkSession, query: StreamingQuery) -> DataFram
     """Per micro-batch and rule: rows failing the rule and rows failing it first.
 
     Reads the observed metrics of the query's progress reports: 16 counters per batch,
-    computed on the executors.
+    computed on the executors. Spark keeps the last spark.sql.streaming.
+    numRecentProgressUpdates reports (100 by default); a long-running query should be
+    polled at least that often, appending each poll's new batches to a table.
     """
     records = []
     for p in query.recentProgress:
