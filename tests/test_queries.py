@@ -90,7 +90,9 @@ RULE_NAMES = [
 
 
 def test_rejected_rows(spark, model):
-    got = collections.Counter((r["kafka_partition"], r["kafka_offset"], r["failed_rule"]) for r in rows(jobs.rejected_rows(spark, model.folder)))
+    got = collections.Counter(
+        (r["kafka_partition"], r["kafka_offset"], r["failed_rule"]) for r in rows(jobs.rejected_rows(spark, model.folder))
+    )
     want = collections.Counter()
     for b in model.bronze:
         flags = brute.rules(b)
@@ -139,7 +141,10 @@ def test_zone_pair_flows_and_top_zones(spark, model):
         (naive(r["pickup_ts_parsed"]).date(), r["pu_location_id"], r["do_location_id"])
         for r in model.placed() if r["do_location_id"] is not None
     )
-    got = {(r["pickup_date"], r["pu_location_id"], r["do_location_id"]): r["trips"] for r in rows(jobs.zone_pair_flows(spark, model.folder))}
+    got = {
+        (r["pickup_date"], r["pu_location_id"], r["do_location_id"]): r["trips"]
+        for r in rows(jobs.zone_pair_flows(spark, model.folder))
+    }
     assert got == dict(pairs)
     daily = collections.Counter((naive(r["pickup_ts_parsed"]).date(), r["pu_location_id"]) for r in model.placed())
     by_date = collections.defaultdict(list)
@@ -161,7 +166,10 @@ def test_peak_and_rolling(spark, model):
             peak[z] = (h, n)
     got = {r["pu_location_id"]: (r["peak_hour_start"], r["trips"]) for r in rows(jobs.peak_hour_by_zone(spark, model.folder))}
     assert got == peak
-    got = {(r["hour_start"], r["pu_location_id"]): (r["trips"], r["trips_24h"]) for r in rows(jobs.rolling_zone_demand(spark, model.folder))}
+    got = {
+        (r["hour_start"], r["pu_location_id"]): (r["trips"], r["trips_24h"])
+        for r in rows(jobs.rolling_zone_demand(spark, model.folder))
+    }
     for (h, z), n in hourly.items():
         total = sum(m for (h2, z2), m in hourly.items() if z2 == z and h - dt.timedelta(hours=23) <= h2 <= h)
         assert got[(h, z)] == (n, total)
@@ -284,16 +292,28 @@ def test_resends_conflicts_keyless_mismatch(spark, model):
         deliveries = len({(b["kafka_partition"], b["kafka_offset"]) for b in bs})
         if deliveries >= 2:
             want[(eid, hashlib.sha256(raw.encode()).hexdigest())] = (deliveries, len(bs), min(naive(b["kafka_timestamp"]) for b in bs))
-    got = {(r["event_id"], r["value_sha256"]): (r["deliveries"], r["rows"], r["first_kafka_timestamp"]) for r in rows(jobs.producer_resend_report(spark, model.folder))}
+    got = {
+        (r["event_id"], r["value_sha256"]): (r["deliveries"], r["rows"], r["first_kafka_timestamp"])
+        for r in rows(jobs.producer_resend_report(spark, model.folder))
+    }
     assert got == want
     by_eid = collections.defaultdict(list)
     for b in ok:
         if b["event_id"] != "":
             by_eid[b["event_id"]].append(b)
-    want = {e: (len({b["raw_json"] for b in bs}), len({b["trip_id"] for b in bs}), len(bs)) for e, bs in by_eid.items() if len({b["raw_json"] for b in bs}) >= 2}
-    got = {r["event_id"]: (r["distinct_values"], r["distinct_trip_ids"], r["rows"]) for r in rows(jobs.event_id_conflicts(spark, model.folder))}
+    want = {
+        e: (len({b["raw_json"] for b in bs}), len({b["trip_id"] for b in bs}), len(bs))
+        for e, bs in by_eid.items()
+        if len({b["raw_json"] for b in bs}) >= 2
+    }
+    got = {
+        r["event_id"]: (r["distinct_values"], r["distinct_trip_ids"], r["rows"])
+        for r in rows(jobs.event_id_conflicts(spark, model.folder))
+    }
     assert got == want
-    keyless = collections.Counter((b["kafka_partition"], b["kafka_offset"]) for b in model.valid if all(b[f] is None for f in brute.KEY_FIELDS))
+    keyless = collections.Counter(
+        (b["kafka_partition"], b["kafka_offset"]) for b in model.valid if all(b[f] is None for f in brute.KEY_FIELDS)
+    )
     got_rows = rows(jobs.keyless_events(spark, model.folder))
     assert collections.Counter((r["kafka_partition"], r["kafka_offset"]) for r in got_rows) == keyless
     assert {r["trip_id"] for r in got_rows} <= {"756514a3231dbf6ab3d5dbc1c15ae68bb074afd83ec41118ca7adfa02a8c57c9"}
@@ -330,7 +350,10 @@ def test_lateness_reports(spark, model):
         p[1] += late > 3600
         p[2] += late > 86400
         p[3] = late if p[3] is None else max(p[3], late)
-    got = {r["event_date"]: [r["messages"], r["late_1h"], r["late_24h"], r["max_lateness_seconds"]] for r in rows(jobs.late_arrival_profile(spark, model.folder))}
+    got = {
+        r["event_date"]: [r["messages"], r["late_1h"], r["late_24h"], r["max_lateness_seconds"]]
+        for r in rows(jobs.late_arrival_profile(spark, model.folder))
+    }
     assert set(got) == set(prof)
     for k, v in prof.items():
         assert got[k][:3] == v[:3] and same_float(got[k][3], v[3])
