@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.functions.schema import MESSAGE_ID
 
 # Survivor order among rows of one trip: event time, then partition, then offset.
 EARLIEST_FIRST = ("event_ts_parsed", "kafka_partition", "kafka_offset")
@@ -60,7 +59,3 @@ def upsert(target: DataFrame, updates: DataFrame, key: str = "trip_id") -> DataF
     """
     kept = target.join(updates.select(key), on=key, how="left_anti")
     return kept.unionByName(updates.select(*target.columns))
-
-
-def message_ids(df: DataFrame) -> DataFrame:
-    return df.select(*MESSAGE_ID)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from triplake.functions.json_fields import parse_payload
 from triplake.functions.keys import trip_key
-from triplake.functions.schema import BRONZE_COLUMNS, MESSAGE_ID, TIME_FIELDS
+from triplake.functions.schema import BRONZE_COLUMNS, TIME_FIELDS
 from triplake.functions.timestamps import parse_iso_timestamp
 
 
@@ -71,8 +71,3 @@ def to_bronze(messages: DataFrame, clock: Column | None = None) -> DataFrame:
         }
     )
     return parsed_times(bronze).select(*BRONZE_COLUMNS)
-
-
-def message_identity(df: DataFrame, *extra: str) -> DataFrame:
-    """Project the message identity columns plus the given ones."""
-    return df.select(*MESSAGE_ID, *extra)
