@@ -7,10 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplake.llm.decontaminate import find_passages
 from triplake.llm.language_id import identify_language, train_language_model
 from triplake.llm.packing import pack_documents
 from triplake.llm.secrets import find_secrets
 from triplake.llm.url_filter import judge_urls, mine_block_rules
+from triplake.llm.warc import read_archives, write_archives
+from triplake.workspace import new_run
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -75,3 +78,25 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
         F.max((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("blocked")
     )
     return judge_urls(pages, mine_block_rules(pages.join(labels, "page_id")))
+
+
+def web_archive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and list the records read back from them."""
+    folder = new_run(spark, "web-archive").table("warc")
+    write_archives(table(spark, source_dir, "pages"), folder)
+    return read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document lies in benchmark passages, and of which items."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    n_hit = F.aggregate("passages.hits", F.lit(0), lambda n, h: n + h["end"] - h["start"]).cast("long")
+    return find_passages(docs, table(spark, source_dir, "benchmark")).select(
+        "doc_id",
+        "passages.n_words",
+        n_hit.alias("n_hit"),
+        F.size("passages.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("passages.items", ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+        "passages.hits",
+    )
