@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from triplake.llm.decontaminate import find_passages
 from triplake.llm.language_id import identify_language, train_language_model
+from triplake.llm.near_duplicates import near_duplicate_groups
 from triplake.llm.packing import pack_documents
 from triplake.llm.secrets import find_secrets
 from triplake.llm.url_filter import judge_urls, mine_block_rules
@@ -100,3 +101,9 @@ def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
         (n_hit > 0).alias("contaminated"),
         "passages.hits",
     )
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of near-duplicates of every document, and which document of it is kept."""
+    groups = near_duplicate_groups(table(spark, source_dir, "documents").select("doc_id", "text"))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
