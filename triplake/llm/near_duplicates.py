@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake.llm.components import connected_components
+from triplake.workspace import work_root
 
 SHINGLE_WORDS = 5
 SIGNATURE = 128
@@ -223,6 +224,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     have it. Null and empty texts have no set and stay alone. Null ids never name a
     component that has others; a repeated row belongs to the component of its equal.
     """
+    work_root(docs.sparkSession)
     sketches = sketch(docs).checkpoint()
     sets = (
         sketches.where("n_shingles > 0").groupBy("set_key")

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from triplake.llm.decontaminate import find_passages
 from triplake.llm.language_id import identify_language, train_language_model
+from triplake.llm.licenses import find_licenses
+from triplake.llm.main_text import extract_main_text, train_labeller
 from triplake.llm.near_duplicates import near_duplicate_groups
+from triplake.llm.nearest import nearest_vectors as search_nearest
 from triplake.llm.packing import pack_documents
 from triplake.llm.secrets import find_secrets
 from triplake.llm.url_filter import judge_urls, mine_block_rules
@@ -107,3 +110,22 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of near-duplicates of every document, and which document of it is kept."""
     groups = near_duplicate_groups(table(spark, source_dir, "documents").select("doc_id", "text"))
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth vector, searched among all."""
+    vectors = table(spark, source_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return search_nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licences that every document states, and the licence sentences found in it."""
+    return find_licenses(table(spark, source_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def main_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    pages = table(spark, source_dir, "pages")
+    return extract_main_text(pages, train_labeller(pages)).select(
+        "page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars")
+    )
