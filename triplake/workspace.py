@@ -7,6 +7,7 @@ own sub-folder, so reruns never collide with earlier output.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -16,18 +17,19 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared work folder: spark.checkpoint.dir, else the context's checkpoint dir."""
-    root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
-    if not root:
-        try:
-            context = spark.sparkContext
-            root = context.getConf().get(CHECKPOINT_DIR_CONF, None) or context.getCheckpointDir()
-        except Exception:
-            root = None
+    """The shared work folder: spark.checkpoint.dir, else the context's checkpoint dir.
+
+    Where neither is set, Spark in local mode gets a new temporary folder; a cluster must
+    name one that all its machines share.
+    """
+    context = spark.sparkContext
+    root = context.getConf().get(CHECKPOINT_DIR_CONF, None) or context.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_CONF} is not set; point it at a folder shared by the cluster"
-        )
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError(f"{CHECKPOINT_DIR_CONF} is not set; point it at a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="triplake-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
