@@ -158,7 +158,7 @@ class BlockLabeller:
             d_cell = np.where(on, d_now * forget, d_cell)
         return grad
 
-    def fit(self, pages: list[tuple[np.ndarray, np.ndarray]], epochs: int = 12, batch: int = 32, rate: float = 0.01) -> None:
+    def fit(self, pages: list[tuple[np.ndarray, np.ndarray]], epochs: int = 10, batch: int = 64, rate: float = 0.01) -> None:
         """Learn from (features, labels) of pages with the Adam rule."""
         rng = np.random.default_rng(11)
         moments = {k: [np.zeros_like(w), np.zeros_like(w)] for k, w in self.weights.items()}
@@ -231,7 +231,7 @@ def with_boilerplate(blocks: list, rng: np.random.Generator) -> list:
     return out
 
 
-def train_labeller(pages: DataFrame, sample_pages: int = 600, max_blocks: int = 80) -> BlockLabeller:
+def train_labeller(pages: DataFrame, sample_pages: int = 400, max_blocks: int = 40) -> BlockLabeller:
     """Fit a labeller on about sample_pages pages, chosen by a hash of their content.
 
     Only the first max_blocks blocks of a sampled page are learned from; labelling reads all.
