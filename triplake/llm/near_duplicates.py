@@ -13,6 +13,7 @@ soon as all its members are connected, so groups of copies of any size cost litt
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -40,23 +41,49 @@ SKETCH_SCHEMA = "row_key long, doc_id long, n_shingles long, set_key binary, sig
 _random = np.random.default_rng(20)
 MULTIPLIERS = _random.integers(1, 2**32, SIGNATURE, dtype=np.uint32) | np.uint32(1)
 OFFSETS = _random.integers(0, 2**32, SIGNATURE, dtype=np.uint32)
+BASE = 0x5851F42D4C957F2D
+#: Longer texts are hashed in parts of about this size.
+PART_BYTES = 1_000_000
+SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 POWERS = _random.integers(1, 2**63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, each computed once."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-def shingles(text: str | None, hashes: WordHashes) -> np.ndarray:
+def word_hashes(text: str | None) -> np.ndarray:
+    """A 64-bit hash of every word, A to Z in lower case; ASCII white space separates words."""
+    raw = (text or "").encode("utf-8", "replace").lower()
+    if len(raw) <= PART_BYTES:
+        return _hash_words(raw)
+    found, start = [], 0
+    while start < len(raw):
+        end = raw.find(b" ", start + PART_BYTES)
+        end = len(raw) if end < 0 else end
+        found.append(_hash_words(raw[start:end]))
+        start = end
+    return np.concatenate(found)
+
+
+def _hash_words(raw: bytes) -> np.ndarray:
+    """Sums of bytes times powers of one base, from running sums over the text."""
+    powers, inverses = _powers(1 << max(12, len(raw).bit_length()))
+    codes = np.frombuffer(raw, np.uint8)
+    letters = np.concatenate(([False], ~SPACES[codes], [False]))
+    edges = np.flatnonzero(letters[1:] != letters[:-1])
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((codes + np.uint64(1)) * powers[: len(codes)], dtype=np.uint64)))
+    hashes = (sums[edges[1::2]] - sums[edges[::2]]) * inverses[edges[::2]]
+    hashes ^= hashes >> np.uint64(31)
+    return hashes * np.uint64(0xD6E8FEB86659FD93)
+
+
+@lru_cache(maxsize=3)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first n powers of the base and of its inverse, modulo 2 ** 64."""
+    inverse = pow(BASE, -1, 2**64)
+    return tuple(np.multiply.accumulate(np.append(np.uint64(1), np.full(n - 1, x, np.uint64))) for x in (BASE, inverse))
+
+
+def shingles(text: str | None) -> np.ndarray:
     """Sorted distinct hashes of the text's runs of five words; of all its words if there are fewer."""
-    words = (text or "").encode("utf-8", "replace").lower().split()
-    h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    h = word_hashes(text)
     size = min(len(h), SHINGLE_WORDS)
     if not size:
         return h
@@ -83,11 +110,10 @@ def sketch(docs: DataFrame) -> DataFrame:
     """For every row: size and digest of its set, signature, and its node in each tree."""
 
     def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                found = shingles(text, hashes)
+                found = shingles(text)
                 if len(found):
                     least = minwise(found)
                     nodes = (least[:TREES].astype(np.int64) << 8) + np.arange(TREES)
@@ -176,23 +202,32 @@ def loose_links(sketches: DataFrame) -> DataFrame:
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         signatures = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), SIGNATURE)
         groups = Groups(len(rows))
-        link_node(signatures, groups, np.arange(len(rows)))
+        for members in members_by(rows, "node"):
+            link_node(signatures, groups, members)
         return _links(rows["id"].to_numpy(), groups)
 
     members = sketches.select("id", "signature", F.explode("nodes").alias("node"))
     shared = members.groupBy("node").agg(F.count("id").alias("size")).where("size > 1")
-    return dealt(members.join(shared, "node"), "node").groupBy("node", "block").applyInPandas(link, "a long, b long")
+    return dealt(members.join(shared, "node"), "node", 8).groupBy("bin").applyInPandas(link, "a long, b long")
 
 
-def dealt(members: DataFrame, group: str) -> DataFrame:
-    """members (id, group, size) with a block; groups over BLOCK get several, which share LEADERS ids.
+def members_by(rows: pd.DataFrame, group: str) -> list[np.ndarray]:
+    """Row numbers of each group in each block."""
+    return [np.sort(members) for members in rows.groupby([group, "block"]).indices.values()]
 
-    The leaders connect what the blocks of a group find.
+
+def dealt(members: DataFrame, group: str, per_partition: int) -> DataFrame:
+    """members (id, group, size) with a block and a bin, which holds the blocks that one task call takes.
+
+    Groups over BLOCK get several blocks, which share LEADERS ids; these connect what the
+    blocks find. There are per_partition bins for each shuffle partition.
     """
     blocks = F.ceil(F.col("size") / BLOCK)
     leads = F.pmod(F.xxhash64("id", F.lit(1)), F.col("size")) < LEADERS
     own = F.array(F.pmod(F.xxhash64("id"), blocks))
-    return members.withColumn("block", F.explode(F.when((blocks > 1) & leads, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(own)))
+    bins = per_partition * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block = F.explode(F.when((blocks > 1) & leads, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(own))
+    return members.withColumn("block", block).withColumn("bin", F.pmod(F.xxhash64(group, "block"), F.lit(bins)))
 
 
 def set_links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -202,18 +237,20 @@ def set_links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        groups = Groups(len(rows))
-        link_sets([np.frombuffer(s, np.uint64) for s in rows["shingles"]], groups, percent)
+        sets, groups = [np.frombuffer(s, np.uint64) for s in rows["shingles"]], Groups(len(rows))
+        for members in members_by(rows, "component"):
+            own = Groups(len(members))
+            link_sets([sets[i] for i in members], own, percent)
+            groups.root[members] = members[own.root]
         return _links(rows["id"].to_numpy(), groups)
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
-        hashes = WordHashes()
-        return pd.Series([shingles(text, hashes).tobytes() for text in texts], texts.index, dtype=object)
+        return pd.Series([shingles(text).tobytes() for text in texts], texts.index, dtype=object)
 
     texts = docs.select(row_key().alias("id"), "text").join(members, "id").dropDuplicates(["id"])
     texts = texts.select("id", "component", "size", packed("text").alias("shingles"))
-    return dealt(texts, "component").groupBy("component", "block").applyInPandas(link, "a long, b long")
+    return dealt(texts, "component", 1).groupBy("bin").applyInPandas(link, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
