@@ -14,7 +14,7 @@ def parse_payload(text: Column) -> Column:
     Null or blank text gives a null struct; text that is not one JSON object gives a
     struct of nulls. A field of the wrong JSON type is null while the others survive.
     """
-    return F.from_json(text, PAYLOAD_SCHEMA)
+    return _whole_object(text, PAYLOAD_SCHEMA.simpleString(), "event_id")
 
 
 def top_level_fields(text: Column) -> Column:
@@ -23,4 +23,18 @@ def top_level_fields(text: Column) -> Column:
     Null when the text is not one complete JSON object. NaN and Infinity are accepted,
     as in parse_payload.
     """
-    return F.from_json(text, "map<string,string>")
+    return _whole_object(text, "map<string,string>", "event_id")
+
+
+def _whole_object(text: Column, kind: str, field: str) -> Column:
+    """text as one JSON object; nulls if anything follows it.
+
+    The parser stops at the end of the first value, so the text is read as the first of
+    two array elements, and the second, a marker, must be found in its place.
+    """
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{field}":"end"}}]')), f"array<{kind}>")
+
+    def first(found: Column) -> Column:
+        return F.when((F.size(found) == 2) & (found[1][field] == "end"), found[0])
+
+    return F.when(F.trim(text) != "", F.coalesce(F.transform(F.array(pair), first)[0], F.from_json(F.lit("?"), kind)))

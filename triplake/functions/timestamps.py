@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # month, day, hour, minute, second, fraction, offset.
 ISO_TIMESTAMP_PATTERN = (
     r"^(\d{4})(?:-(\d{2})(?:-(\d{2})"
-    r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(Z|[+-]\d{2}:\d{2})?)?)?)?$"
+    r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(Z|[+-]\d{2}:\d{2})?)?)?)?\z"
 )
 
 MICROS_PER_SECOND = 1_000_000
@@ -19,7 +19,7 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
 # A complete date-time with seconds and an explicit offset: parsed as it is.
-COMPLETE_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?(?:Z|[+-]\d{2}:\d{2})$"
+COMPLETE_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?(?:Z|[+-]\d{2}:\d{2})\z"
 
 # Rewrites that complete a matching string to date, T, hh:mm:ss[.f] and an offset.
 _COMPLETIONS = (
@@ -50,17 +50,22 @@ def parse_iso_timestamp(text: Column) -> Column:
 def hour_start(ts: Column) -> Column:
     """The UTC hour containing ts, as a timestamp."""
     micros = F.unix_micros(ts)
-    return F.timestamp_micros(F.floor(micros / MICROS_PER_HOUR) * MICROS_PER_HOUR)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
+
+
+def _whole(micros: Column, unit: int) -> Column:
+    """How many whole units lie in micros, rounded down; exact for any timestamp."""
+    return ((micros - F.pmod(micros, F.lit(unit))) / unit).cast("long")
 
 
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of ts."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / MICROS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(_whole(F.unix_micros(ts), MICROS_PER_DAY).cast("int"))
 
 
 def utc_hour_of_day(ts: Column) -> Column:
     """The UTC hour of day of ts, 0 to 23."""
-    return F.pmod(F.floor(F.unix_micros(ts) / MICROS_PER_HOUR), F.lit(24)).cast("int")
+    return F.pmod(_whole(F.unix_micros(ts), MICROS_PER_HOUR), F.lit(24)).cast("int")
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -74,7 +79,7 @@ def iso_utc_text(ts: Column) -> Column:
     Built from epoch microseconds, so it does not depend on the session time zone.
     """
     micros = F.unix_micros(ts)
-    day = F.floor(micros / MICROS_PER_DAY)
+    day = _whole(micros, MICROS_PER_DAY)
     in_day = micros - day * MICROS_PER_DAY
 
     def part(value: Column, width: int) -> Column:

@@ -4,15 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-# Largest counted node count for which the per-step total is taken with a window over
-# the whole rank table (one task, one row per node) instead of a separate subquery job.
-WINDOW_TOTAL_NODE_LIMIT = 100_000
-
 
 def flow_edges(silver: DataFrame, nodes: DataFrame) -> DataFrame:
     """Weighted edges u -> v (u != v, both nodes): silver trips per zone pair."""
@@ -45,8 +41,7 @@ def pagerank(
     Each step is one join with the transition table and one aggregation that adds the
     teleport term. The mass of the dangling nodes is exactly what the step leaves
     missing from the total of 1, so it is added back evenly through a scalar subquery
-    instead of locating the dangling nodes (a window over the rank table when the
-    counted node count is at most WINDOW_TOTAL_NODE_LIMIT). Every step is checkpointed to the reliable
+    instead of locating the dangling nodes. Every step is checkpointed to the reliable
     checkpoint folder: the next step reads only materialised ranks, lineage stays one
     step deep, and a lost executor costs at most one step. Every check_every steps the
     largest change of one step is compared with tol; the remaining error is then below
@@ -66,10 +61,7 @@ def pagerank(
             F.col("dst").alias("id"), (F.col("rank") * F.col("_p")).alias("_x")
         )
         partial = teleport.unionByName(flow).groupBy("id").agg(F.sum("_x").alias("_x"))
-        if n <= WINDOW_TOTAL_NODE_LIMIT:
-            missing = F.lit(1.0) - F.sum("_x").over(Window.partitionBy())
-        else:
-            missing = F.lit(1.0) - partial.select(F.sum("_x")).scalar()
+        missing = F.lit(1.0) - partial.select(F.sum("_x")).scalar()
         new = partial.select("id", (F.col("_x") + missing / F.lit(float(n))).alias("rank")).checkpoint()
         previous, ranks = ranks, new
         if step % check_every and step < max_iter:
@@ -81,5 +73,7 @@ def pagerank(
         )
         if change is None or change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {change} after {max_iter} steps")
     log.info("pagerank stopped after %d steps, last change %s", step, change)
     return ranks

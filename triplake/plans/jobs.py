@@ -448,10 +448,9 @@ def stream_progress_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _message_stream(spark: SparkSession, source_dir: str, name: str = MESSAGES) -> DataFrame:
-    glob = f"{name}.parquet"
-    return read_message_stream(
-        spark, source_dir, glob=glob, parse_partitions=stream_parse_partitions(spark, source_dir, glob)
-    )
+    # a pattern, since the file source takes a folder or a pattern but no single file
+    path = f"{source_dir}/{name}.parque[t]"
+    return read_message_stream(spark, path, parse_partitions=stream_parse_partitions(spark, path))
 
 
 def stream_bronze(spark: SparkSession, source_dir: str) -> DataFrame:

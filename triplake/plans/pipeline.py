@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from triplake.operators.gold import hourly_zone_demand
 from triplake.operators.ingest import to_bronze
 from triplake.operators.quality import rejected_rows, valid_rows
 from triplake.operators.refine import latest_valid_per_trip, stamp, to_silver
-from triplake.sources.tables import append_table, overwrite_table, read_table, replace_partitions
+from triplake.sources.tables import append_table, overwrite_table, read_table, replace_partitions, written_by_stream
 from triplake.workspace import Layout
 
 SILVER_PARTITION = "event_date"
@@ -79,11 +80,26 @@ def write_silver(silver: DataFrame, path: str, mode: str = "append") -> None:
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         read_table(spark, path).schema
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
     return True
 
 
+def settled_silver(spark: SparkSession, path: str) -> str:
+    """path, or a copy of the table there if a stream writes it.
+
+    Batch readers see only the files that a stream's log lists, so batch changes go to a
+    snapshot and leave the stream's table as it is.
+    """
+    if not written_by_stream(spark, path):
+        return path
+    snapshot = f"{path.rstrip('/')}_settled_{uuid.uuid4().hex[:12]}"
+    write_silver(read_silver(spark, path), snapshot)
+    return snapshot
+
+
 def refine_silver(spark: SparkSession, layout: Layout, clock: Column | None = None, mode: str = "append") -> DataFrame:
     """Read the bronze table, drop invalid rows without writing them, write silver.
 
@@ -119,35 +135,26 @@ def quarantine(spark: SparkSession, bronze: DataFrame, path: str) -> DataFrame:
     return read_table(spark, path)
 
 
-# Most event dates a merge lists explicitly so that the scan reads only those
-# partitions; beyond it the dates are matched by a join.
-PRUNED_DATES_LIMIT = 10_000
-
-
 def merge_into_silver(spark: SparkSession, silver_path: str, updates: DataFrame) -> str:
     """Merge updates (one silver row per trip_id) into the silver table at silver_path.
 
     Only the event-date partitions that gain an update or lose a replaced row are
     rebuilt: their current rows minus the replaced trip_ids, plus the updates. Finding
-    the dates of replaced rows reads just the trip_id and event_date columns; the dates
-    (a calendar-bounded set) are then listed as a partition filter, so rebuilding reads
-    only those partitions. The rebuilt rows are materialised with a checkpoint (they
+    the dates of replaced rows reads just the trip_id and event_date columns, and a join
+    with those dates prunes the partitions that rebuilding reads. The rebuilt rows are materialised with a checkpoint (they
     are read from the table being written) and overwrite just those partitions; every
     other partition is untouched, so a small replay costs a few days of rewriting, not
     the whole table. When a rebuilt date would end up empty, dynamic overwrite could
     not clear it, so the merged table is written to a new snapshot folder instead.
     Returns the path now holding the merged table.
     """
+    silver_path = settled_silver(spark, silver_path)
     current = read_table(spark, silver_path)
     incoming = with_event_date(updates.select(*SILVER_COLUMNS))
     ids = incoming.select("trip_id")
     replaced_days = current.select("trip_id", SILVER_PARTITION).join(ids, "trip_id", "left_semi").select(SILVER_PARTITION)
     days = incoming.select(SILVER_PARTITION).unionByName(replaced_days).distinct()
-    listed = days.limit(PRUNED_DATES_LIMIT + 1).collect()
-    if len(listed) <= PRUNED_DATES_LIMIT:
-        touched = current.where(F.col(SILVER_PARTITION).isin([r[0] for r in listed]))
-    else:
-        touched = current.join(days, SILVER_PARTITION, "left_semi")
+    touched = current.join(days, SILVER_PARTITION, "left_semi")
     kept = touched.join(ids, "trip_id", "left_anti")
     rebuilt = kept.select(*SILVER_COLUMNS, SILVER_PARTITION).unionByName(incoming).checkpoint()
     emptied = days.join(rebuilt.select(SILVER_PARTITION).distinct(), SILVER_PARTITION, "left_anti")
@@ -179,7 +186,7 @@ def append_replay(spark: SparkSession, layout: Layout, replay_bronze: DataFrame)
     rewrites only the event-date partitions involved. Those rows are materialised
     before the append, since they are found by reading the table being appended to.
     """
-    silver_path = layout.table("silver")
+    silver_path = settled_silver(spark, layout.table("silver"))
     current = read_silver(spark, silver_path)
     incoming = keep_first(valid_rows(replay_bronze.select(*BRONZE_COLUMNS)), nulls_last=False)
     existing = current.select("trip_id", F.struct("event_ts_parsed", "kafka_partition", "kafka_offset").alias("_kept"))
@@ -217,7 +224,7 @@ def backfill_day(spark: SparkSession, layout: Layout, bronze: DataFrame, day: st
     dynamic overwrite could not clear them, so the table without that day is written to
     a new snapshot folder and read from there.
     """
-    path = layout.table("silver")
+    path = settled_silver(spark, layout.table("silver"))
     the_day = F.col(SILVER_PARTITION) == F.to_date(F.lit(day))
     rows = with_event_date(silver_for_day(bronze, day)).checkpoint()
     if rows.isEmpty():

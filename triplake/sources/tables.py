@@ -30,9 +30,20 @@ def read_table_stream(
     return reader.load(path)
 
 
+def written_by_stream(spark: SparkSession, path: str) -> bool:
+    """Whether a streaming query has written files at path, whose log batch readers follow."""
+    log = spark._jvm.org.apache.hadoop.fs.Path(path, "_spark_metadata")
+    return log.getFileSystem(spark._jsc.hadoopConfiguration()).exists(log)
+
+
+def _refuse_stream_output(df: DataFrame, path: str) -> None:
+    if written_by_stream(df.sparkSession, path):
+        raise ValueError(f"{path} is written by a stream; batch writes there would be invisible or break it")
+
+
 def overwrite_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition_by: list[str] | None = None) -> None:
-    """Replace the table at path with df. The commit protocol makes the swap atomic
-    per job: a failed job leaves no partial output visible."""
+    """Replace the table at path with df; the old files go before the new ones are complete."""
+    _refuse_stream_output(df, path)
     writer = df.write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -40,6 +51,7 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partiti
 
 
 def append_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition_by: list[str] | None = None) -> None:
+    _refuse_stream_output(df, path)
     writer = df.write.format(fmt).mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -48,6 +60,7 @@ def append_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition_
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = DEFAULT_FORMAT) -> None:
     """Overwrite only the partitions present in df; every other partition stays."""
+    _refuse_stream_output(df, path)
     (
         df.write.format(fmt)
         .mode("overwrite")
