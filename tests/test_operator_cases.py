@@ -140,72 +140,53 @@ def test_timestamps_ignore_session_zone(spark):
     assert micros == int(dt.datetime(2025, 3, 4, 10, 15, 30, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
 
 
-def _t(h, m=0):
-    return dt.datetime(2024, 1, 1, h, m)
+NOON = dt.datetime(2025, 3, 5, 12)
+HALF_PAST = NOON + dt.timedelta(minutes=30)
+NAN, INFINITE = float("nan"), float("inf")
 
 
-def kept(df, rules):
-    return [r.trip_id for r in valid_rows(df, rules).orderBy("trip_id").collect()]
-
-
-def test_rule_parse_ok(spark):
-    df = spark.createDataFrame(
-        [("trip1", True, _t(10), 1.0), ("trip2", False, _t(10), 1.0), ("trip3", True, _t(10), 1.0)],
-        "trip_id string, parse_ok boolean, event_ts_parsed timestamp, total_amount double",
-    )
-    assert kept(df, (rule_by_name("parse_ok"),)) == ["trip1", "trip3"]
-
-
-def test_rule_event_time(spark):
-    df = spark.createDataFrame(
-        [("trip1", True, _t(10)), ("trip2", True, None), ("trip3", True, _t(12))],
-        "trip_id string, parse_ok boolean, event_ts_parsed timestamp",
-    )
-    assert kept(df, (rule_by_name("event_ts_parsed"),)) == ["trip1", "trip3"]
-
-
-def test_rule_pickup_before_dropoff(spark):
-    df = spark.createDataFrame(
-        [("trip1", _t(10, 10), _t(10, 20)), ("trip2", _t(11, 20), _t(11, 10)), ("trip3", None, None), ("trip4", _t(9), None)],
-        "trip_id string, pickup_ts_parsed timestamp, dropoff_ts_parsed timestamp",
-    )
-    assert kept(df, (rule_by_name("pickup_before_dropoff"),)) == ["trip1", "trip3", "trip4"]
-
-
-def test_rules_amounts(spark):
-    df = spark.createDataFrame(
-        [("trip1", 10.0, 2.0, 12.0), ("trip2", -5.0, 2.0, 12.0), ("trip3", 10.0, -1.0, 12.0), ("trip4", 10.0, 2.0, -12.0),
-         ("trip5", None, None, None), ("trip6", float("nan"), float("inf"), 0.0)],
-        "trip_id string, fare_amount double, tip_amount double, total_amount double",
-    )
-    rules = tuple(rule_by_name(n) for n in ("fare_nonnegative", "tip_nonnegative", "total_nonnegative"))
-    assert kept(df, rules) == ["trip1", "trip5", "trip6"]
-
-
-def test_rules_distance_and_passengers(spark):
-    df = spark.createDataFrame(
-        [("trip1", 5.0, 2), ("trip2", -1.0, 2), ("trip3", 5.0, 0), ("trip4", None, None)],
-        "trip_id string, trip_distance double, passenger_count int",
-    )
-    rules = (rule_by_name("distance_nonnegative"), rule_by_name("passengers_positive"))
-    assert kept(df, rules) == ["trip1", "trip4"]
+@pytest.mark.parametrize(
+    "rule, column_types, passing, failing",
+    [
+        ("parse_ok", "boolean", [(True,)], [(False,), (None,)]),
+        ("event_ts_parsed", "timestamp", [(NOON,)], [(None,)]),
+        (
+            "pickup_before_dropoff",
+            "timestamp, timestamp",
+            [(NOON, HALF_PAST), (NOON, NOON), (None, NOON), (HALF_PAST, None), (None, None)],
+            [(HALF_PAST, NOON)],
+        ),
+        ("fare_nonnegative", "double", [(0.0,), (-0.0,), (7.25,), (NAN,), (INFINITE,), (None,)], [(-0.01,), (-INFINITE,)]),
+        ("tip_nonnegative", "double", [(0.0,), (1.5,), (NAN,), (None,)], [(-3.0,)]),
+        ("total_nonnegative", "double", [(0.0,), (1e9,), (None,)], [(-0.01,)]),
+        ("distance_nonnegative", "double", [(0.0,), (0.1,), (None,)], [(-0.1,)]),
+        ("passengers_positive", "int", [(1,), (9,), (None,)], [(0,), (-2,)]),
+    ],
+)
+def test_each_rule_alone(spark, rule, column_types, passing, failing):
+    checked = rule_by_name(rule)
+    schema = ", ".join(f"{c} {t}" for c, t in zip(checked.columns, column_types.split(", "), strict=True))
+    rows = [(i < len(passing), *values) for i, values in enumerate(passing + failing)]
+    left = valid_rows(spark.createDataFrame(rows, f"expected boolean, {schema}"), (checked,))
+    assert [r.expected for r in left.collect()] == [True] * len(passing)
 
 
 def test_all_rules_are_eight_in_order():
     assert [r.order for r in TRIP_RULES] == list(range(1, 9))
 
 
-def test_keep_first_and_last(spark):
-    df = spark.createDataFrame(
-        [("trip1", _t(10), 0, 1, 1.0), ("trip1", _t(10, 1), 0, 2, 2.0), ("trip2", _t(11), 0, 3, 3.0), ("trip2", None, 0, 4, 4.0)],
-        "trip_id string, event_ts_parsed timestamp, kafka_partition int, kafka_offset bigint, total_amount double",
-    )
-    first = {r.trip_id: r.kafka_offset for r in keep_first(df).collect()}
-    assert first == {"trip1": 1, "trip2": 3}
-    last = {r.trip_id: r.kafka_offset for r in keep_last(df).collect()}
-    assert last == {"trip1": 2, "trip2": 3}
-    again = {r.trip_id: r.kafka_offset for r in keep_first(keep_first(df)).collect()}
-    assert again == first
+def test_earliest_and_latest_row_of_a_trip(spark):
+    # ties in time fall to the partition, then the offset; a row without a time comes after all others
+    rows = [
+        ("tied", NOON, 3, 10), ("tied", NOON, 2, 99), ("tied", NOON, 2, 98),
+        ("spread", HALF_PAST, 0, 1), ("spread", NOON, 5, 7), ("spread", None, 0, 0),
+        ("single", None, 1, 4),
+    ]
+    df = spark.createDataFrame(rows, "trip_id string, event_ts_parsed timestamp, kafka_partition int, kafka_offset bigint")
+    first = keep_first(df)
+    assert {r.trip_id: r.kafka_offset for r in first.collect()} == {"tied": 98, "spread": 7, "single": 4}
+    assert sorted(keep_first(first.union(df)).collect()) == sorted(first.collect())
+    assert {r.trip_id: r.kafka_offset for r in keep_last(df).collect()} == {"tied": 10, "spread": 1, "single": 4}
 
 
 def test_upsert_is_idempotent(spark):

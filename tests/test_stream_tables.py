@@ -49,3 +49,15 @@ def test_far_times_stay_in_their_hour_and_a_final_newline_is_no_time(spark):
     at = parse_iso_timestamp(F.col("t"))
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(hour_start(at).cast("string"), utc_date(at)).collect()
     assert [tuple(r) for r in rows] == [("2400-01-01 23:00:00", dt.date(2400, 1, 1)), (None, None)]
+
+
+def test_medallion_in_another_format(spark, small_dir):
+    from triplake.sources.tables import table_format
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()))
+
+    assert rows(jobs.medallion_in_orc(spark, small_dir)) == rows(jobs.hourly_zone_demand(spark, small_dir))
+    assert spark.conf.get("spark.sql.sources.default") == "parquet"
+    with pytest.raises(ValueError, match="no_such_format"), table_format(spark, "no_such_format"):
+        raise AssertionError("the block must not run")

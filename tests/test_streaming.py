@@ -47,7 +47,8 @@ def test_stream_silver_one_batch(spark, small_model):
     valid_keys = {(b["trip_id"], b["kafka_partition"], b["kafka_offset"]) for b in bronze if all(brute.rules(b))}
     assert all((r["trip_id"], r["kafka_partition"], r["kafka_offset"]) in valid_keys for r in got)
     got = rows(jobs.stream_medallion(spark, folder))
-    assert len({r["trip_id"] for r in got}) == len(got) and {r["trip_id"] for r in got} <= set(silver)
+    # bronze arrives in one batch, so nothing is late
+    assert sorted(r["trip_id"] for r in got) == sorted(silver)
 
 
 def _runs(bronze):
@@ -157,19 +158,39 @@ def test_watermark_and_dedup_state_across_restarts(spark, bounded, salt_buckets)
     assert emitted == [["a", "b"], ["c", "ok"], third]
 
 
-def test_live_progress_records(spark, small_model):
+def test_every_batch_is_recorded_beyond_what_spark_remembers(spark, small_model, tmp_path):
     from triplake.operators.progress import batch_records, run_summary
     from triplake.sources.messages import read_message_stream
-    from triplake.streaming.jobs import run_bronze
-    from triplake.streaming.runner import progress_records
+    from triplake.streaming.batches import finish, progress_records, read_reports
+    from triplake.streaming.jobs import start_bronze
+    from triplake.streaming.metrics import observed_rule_counts
 
     folder, bronze = small_model
+    landing, retention = str(tmp_path / "landing"), "spark.sql.streaming.numRecentProgressUpdates"
     layout = new_run(spark, "live_progress")
-    query = run_bronze(read_message_stream(spark, folder, glob="trip_messages.parquet"), layout)
-    records = progress_records(spark, query)
-    summary = run_summary(records).collect()
-    assert len(summary) == 1 and summary[0]["input_rows"] == len(bronze)
-    assert batch_records(records).count() == records.count()
+    reports = layout.table("reports")
+    log = spark.read.parquet(f"{folder}/trip_messages.parquet")
+    spark.conf.set(retention, 4)
+    try:
+        for _ in range(2):
+            log.repartition(6).write.mode("append").parquet(landing)
+            finish(start_bronze(read_message_stream(spark, landing, max_files_per_trigger=1), layout), spark, reports)
+    finally:
+        spark.conf.unset(retention)
+    records = progress_records(read_reports(spark, reports))
+    assert [r.batch_id for r in records.orderBy("batch_id").collect()] == list(range(12))
+    assert sum(r["input_rows"] for r in run_summary(records).collect()) == 2 * len(bronze)
+    assert batch_records(records).count() == 12
+    failed = observed_rule_counts(read_reports(spark, reports)).groupBy("rule_order", "rule").sum("failed_rows", "first_failed_rows")
+    once = [tuple(r) for r in jobs.quality_report(spark, folder).collect()]
+    assert sorted(tuple(r) for r in failed.collect()) == sorted((o, n, 2 * f, 2 * g) for o, n, f, g in once)
+
+
+def test_live_progress_has_a_batch_per_day(spark, small_model):
+    folder, bronze = small_model
+    days = collections.Counter(b["kafka_timestamp"].date() for b in bronze)
+    got = jobs.stream_live_progress(spark, folder).orderBy("batch_id").collect()
+    assert [(r.batch_id, r.num_input_rows) for r in got] == [(i, days[d]) for i, d in enumerate(sorted(days))]
 
 
 def test_salted_stream_dedup_keeps_one_row_per_trip(spark, small_model):

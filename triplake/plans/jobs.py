@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.functions.schema import BRONZE_COLUMNS, MESSAGE_ID, PAYLOAD_FIELDS, TIME_FIELDS
+from triplake.functions.timestamps import utc_date
 from triplake.operators import diagnostics, gold, models, progress, quality, sketches, zones
 from triplake.operators.dedup import keep_first, upsert
 from triplake.operators.encode import encode_messages
@@ -28,8 +29,9 @@ from triplake.sources.messages import (
     read_messages,
     read_table_file,
 )
-from triplake.sources.tables import overwrite_table, read_table
+from triplake.sources.tables import overwrite_table, read_table, table_format
 from triplake.streaming import jobs as streams
+from triplake.streaming.batches import finish, progress_records, read_reports
 from triplake.streaming.metrics import merge_update_log, observed_rule_counts
 from triplake.streaming.replay import broker_time_slices, late_rows_of_restart, silver_in_runs
 from triplake.workspace import new_run
@@ -176,6 +178,12 @@ def medallion_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.medallion_refresh(spark, messages(spark, source_dir), layout)
 
 
+def medallion_in_orc(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The same three tables stored as ORC; returns the gold table."""
+    with table_format(spark, "orc"):
+        return medallion_refresh(spark, source_dir)
+
+
 def _silver_table(spark: SparkSession, source_dir: str, job: str):
     """A fresh run folder holding the silver table of the message log."""
     layout = new_run(spark, job)
@@ -499,7 +507,7 @@ def stream_late_data(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_hourly_zone_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly trips per zone from the silver stream, each window written once closed."""
     layout = _silver_table(spark, source_dir, "stream_hourly_zone_demand")
-    streams.run_hourly_demand(spark, layout)
+    finish(streams.start_hourly_demand(spark, layout))
     return read_table(spark, layout.table("gold"))
 
 
@@ -521,16 +529,32 @@ def stream_heavy_od_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_quality_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rule failure counts observed on every bronze micro-batch, summed over batches."""
     layout = new_run(spark, "stream_quality_metrics")
-    query = streams.run_bronze_with_quality(_message_stream(spark, source_dir), layout)
-    per_batch = observed_rule_counts(spark, query)
-    overwrite_table(per_batch, layout.table("quality_metrics"))
+    reports = layout.table("bronze_reports")
+    finish(streams.start_bronze(_message_stream(spark, source_dir), layout), spark, reports)
     return (
-        read_table(spark, layout.table("quality_metrics"))
+        observed_rule_counts(read_reports(spark, reports))
         .groupBy("rule_order", "rule")
-        .agg(
-            F.sum("failed_rows").cast("long").alias("failed_rows"),
-            F.sum("first_failed_rows").cast("long").alias("first_failed_rows"),
-        )
+        .agg(F.sum("failed_rows").alias("failed_rows"), F.sum("first_failed_rows").alias("first_failed_rows"))
+    )
+
+
+def stream_live_progress(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, rates and duration of every bronze micro-batch, recorded while the stream runs.
+
+    The messages arrive day by day of broker time, and each day is one batch.
+    """
+    layout = new_run(spark, "stream_live_progress")
+    log, reports = messages(spark, source_dir), layout.table("bronze_reports")
+    day = utc_date(F.col("timestamp"))
+    for row in log.select(day.alias("day")).distinct().orderBy("day").toLocalIterator():
+        publish_messages(log.where(day == row.day), layout.landing())
+        finish(streams.start_bronze(read_message_stream(spark, layout.landing()), layout), spark, reports)
+    return progress_records(read_reports(spark, reports)).select(
+        "batch_id",
+        "num_input_rows",
+        "input_rows_per_second",
+        "processed_rows_per_second",
+        F.col("duration_ms.trigger_execution").alias("trigger_execution_ms"),
     )
 
 
@@ -551,17 +575,15 @@ def stream_upsert_replay(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_medallion(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze and silver running at once as two queries sharing only the bronze table."""
     layout = new_run(spark, "stream_medallion")
-    bronze_q = streams.run_bronze(_message_stream(spark, source_dir), layout, available_now=False, trigger="1 second")
+    pipeline.write_bronze(messages(spark, source_dir).limit(0), layout.table("bronze"))
+    bronze_query = streams.start_bronze(_message_stream(spark, source_dir), layout, every="1 second")
     try:
-        bronze_q.processAllAvailable()
-        silver_q = streams.run_silver(spark, layout, available_now=False, trigger="1 second")
+        silver_query = streams.start_silver(spark, layout, every="1 second")
         try:
-            bronze_q.processAllAvailable()
-            silver_q.processAllAvailable()
+            bronze_query.processAllAvailable()
+            silver_query.processAllAvailable()
         finally:
-            silver_q.stop()
+            silver_query.stop()
     finally:
-        bronze_q.stop()
+        bronze_query.stop()
     return pipeline.read_silver(spark, layout.table("silver"))
-
-

@@ -1,30 +1,54 @@
-"""Table reads and writes by path, in a configurable format (Parquet by default).
+"""Table reads and writes by path, in the session's table format.
 
-Delta Lake or another table format is used by passing its format name, when its
-connector is on the classpath; Parquet needs nothing extra.
+The format is Spark's setting spark.sql.sources.default: Parquet unless changed, ORC, or
+Delta Lake and others whose connector is on the classpath.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-DEFAULT_FORMAT = "parquet"
+FORMAT_CONF = "spark.sql.sources.default"
+
+
+@contextmanager
+def table_format(spark: SparkSession, name: str) -> Iterator[None]:
+    """Read and write tables in the named format within the block.
 
+    Fails before anything else happens if the format is not installed.
+    """
+    try:
+        spark.read.format(name).schema("probe int").load([])
+    except (PySparkException, Py4JJavaError) as error:
+        if "DATA_SOURCE_NOT_FOUND" in str(error):
+            raise ValueError(f"the table format {name} is not installed") from error
+    before = spark.conf.get(FORMAT_CONF)
+    spark.conf.set(FORMAT_CONF, name)
+    try:
+        yield
+    finally:
+        spark.conf.set(FORMAT_CONF, before)
 
-def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    return spark.read.format(fmt).load(path)
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.load(path)
 
 
 def read_table_stream(
     spark: SparkSession,
     path: str,
     schema: StructType,
-    fmt: str = DEFAULT_FORMAT,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """A table's existing rows and then its later appends, as a stream."""
-    reader = spark.readStream.format(fmt).schema(schema)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)
@@ -41,30 +65,34 @@ def _refuse_stream_output(df: DataFrame, path: str) -> None:
         raise ValueError(f"{path} is written by a stream; batch writes there would be invisible or break it")
 
 
-def overwrite_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition_by: list[str] | None = None) -> None:
+def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the table at path with df; the old files go before the new ones are complete."""
     _refuse_stream_output(df, path)
-    writer = df.write.format(fmt).mode("overwrite")
+    writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
 
 
-def append_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition_by: list[str] | None = None) -> None:
+def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     _refuse_stream_output(df, path)
-    writer = df.write.format(fmt).mode("append")
+    writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = DEFAULT_FORMAT) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrite only the partitions present in df; every other partition stays."""
     _refuse_stream_output(df, path)
     (
-        df.write.format(fmt)
-        .mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .save(path)
     )
+
+
+def append_text(spark: SparkSession, lines: list[str], path: str) -> None:
+    """Append a few lines to a folder of text files."""
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.mode("append").text(path)

@@ -21,7 +21,7 @@ from triplake.operators.ingest import to_bronze
 from triplake.operators.quality import rejected_rows, rule_failure_counts, valid_rows
 from triplake.plans.pipeline import BRONZE_PARTITION, SILVER_PARTITION, with_event_date, with_kafka_date
 from triplake.sources.tables import read_table_stream
-from triplake.streaming.runner import Sink, run_to_completion, start_stream
+from triplake.streaming.batches import append_stream, finish
 from triplake.workspace import Layout
 
 EVENT_WATERMARK = "1 hour"
@@ -29,6 +29,8 @@ PICKUP_WATERMARK = "2 hours"
 SILVER_TABLE_SCHEMA = StructType(list(SILVER_SCHEMA.fields) + [StructField(SILVER_PARTITION, DateType())])
 BRONZE_TABLE_SCHEMA = StructType(list(BRONZE_SCHEMA.fields) + [StructField(BRONZE_PARTITION, DateType())])
 QUALITY_METRICS = "rule_counts"
+#: Tasks over which the rows of one trip are spread before they meet.
+SALT_BUCKETS = 8
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_STORE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
@@ -51,7 +53,7 @@ def _dedup(df: DataFrame, keys: list[str], bounded: bool) -> DataFrame:
 
 
 def silver_stream(
-    bronze: DataFrame, watermark: str = EVENT_WATERMARK, bounded: bool = False, salt_buckets: int | None = None
+    bronze: DataFrame, watermark: str = EVENT_WATERMARK, bounded: bool = False, salt_buckets: int | None = SALT_BUCKETS
 ) -> DataFrame:
     """Validated, watermarked, deduplicated bronze stream.
 
@@ -83,32 +85,36 @@ def read_silver_stream(spark: SparkSession, layout: Layout) -> DataFrame:
     return read_table_stream(spark, layout.table("silver"), SILVER_TABLE_SCHEMA).select(*SILVER_COLUMNS)
 
 
-def bronze_sink(layout: Layout) -> Sink:
-    return Sink(layout.table("bronze"), layout.checkpoint("bronze"), partition_by=(BRONZE_PARTITION,))
+def start_bronze(message_stream: DataFrame, layout: Layout, every: str | None = None) -> StreamingQuery:
+    """Append messages to the bronze table; each batch reports how many rows fail each rule.
 
+    The counts are observed metrics, made by the tasks that write bronze.
+    """
+    bronze = with_kafka_date(bronze_stream(message_stream)).observe(QUALITY_METRICS, *rule_failure_counts())
+    return append_stream(bronze, layout, "bronze", BRONZE_PARTITION, every)
 
-def run_bronze(message_stream: DataFrame, layout: Layout, available_now: bool = True, trigger: str | None = None) -> StreamingQuery:
-    sink = bronze_sink(layout)
-    df = with_kafka_date(bronze_stream(message_stream))
-    if available_now:
-        return run_to_completion(df, sink, f"bronze_{layout.dataset}")
-    return start_stream(df, sink, f"bronze_{layout.dataset}", trigger_processing_time=trigger)
 
+def run_bronze(message_stream: DataFrame, layout: Layout) -> StreamingQuery:
+    return finish(start_bronze(message_stream, layout))
 
-def run_silver(
+
+def start_silver(
     spark: SparkSession,
     layout: Layout,
     bounded: bool = False,
-    available_now: bool = True,
-    trigger: str | None = None,
-    salt_buckets: int | None = None,
+    salt_buckets: int | None = SALT_BUCKETS,
+    every: str | None = None,
 ) -> StreamingQuery:
+    """Refine the bronze table, which may still be empty, into the silver table."""
     use_rocksdb_state(spark)
-    sink = Sink(layout.table("silver"), layout.checkpoint("silver"), partition_by=(SILVER_PARTITION,))
-    df = silver_stream(read_bronze_stream(spark, layout), bounded=bounded, salt_buckets=salt_buckets)
-    if available_now:
-        return run_to_completion(df, sink, f"silver_{layout.dataset}")
-    return start_stream(df, sink, f"silver_{layout.dataset}", trigger_processing_time=trigger)
+    silver = silver_stream(read_bronze_stream(spark, layout), bounded=bounded, salt_buckets=salt_buckets)
+    return append_stream(silver, layout, "silver", SILVER_PARTITION, every)
+
+
+def run_silver(
+    spark: SparkSession, layout: Layout, bounded: bool = False, salt_buckets: int | None = SALT_BUCKETS
+) -> StreamingQuery:
+    return finish(start_silver(spark, layout, bounded, salt_buckets))
 
 
 def windowed_demand(silver: DataFrame, length: str = "1 hour", slide: str | None = None) -> DataFrame:
@@ -122,17 +128,13 @@ def windowed_demand(silver: DataFrame, length: str = "1 hour", slide: str | None
     return rows.groupBy(win.alias("w"), "pu_location_id").agg(F.count(F.lit(1)).alias("trips"))
 
 
-def run_hourly_demand(
-    spark: SparkSession, layout: Layout, available_now: bool = True, trigger: str | None = None
-) -> StreamingQuery:
+def start_hourly_demand(spark: SparkSession, layout: Layout, every: str | None = None) -> StreamingQuery:
+    """Append closed hours of the silver table to the gold table."""
     use_rocksdb_state(spark)
     demand = windowed_demand(read_silver_stream(spark, layout)).select(
         F.col("w.start").alias("hour_start"), "pu_location_id", "trips"
     )
-    sink = Sink(layout.table("gold"), layout.checkpoint("gold"))
-    if available_now:
-        return run_to_completion(demand, sink, f"gold_{layout.dataset}")
-    return start_stream(demand, sink, f"gold_{layout.dataset}", trigger_processing_time=trigger)
+    return append_stream(demand, layout, "gold", every=every)
 
 
 def run_sliding_demand(spark: SparkSession, layout: Layout, slide: str = "15 minutes") -> StreamingQuery:
@@ -140,25 +142,12 @@ def run_sliding_demand(spark: SparkSession, layout: Layout, slide: str = "15 min
     demand = windowed_demand(read_silver_stream(spark, layout), "1 hour", slide).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "pu_location_id", "trips"
     )
-    sink = Sink(layout.table("gold_sliding"), layout.checkpoint("gold_sliding"))
-    return run_to_completion(demand, sink, f"gold_sliding_{layout.dataset}")
-
-
-def run_bronze_with_quality(message_stream: DataFrame, layout: Layout) -> StreamingQuery:
-    """Bronze ingestion that also reports rule failure counts for every micro-batch.
-
-    The counts are observed metrics, computed by the same tasks that write bronze (no
-    second pass) and delivered with each batch's progress report.
-    """
-    bronze = with_kafka_date(bronze_stream(message_stream)).observe(QUALITY_METRICS, *rule_failure_counts())
-    return run_to_completion(bronze, bronze_sink(layout), f"bronze_{layout.dataset}")
+    return finish(append_stream(demand, layout, "gold_sliding"))
 
 
 def run_rejects(message_stream: DataFrame, layout: Layout) -> StreamingQuery:
     """Append bronze rows failing a rule, with the first failed rule, to a reject table."""
-    rejects = rejected_rows(bronze_stream(message_stream))
-    sink = Sink(layout.table("rejects"), layout.checkpoint("rejects"))
-    return run_to_completion(rejects, sink, f"rejects_{layout.dataset}")
+    return finish(append_stream(rejected_rows(bronze_stream(message_stream)), layout, "rejects"))
 
 
 def run_update_log(message_stream: DataFrame, layout: Layout) -> StreamingQuery:
@@ -169,8 +158,7 @@ def run_update_log(message_stream: DataFrame, layout: Layout) -> StreamingQuery:
     batch through the checkpoint, and re-merging a row changes nothing.
     """
     rows = valid_rows(bronze_stream(message_stream)).withColumn("merge_batch_ts", F.current_timestamp())
-    sink = Sink(layout.table("silver_updates"), layout.checkpoint("silver_updates"))
-    return run_to_completion(rows, sink, f"silver_updates_{layout.dataset}")
+    return finish(append_stream(rows, layout, "silver_updates"))
 
 
 def run_pair_counts(spark: SparkSession, layout: Layout, name: str) -> StreamingQuery:

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from triplake.functions.rules import TRIP_RULES
 from triplake.functions.schema import SILVER_COLUMNS
@@ -16,25 +15,24 @@ from triplake.streaming.jobs import QUALITY_METRICS
 from triplake.workspace import Layout
 
 
-def observed_rule_counts(spark: SparkSession, query: StreamingQuery) -> DataFrame:
+def observed_rule_counts(reports: DataFrame) -> DataFrame:
     """Per micro-batch and rule: rows failing the rule and rows failing it first.
 
-    Reads the observed metrics of the query's progress reports: 16 counters per batch,
-    computed on the executors. Spark keeps the last spark.sql.streaming.
-    numRecentProgressUpdates reports (100 by default); a long-running query should be
-    polled at least that often, appending each poll's new batches to a table.
+    Takes the stored reports of the bronze query, whose batches carry 16 counters each.
     """
-    records = []
-    for p in query.recentProgress:
-        metrics = (p.observedMetrics or {}).get(QUALITY_METRICS)
-        if metrics is None:
-            continue
-        for r in TRIP_RULES:
-            records.append(
-                (int(p.batchId), r.order, r.name, int(metrics[f"failed_{r.order}"]), int(metrics[f"first_{r.order}"]))
+    counts = F.col("observedMetrics")[QUALITY_METRICS]
+    rules = F.array(
+        *(
+            F.struct(
+                F.lit(r.order).alias("rule_order"),
+                F.lit(r.name).alias("rule"),
+                counts[f"failed_{r.order}"].alias("failed_rows"),
+                counts[f"first_{r.order}"].alias("first_failed_rows"),
             )
-    schema = "batch_id long, rule_order int, rule string, failed_rows long, first_failed_rows long"
-    return spark.createDataFrame(records, schema)
+            for r in TRIP_RULES
+        )
+    )
+    return reports.where(counts.isNotNull()).select(F.col("batchId").alias("batch_id"), F.inline(rules))
 
 
 def merge_update_log(spark: SparkSession, layout: Layout) -> DataFrame:
