@@ -48,6 +48,15 @@ def test_near_duplicates_link_copies_and_leave_others(docs):
     assert kept == [0, 1, 4, 5, 6, 7, 8]
 
 
+def test_near_duplicates_in_groups_over_several_blocks(spark, monkeypatch):
+    # each text overlaps enough with the next one alone, so a single missed pair would break the group
+    monkeypatch.setattr("triplake.llm.near_duplicates.BLOCK", 4)
+    words = [f"w{i}" for i in range(200)]
+    chain = [(i, " ".join(words[6 * i : 6 * i + 60])) for i in range(14)]
+    rows = near_duplicate_groups(spark.createDataFrame(chain, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], int(r["component_id"])) for r in rows} == {(i, 0) for i, _ in chain}
+
+
 def test_operators_accept_empty_tables(spark, docs):
     none = docs.limit(0)
     assert near_duplicate_groups(none).count() == 0

@@ -32,10 +32,8 @@ TREES = 8
 LOOSE = 0.6
 #: Nodes of up to so many documents are compared exhaustively.
 SMALL_NODE = 400
-#: Documents that one task compares at once; larger groups are dealt out in blocks.
+#: Documents that one task compares at once; larger groups are dealt out as pairs of half as large blocks.
 BLOCK = 20_000
-#: Documents of a larger group that meet all its blocks.
-LEADERS = 50
 SKETCH_SCHEMA = "row_key long, doc_id long, n_shingles long, set_key binary, signature binary, nodes array<long>"
 
 _random = np.random.default_rng(20)
@@ -219,14 +217,15 @@ def members_by(rows: pd.DataFrame, group: str) -> list[np.ndarray]:
 def dealt(members: DataFrame, group: str, per_partition: int) -> DataFrame:
     """members (id, group, size) with a block and a bin, which holds the blocks that one task call takes.
 
-    Groups over BLOCK get several blocks, which share LEADERS ids; these connect what the
-    blocks find. There are per_partition bins for each shuffle partition.
+    Groups over BLOCK are cut into parts of half that size and every two parts make a block,
+    so any two members meet. There are per_partition bins for each shuffle partition.
     """
-    blocks = F.ceil(F.col("size") / BLOCK)
-    leads = F.pmod(F.xxhash64("id", F.lit(1)), F.col("size")) < LEADERS
-    own = F.array(F.pmod(F.xxhash64("id"), blocks))
+    parts = F.ceil(F.col("size") * 2 / BLOCK)
+    own = F.pmod(F.xxhash64("id"), parts)
+    others = F.filter(F.sequence(F.lit(0).cast("long"), parts - 1), lambda part: part != own)
+    pairs = F.transform(others, lambda part: F.least(own, part) * parts + F.greatest(own, part))
+    block = F.explode(F.when(F.col("size") > BLOCK, pairs).otherwise(F.array(F.lit(0).cast("long"))))
     bins = per_partition * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block = F.explode(F.when((blocks > 1) & leads, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(own))
     return members.withColumn("block", block).withColumn("bin", F.pmod(F.xxhash64(group, "block"), F.lit(bins)))
 
 
