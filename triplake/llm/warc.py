@@ -168,7 +168,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             yield _frame(rows)
 
     archives = spark.read.parquet(f"{folder}/manifest").select("archive")
-    return archives.repartition("archive").mapInPandas(read, RECORD_SCHEMA)
+    # a task for each archive; without a number, adaptive execution would merge these few rows into one
+    return archives.repartition(max(archives.count(), 1)).mapInPandas(read, RECORD_SCHEMA)
 
 
 def _described(headers: dict[str, str], block: bytes) -> tuple:
