@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triplake.workspace import work_root
+
 #: Bytes of a text as words see them: A to Z in lower case, other ASCII than letters and digits as spaces.
 WORD_BYTES = bytes(
     c if c > 127 or chr(c).isalnum() and not chr(c).isupper() else ord(chr(c).lower()) if chr(c).isupper() else 32
@@ -29,7 +31,7 @@ WORDS = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: Every so many positions of an indexed text, its place in suffix order is kept.
 SAMPLE_EVERY = 8
 #: Words indexed at once.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 500_000
 HIT_SCHEMA = "n_words long, hits array<struct<start:int,end:int>>, items array<string>"
 
 
@@ -218,25 +220,29 @@ def find_passages(
     item of fewer words counts as a whole. Null and empty texts have no words. An item
     without an id marks hits but is not listed; repeated items are listed once.
 
-    A benchmark of over part_chars characters is searched in parts of about that size, so
-    what reaches a task stays bounded.
+    A benchmark of over part_chars characters is searched in parts of about that size, each
+    in a pass of its own over docs, so what a task holds stays bounded.
     """
     items = benchmark.where("text is not null").select("item_id", "text")
     parts = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // part_chars + 1
     context = docs.sparkSession.sparkContext
-    found = []
-    for part in range(parts):
+    names = [f"{into}_{part}" for part in range(parts)] if parts > 1 else [into]
+    found = docs
+    for part, name in enumerate(names):
         chosen = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part)
         phrases = context.broadcast(PhraseSet([tuple(row) for row in chosen.collect()], window))
-        found.append(_scanner(phrases)(F.col("text").cast("string")))
+        found = found.withColumn(name, _scanner(phrases)(F.col("text").cast("string")))
+        if parts > 1:
+            work_root(docs.sparkSession)
+            found = found.checkpoint()
     if parts == 1:
-        return docs.withColumn(into, found[0])
+        return found
     together = F.struct(
-        found[0]["n_words"].alias("n_words"),
-        merge_spans(F.concat(*(f["hits"] for f in found))).alias("hits"),
-        F.array_sort(F.array_distinct(F.concat(*(f["items"] for f in found)))).alias("items"),
+        F.col(names[0])["n_words"].alias("n_words"),
+        merge_spans(F.concat(*(F.col(name)["hits"] for name in names))).alias("hits"),
+        F.array_sort(F.array_distinct(F.concat(*(F.col(name)["items"] for name in names)))).alias("items"),
     )
-    return docs.withColumn(into, together)
+    return found.withColumn(into, together).drop(*names)
 
 
 def _scanner(phrases):
@@ -244,7 +250,8 @@ def _scanner(phrases):
     def scan(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(phrases.value.scan(list(texts)), columns=["n_words", "hits", "items"], index=texts.index)
 
-    return scan
+    # so marked, it runs once a row; else a filter on its result would run it again
+    return scan.asNondeterministic()
 
 
 def merge_spans(spans: Column) -> Column:
