@@ -12,7 +12,6 @@ can occur there.
 
 from __future__ import annotations
 
-import re
 from itertools import repeat
 
 import numpy as np
@@ -27,7 +26,7 @@ WORD_BYTES = bytes(
     c if c > 127 or chr(c).isalnum() and not chr(c).isupper() else ord(chr(c).lower()) if chr(c).isupper() else 32
     for c in range(256)
 )
-WORDS = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+WORDS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Every so many positions of an indexed text, its place in suffix order is kept.
 SAMPLE_EVERY = 8
 #: Words indexed at once.
@@ -201,16 +200,6 @@ def stretches(text: np.ndarray, shortest: int) -> np.ndarray:
     return np.flatnonzero(np.cumsum(marks)[: len(text)] > 0)
 
 
-def without_words(text: str, spans: list[tuple[int, int]]) -> str:
-    """text without the words in spans and what stands between them; a line break fills each cut."""
-    places = [m.span() for m in WORDS.finditer(text)]
-    parts, done = [], 0
-    for start, end in spans:
-        parts.append(text[done : places[start][0]])
-        done = places[end - 1][1]
-    return "\n".join([*parts, text[done:]])
-
-
 def find_passages(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, part_chars: int = 20_000_000, into: str = "passages"
 ) -> DataFrame:
@@ -268,10 +257,18 @@ def merge_spans(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), F.array().cast("array<struct<start:int,end:int>>"), add)
 
 
-def cut_words(texts: pd.Series, hits: pd.Series) -> pd.Series:
-    """Texts without their hit words; texts without hits stay as they are."""
-    spans = [[(h["start"], h["end"]) for h in row] if row is not None else [] for row in hits]
-    return pd.Series([without_words(t, s) if s else t for t, s in zip(texts, spans)], texts.index, dtype=object)
+def without_words(text: Column, spans: Column) -> Column:
+    """text without the words in spans and what stands between them; a line break fills each cut."""
+    gaps, words = F.split(text, WORDS, -1), F.regexp_extract_all(text, F.lit(WORDS), F.lit(0))
+    tokens = F.flatten(F.transform(F.arrays_zip(gaps.alias("gap"), words.alias("word")), lambda t: F.array(t["gap"], t["word"])))
+    begins = F.concat(F.array(F.lit(0)), spans["end"])
+    ends = F.concat(spans["start"], F.array(F.size(words)))
+    # word n stands between the tokens 2n and 2n + 2, which are what separates words
+    rest = F.transform(
+        F.arrays_zip(begins.alias("begin"), ends.alias("end")),
+        lambda part: F.array_join(F.slice(tokens, part["begin"] * 2 + 1, (part["end"] - part["begin"]) * 2 + 1), ""),
+    )
+    return F.array_join(rest, "\n")
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -282,5 +279,5 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) ->
     found = find_passages(docs, benchmark, window, into="passages_found")
     n_hit = F.aggregate("passages_found.hits", F.lit(0), lambda n, h: n + h["end"] - h["start"])
     kept = found.where((n_hit == 0) | (n_hit < F.col("passages_found.n_words")))
-    rest = F.when(F.size("passages_found.hits") > 0, F.pandas_udf(cut_words, "string")("text", "passages_found.hits")).otherwise(F.col("text"))
+    rest = F.when(F.size("passages_found.hits") > 0, without_words(F.col("text"), F.col("passages_found.hits"))).otherwise(F.col("text"))
     return kept.withColumn("text", rest).select(*docs.columns)
