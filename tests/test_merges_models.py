@@ -205,6 +205,7 @@ def test_demand_forecast(spark, small_dir):
     obs = [r for r in silver if r["pickup_ts_parsed"] is not None and r["pu_location_id"] is not None and r["pickup_ts_parsed"] <= r["kafka_timestamp"]]
     last = max(r["pickup_ts_parsed"].astimezone(UTC).date() for r in obs)
     target = last + dt.timedelta(days=1)
+    days = min(7, (target - min(r["pickup_ts_parsed"].astimezone(UTC).date() for r in obs)).days)
     counts = collections.Counter()
     zones = set()
     for r in obs:
@@ -214,7 +215,7 @@ def test_demand_forecast(spark, small_dir):
             zones.add(r["pu_location_id"])
     got = {(r["pu_location_id"], r["hour_start"]): r["forecast_trips"] for r in rows(jobs.demand_forecast(spark, small_dir))}
     want = {
-        (z, dt.datetime.combine(target, dt.time(h))): counts[(z, h)] / 7 for z in zones for h in range(24)
+        (z, dt.datetime.combine(target, dt.time(h))): counts[(z, h)] / days for z in zones for h in range(24)
     }
     assert got.keys() == want.keys()
     assert all(math.isclose(got[k], want[k]) for k in want)

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from triplake.functions.schema import PAYLOAD_SCHEMA
 
 
-def parse_payload(text: Column) -> Column:
-    """Parse JSON text into the trip payload struct without ever failing.
+def parse_payload(text: Column, schema: str = PAYLOAD_SCHEMA.simpleString()) -> Column:
+    """Parse JSON text into the trip payload struct, or another with an event_id, without ever failing.
 
     Null or blank text gives a null struct; text that is not one JSON object gives a
     struct of nulls. A field of the wrong JSON type is null while the others survive.
     """
-    return _whole_object(text, PAYLOAD_SCHEMA.simpleString(), "event_id")
+    return _whole_object(text, schema, "event_id")
 
 
 def top_level_fields(text: Column) -> Column:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 # ISO-8601 date, optionally T or space and hh:mm[:ss[.f{1,6}]] with an optional Z or
 # +hh:mm / -hh:mm offset; a year alone or year-month is also accepted. Groups: year,
@@ -47,6 +48,13 @@ def parse_iso_timestamp(text: Column) -> Column:
     )
 
 
+def utc_instants(df: DataFrame, name: str) -> DataFrame:
+    """df with a time column that has no zone read as UTC; other times stay as they are."""
+    if df.schema[name].dataType != TimestampNTZType():
+        return df
+    return df.withColumn(name, F.to_timestamp(F.concat(F.col(name).cast("string"), F.lit("Z"))))
+
+
 def hour_start(ts: Column) -> Column:
     """The UTC hour containing ts, as a timestamp."""
     micros = F.unix_micros(ts)

@@ -10,6 +10,7 @@ from triplake.functions.keys import TRIP_KEY_FIELDS, zone_message_key
 from triplake.functions.schema import MESSAGE_ID, PAYLOAD_FIELDS, TIME_FIELDS
 from triplake.functions.timestamps import hour_start, seconds_between, utc_date
 from triplake.functions.rules import all_hold
+from triplake.operators.dedup import EARLIEST_FIRST
 from triplake.operators.quality import valid_rows
 
 SECONDS_PER_HOUR = 3_600
@@ -278,3 +279,23 @@ def replay_delay_profile(original_bronze: DataFrame, replay_bronze: DataFrame) -
     return joined.withColumn(
         "delay_hours", seconds_between(F.col("first_original_ts"), F.col("first_replay_ts")) / F.lit(3600.0)
     )
+
+
+RIDE = ("vendor_id", "pickup_ts_parsed", "dropoff_ts_parsed", "pu_location_id", "do_location_id")
+
+
+def double_counted_rides(silver: DataFrame) -> DataFrame:
+    """Rides that silver holds more than once, as a corrected total makes another trip_id.
+
+    Rows that agree in vendor, times and zones are one ride. latest_total is that of its
+    latest row, excess_total the sum over the others. silver is read twice: once to find
+    the rides, once for the rows of those alone.
+    """
+    rows = silver.select(*RIDE, "trip_id", "total_amount", *EARLIEST_FIRST).dropna(subset=list(RIDE))
+    latest = F.max(F.struct(*EARLIEST_FIRST, "trip_id", "total_amount"))
+    rides = rows.groupBy(*RIDE).agg(F.count("trip_id").alias("silver_rows"), latest.alias("latest")).where("silver_rows > 1")
+    others = rows.join(rides.select(*RIDE, F.col("latest.trip_id").alias("latest_trip_id")), list(RIDE))
+    excess = others.where("trip_id != latest_trip_id").groupBy("latest_trip_id").agg(F.sum("total_amount").alias("excess_total"))
+    return rides.withColumn("latest_trip_id", F.col("latest.trip_id")).join(excess, "latest_trip_id").select(
+        *RIDE, "silver_rows", "latest_trip_id", F.col("latest.total_amount").alias("latest_total"), "excess_total"
+    )

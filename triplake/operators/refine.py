@@ -38,6 +38,13 @@ def silver_columns(bronze: DataFrame, columns: list[str] | tuple[str, ...]) -> D
     return first.select(*columns)
 
 
+def update_columns(bronze: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
+    """trip_id and the given columns of a replay batch's updates, carrying only those."""
+    keep = list(dict.fromkeys(["trip_id", *EARLIEST_FIRST, *columns]))
+    last = keep_last(valid_rows(bronze.select(*BRONZE_COLUMNS)).select(*keep))
+    return last.select(*dict.fromkeys(["trip_id", *columns]))
+
+
 def latest_valid_per_trip(bronze: DataFrame, clock: Column | None = None) -> DataFrame:
     """Updates of a replay batch: valid rows, the latest row per trip_id, stamped."""
     last = keep_last(valid_rows(bronze.select(*BRONZE_COLUMNS)))

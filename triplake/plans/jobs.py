@@ -14,13 +14,18 @@ from pyspark.sql import functions as F
 from triplake.functions.schema import BRONZE_COLUMNS, MESSAGE_ID, PAYLOAD_FIELDS, TIME_FIELDS
 from triplake.functions.timestamps import utc_date
 from triplake.operators import diagnostics, gold, models, progress, quality, sketches, zones
-from triplake.operators.dedup import keep_first, upsert
+from triplake.operators.dedup import EARLIEST_FIRST, keep_first, upsert
 from triplake.operators.encode import encode_messages
+from triplake.operators.fleet import peak_trips_under_way as fleet_peaks
 from triplake.operators.graph import flow_edges, pagerank
+from triplake.operators.history import trip_versions
 from triplake.operators.ingest import decode_envelope, flatten_payload, parse_flag, parsed_times, to_bronze
-from triplake.operators.refine import silver_columns, to_silver
+from triplake.operators.quality import valid_rows
+from triplake.operators.refine import silver_columns, to_silver, update_columns
 from triplake.operators.sampling import stratified_sample
+from triplake.operators.upgrade import with_added_fields
 from triplake.plans import pipeline
+from triplake.plans.events import APP_EVENTS, refresh_layers
 from triplake.sources.messages import (
     publish_by_key,
     publish_messages,
@@ -34,12 +39,13 @@ from triplake.streaming import jobs as streams
 from triplake.streaming.batches import finish, progress_records, read_reports
 from triplake.streaming.metrics import merge_update_log, observed_rule_counts
 from triplake.streaming.replay import broker_time_slices, late_rows_of_restart, silver_in_runs
-from triplake.workspace import new_run
+from triplake.workspace import new_run, work_root
 
 MESSAGES = "trip_messages"
 REPLAY = "replay_messages"
 PROGRESS = "stream_progress"
 ZONES = "taxi_zones"
+EVENTS = "events"
 
 # Broker time at which the restart scenarios stop the first run.
 RESTART_SPLIT = "2025-03-10T00:00:00Z"
@@ -222,15 +228,10 @@ def republish_clean_trips(spark: SparkSession, source_dir: str, partitions: int
 # Merges and change tracking ------------------------------------------------
 
 
-def _replay_merge(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    before = silver(spark, source_dir)
-    updates = pipeline.replay_updates(read_messages(spark, source_dir, REPLAY))
-    return before, updates, upsert(before, updates)
-
-
 def hourly_demand_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hours and zones whose trip counts change when the replay is merged into silver."""
-    before, _, after = _replay_merge(spark, source_dir)
+    before = silver(spark, source_dir, "trip_id", *PICKUP)
+    after = upsert(before, update_columns(bronze(spark, source_dir, REPLAY), PICKUP))
     return gold.hourly_demand_changes(gold.hourly_zone_demand(before), gold.hourly_zone_demand(after))
 
 
@@ -240,7 +241,8 @@ def silver_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     Only trip_ids with an update can change, so the updates are joined to the current
     rows instead of comparing the whole table.
     """
-    before, updates, _ = _replay_merge(spark, source_dir)
+    updates = update_columns(bronze(spark, source_dir, REPLAY), PAYLOAD_FIELDS)
+    before = silver(spark, source_dir, "trip_id", *PAYLOAD_FIELDS)
     old = before.select("trip_id", F.struct(*PAYLOAD_FIELDS).alias("_old"))
     joined = updates.join(old, "trip_id", "left")
     same = F.lit(True)
@@ -251,6 +253,36 @@ def silver_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return changed.select("trip_id", "change", "event_id")
 
 
+def trip_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the history table: every version of every trip in the log and the replay."""
+    layout = new_run(spark, "trip_history")
+    both = bronze(spark, source_dir).unionByName(bronze(spark, source_dir, REPLAY))
+    overwrite_table(trip_versions(valid_rows(both)), layout.table("history"))
+    return read_table(spark, layout.table("history"))
+
+
+def schema_upgrade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze and silver with three newer payload fields, read from the raw text they store.
+
+    The upgraded tables are written beside the old ones; returns the new silver.
+    """
+    layout = new_run(spark, "schema_upgrade")
+    pipeline.write_bronze(messages(spark, source_dir), layout.table("bronze"))
+    old = {"bronze": pipeline.read_bronze(spark, layout.table("bronze")), "silver": pipeline.refine_silver(spark, layout)}
+    pipeline.append_bronze(with_added_fields(old["bronze"]), layout.table("bronze_upgraded"), mode="overwrite")
+    pipeline.write_silver(with_added_fields(old["silver"]), layout.table("silver_upgraded"), mode="overwrite")
+    return read_table(spark, layout.table("silver_upgraded")).drop(pipeline.SILVER_PARTITION)
+
+
+# Other datasets ------------------------------------------------------------
+
+
+def event_medallion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Application events through bronze, silver and gold; returns events per hour and type."""
+    layout = new_run(spark, "event_medallion", dataset=EVENTS)
+    return refresh_layers(spark, read_table_file(spark, source_dir, EVENTS), APP_EVENTS, layout)
+
+
 # Message log diagnostics ---------------------------------------------------
 
 
@@ -326,6 +358,13 @@ def approx_distinct_trips_hourly(spark: SparkSession, source_dir: str) -> DataFr
     return diagnostics.approx_distinct_trips_hourly(bronze(spark, source_dir))
 
 
+def double_counted_rides(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rides that silver counts more than once, and the total that adds."""
+    work_root(spark)
+    cols = (*diagnostics.RIDE, "trip_id", "total_amount", *EARLIEST_FIRST)
+    return diagnostics.double_counted_rides(silver(spark, source_dir, *cols).checkpoint())
+
+
 # Gold analytics ------------------------------------------------------------
 
 
@@ -423,6 +462,11 @@ def zone_flow_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     return ranks.select(F.col("id").alias("location_id"), "rank")
 
 
+def peak_trips_under_way(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per date and pickup borough, the most trips under way at once, to size the fleet."""
+    return fleet_peaks(silver(spark, source_dir, *PICKUP, "dropoff_ts_parsed"), taxi_zones(spark, source_dir))
+
+
 def fare_model_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Least-squares fare = intercept + slope * distance per rate code."""
     return models.fare_model_fit(silver(spark, source_dir, "ratecode_id", "trip_distance", "fare_amount"))
