@@ -145,6 +145,19 @@ def test_nearest_vectors_recall(spark):
     assert hits / (5 * 30) >= 0.9
 
 
+def test_nearest_vectors_recall_with_thousands_of_leaves(spark):
+    vectors = np.random.default_rng(1).standard_normal((8000, 48)).astype(np.float32)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, vector array<float>")
+    found = nearest_vectors(table, table.where("vec_id % 200 = 0"), leaf_rows=30).toPandas()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    hits = 0
+    for q in range(0, len(vectors), 200):
+        near = unit @ unit[q]
+        near[q] = -2
+        hits += len(set(found.loc[found["query_id"] == q, "vec_id"]) & set(np.argsort(-near)[:5].tolist()))
+    assert hits / (5 * 40) >= 0.9
+
+
 def test_url_parts_and_rules(spark):
     urls = ["http://A.Example.NET/en/x?q#f", "https://example.com/de/", "ftp://x.org/fr/1", "nothing", None, "http://b.net"]
     url = F.col("url")

@@ -4,15 +4,19 @@ Trees split space at medians of random projections, learned from a bounded sampl
 their leaves hold equal shares of the vectors. Every vector lies in one leaf of each tree.
 A query walks all trees through one priority queue, always entering the branch whose
 borders it misses by least, until it has chosen its leaves; there it is compared exactly.
+How many leaves that takes depends on the table, so it is measured on a few queries whose
+true neighbours a full comparison finds.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,20 +54,30 @@ class ProjectionForest:
             out[:, tree] = node - self.inner + tree * (self.inner + 1)
         return out
 
-    def search(self, vector: np.ndarray, wanted: int) -> list[int]:
-        """The `wanted` leaves of all trees whose borders the vector misses by least."""
+    def search(self, vector: np.ndarray) -> Iterator[int]:
+        """The leaves of all trees, first those whose borders the vector misses by least."""
         margins = (self.directions @ vector - self.thresholds).tolist()
         queue = [(0.0, tree, 0) for tree in range(len(margins))]
-        found = []
-        while queue and len(found) < wanted:
+        while queue:
             missed, tree, node = heapq.heappop(queue)
             while node < self.inner:
                 margin = margins[tree][node]
                 near, far = (2 * node + 2, 2 * node + 1) if margin > 0 else (2 * node + 1, 2 * node + 2)
                 heapq.heappush(queue, (max(missed, abs(margin)), tree, far))
                 node = near
-            found.append(node - self.inner + tree * (self.inner + 1))
-        return found
+            yield node - self.inner + tree * (self.inner + 1)
+
+    def leaves_until(self, vector: np.ndarray, wanted: list[list[int]]) -> list[int]:
+        """For each row of leaves in wanted, how many leaves a search visits until it meets one of them."""
+        places: dict[int, int] = {}
+        search = enumerate(self.search(vector), 1)
+        needed = []
+        for leaves in wanted:
+            while places.keys().isdisjoint(leaves):
+                place, leaf = next(search)
+                places[leaf] = place
+            needed.append(min(places[leaf] for leaf in leaves if leaf in places))
+        return needed
 
 
 def _usable(vector: Column) -> Column:
@@ -97,6 +111,33 @@ def _best(vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> Iterator[pd.D
             yield pd.DataFrame({"query_id": query_id, "vec_id": ids[close][by], "score": score[by]})
 
 
+def _leaves_for_recall(vectors: DataFrame, queries: DataFrame, forest: Broadcast, k: int, recall: float, sample_queries: int) -> int:
+    """How many leaves to search so that this share of true neighbours is found.
+
+    Measured on about sample_queries queries with different vectors, compared with all vectors.
+    """
+    different = queries.groupBy("vector").agg(F.min("vec_id").alias("vec_id"))
+    asking = different.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_queries).toPandas()
+    if asking.empty:
+        return 0
+
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            repeated = pd.DataFrame({"vec_id": batch["vec_id"], "vector": [v.tobytes() for v in batch["vector"]]}).duplicated()
+            rows = batch[~repeated.to_numpy()]
+            if len(rows):
+                leaves = pd.DataFrame({"vec_id": rows["vec_id"], "leaves": list(forest.value.leaves(_unit(rows["vector"])))})
+                yield pd.concat(_best(rows, asking, k)).merge(leaves, on="vec_id")
+
+    near = vectors.mapInPandas(compared, f"{RESULT_SCHEMA}, leaves array<long>")
+    near = near.groupBy("query_id", "vec_id").agg(F.max_by("leaves", "score").alias("leaves"), F.max("score").alias("score"))
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    true = near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "leaves").toPandas()
+    units = dict(zip(asking["vec_id"], _unit(asking["vector"])))
+    needed = [n for query_id, rows in true.groupby("query_id") for n in forest.value.leaves_until(units[query_id], list(rows["leaves"]))]
+    return int(np.ceil(np.quantile(needed, recall))) if needed else 0
+
+
 def nearest_vectors(
     vectors: DataFrame,
     queries: DataFrame,
@@ -105,6 +146,8 @@ def nearest_vectors(
     leaf_rows: int = 300,
     search_leaves: int = 100,
     sample_rows: int = 20_000,
+    recall: float = 0.95,
+    sample_queries: int = 200,
 ) -> DataFrame:
     """query_id, rank, vec_id and score (cosine) of the k nearest vectors found for each query.
 
@@ -114,7 +157,8 @@ def nearest_vectors(
 
     About sample_rows vectors, chosen by a hash of their id, shape the trees; all vectors
     are indexed. Leaves hold about leaf_rows vectors until the sample is too small to split
-    further. Of equal vectors only the k + 1 smallest ids can be among the nearest, so a
+    further. Each query searches search_leaves leaves, or more where sample_queries of the
+    queries need more to find the share `recall` of their true neighbours. Of equal vectors only the k + 1 smallest ids can be among the nearest, so a
     vector that very many rows share burdens no leaf.
     """
     usable = vectors.where(_usable(F.col("vector")) & F.col("vec_id").isNotNull()).select("vec_id", "vector")
@@ -130,20 +174,22 @@ def nearest_vectors(
     depth = int(np.clip(np.log2(min(total / leaf_rows, len(sample) / 16)), 0, 12))
     forest = vectors.sparkSession.sparkContext.broadcast(ProjectionForest(_unit(sample["vector"]), trees, depth))
 
+    asked = queries.where(_usable(F.col("vector")) & F.col("vec_id").isNotNull() & (F.size("vector") == lengths["n"])).select("vec_id", "vector")
+    searched = max(search_leaves, _leaves_for_recall(usable, asked, forest, k, recall, sample_queries))
+
     def indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield batch.assign(leaves=list(forest.value.leaves(_unit(batch["vector"]))))
 
     def routed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(leaves=[forest.value.search(v, search_leaves) for v in _unit(batch["vector"])])
+            yield batch.assign(leaves=[list(islice(forest.value.search(v), searched)) for v in _unit(batch["vector"])])
 
     schema = "vec_id long, vector array<float>, leaves array<long>"
     equals = Window.partitionBy("vector").orderBy("vec_id")
     distinct = usable.distinct().withColumn("copy", F.row_number().over(equals)).where(F.col("copy") <= k + 1).drop("copy")
-    asked = queries.where(_usable(F.col("vector")) & F.col("vec_id").isNotNull() & (F.size("vector") == lengths["n"]))
     postings = distinct.mapInPandas(indexed, schema).withColumn("leaf", F.explode("leaves")).drop("leaves")
-    probes = asked.select("vec_id", "vector").distinct().mapInPandas(routed, schema).withColumn("leaf", F.explode("leaves")).drop("leaves")
+    probes = asked.distinct().mapInPandas(routed, schema).withColumn("leaf", F.explode("leaves")).drop("leaves")
 
     def compare(rows: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         found = list(_best(rows, asking, k)) if len(rows) and len(asking) else []
