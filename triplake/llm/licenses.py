@@ -1,8 +1,9 @@
 """Recognise licences in texts by the sentences they consist of.
 
-Texts are split into sentences, which are normalised and looked up among known licence
-sentences. The identifiers found, in order, form a sequence that ordered rules match: a
-rule names the sentences a licence needs, in their order, with others allowed in between.
+Texts are normalised to words, among which known licence sentences are searched, wherever
+lines, clauses or sentences end. The identifiers found, in order, form a sequence that
+ordered rules match: a rule names the sentences a licence needs, in their order, with
+others allowed in between.
 """
 
 from __future__ import annotations
@@ -10,28 +11,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Normalised licence sentences (or the start of longer ones) by identifier.
+_UNDER = "(?:licensed|released|distributed|available) under (?:the terms of )?(?:an? |the )?"
+_VERSION = "(?:version |v ?)?"
+_GPL = "(?:gnu )?(?:general public licen[sc]e|gpl)(?: gpl)? ?"
+_GPL_FREE = "is free software you (?:can|may) redistribute it and or modify it under the terms of the gnu general public licen[sc]e"
+_FSF = "(?: as published by the free software foundation)?(?: either)? version "
+_CC = "(?:cc|creative commons) "
+
+#: Expressions for licence sentences in normalised text, or for their telling part, by
+#: identifier. Where several fit at one place the first holds.
 SENTENCES = {
-    "mit-release": "released under the mit license",
-    "mit-under": "licensed under the mit license",
+    "mit-release": "released under (?:the terms of )?(?:the )?mit licen[sc]e",
+    "mit-under": _UNDER + "mit licen[sc]e",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit-notice": "the above copyright notice and this permission notice shall be included in all copies",
     "as-is": "the software is provided as is without warranty of any kind",
-    "apache-2": "licensed under the apache license version 2 0",
-    "apache-use": "you may not use this file except in compliance with the license",
-    "gpl-3": "this work is licensed under the gnu general public license version 3",
-    "gpl-2": "this work is licensed under the gnu general public license version 2",
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license",
-    "gpl-copy": "you should have received a copy of the gnu general public license along with this program",
-    "cc-by-nc-4": "licensed under cc by nc 4 0",
-    "cc-by-4": "licensed under cc by 4 0",
-    "cc-by-sa-4": "licensed under cc by sa 4 0",
+    "apache-2": _UNDER + f"apache (?:software )?(?:licen[sc]e )?{_VERSION}2(?: 0)?",
+    "apache-use": "you may not use this file except in compliance with the licen[sc]e",
+    "gpl-3": _UNDER + _GPL + _VERSION + "3(?: 0)?",
+    "gpl-2": _UNDER + _GPL + _VERSION + "2(?: 0)?",
+    "gpl-free-3": _GPL_FREE + _FSF + "3",
+    "gpl-free-2": _GPL_FREE + _FSF + "2",
+    "gpl-free": _GPL_FREE,
+    "gpl-copy": "you should have received a copy of the gnu general public licen[sc]e along with this program",
+    "cc-by-nc-4": _UNDER + _CC + "(?:by nc|attribution non ?commercial) 4 0",
+    "cc-by-4": _UNDER + _CC + "(?:by|attribution) 4 0",
+    "cc-by-sa-4": _UNDER + _CC + "(?:by sa|attribution share ?alike) 4 0",
     "bsd-use": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd-source": "redistributions of source code must retain the above copyright notice",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice",
     "bsd-names": "neither the name of",
-    "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
-    "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "isc-grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted",
+    "mpl-2": "this source code form is subject to the terms of the mozilla public licen[sc]e v 2 0",
 }
 #: Licences with the sentences they need, in order; of rules for the same sentences the first holds.
 LICENSE_RULES = (
@@ -43,32 +54,32 @@ LICENSE_RULES = (
     ("Apache-2.0", ("apache-2",)),
     ("GPL-3.0", ("gpl-3",)),
     ("GPL-2.0", ("gpl-2",)),
-    ("GPL", ("gpl-free", "gpl-copy")),
+    ("GPL-3.0", ("gpl-free-3",)),
+    ("GPL-2.0", ("gpl-free-2",)),
+    ("GPL", ("gpl-free",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-4",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-4",)),
     ("CC-BY-4.0", ("cc-by-4",)),
     ("ISC", ("isc-grant",)),
     ("MPL-2.0", ("mpl-2",)),
 )
-#: Every known sentence has one of these words, so other texts are not split.
-SIGNAL_WORDS = r"(?i)licen[sc]e|permission|redistribut|warranty|copyright|neither the name"
+#: Every known sentence has one of these words, so other texts are not searched.
+SIGNAL_WORDS = r"(?i)licen[sc]e|permission|redistribut|warranty|copyright|neither the name|released|distributed|available"
 
 
 def sentence_ids(text: Column, sentences: dict[str, str] = SENTENCES) -> Column:
     """Identifiers of the known licence sentences in a text, in order, repeats included.
 
-    A blank line, or a full stop, semicolon or colon before white space, ends a sentence;
-    line breaks inside one do not matter. Case, punctuation and white space are ignored.
+    Case, punctuation, line breaks and other white space are ignored. A sentence may stand
+    within a longer one, unless "not" comes right before it.
     """
-    parts = F.split(text, r"[.;:](?=\s|$)|\n\s*\n|\n(?=[A-Z])")
+    plain = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+    found = F.regexp_extract_all(plain, F.lit(rf"(?<![^ ])(?<!\bnot )({'|'.join(sentences.values())})(?![^ ])"), F.lit(1))
 
-    def known(part: Column) -> Column:
-        plain = F.trim(F.regexp_replace(F.lower(part), r"[^\p{L}\p{N}]+", " "))
-        same = [F.when(plain.startswith(sentence) & ~F.substring(plain, len(sentence) + 1, 1).rlike(r"\S"), F.lit(name)) for name, sentence in sentences.items()]
-        return F.coalesce(*same)
+    def name(part: Column) -> Column:
+        return F.coalesce(*(F.when(part.rlike(f"^(?:{sentence})$"), F.lit(name)) for name, sentence in sentences.items()))
 
-    found = F.array_compact(F.transform(parts, known))
-    return F.when(text.rlike(SIGNAL_WORDS), found).otherwise(F.array().cast("array<string>"))
+    return F.when(text.rlike(SIGNAL_WORDS), F.transform(found, name)).otherwise(F.array().cast("array<string>"))
 
 
 def _in_order(names: tuple[str, ...]) -> str:
