@@ -57,6 +57,17 @@ def test_near_duplicates_in_groups_over_several_blocks(spark, monkeypatch):
     assert {(r["doc_id"], int(r["component_id"])) for r in rows} == {(i, 0) for i, _ in chain}
 
 
+def test_near_copies_made_of_lines_that_many_texts_share(spark):
+    lines = [" ".join(f"w{i}x{j}" for j in range(10)) for i in range(40)]
+    rng, rows = np.random.default_rng(4), []
+    for i in range(0, 8000, 2):
+        words = " ".join(lines[j] for j in np.sort(rng.permutation(40)[:20])).split()
+        rows += [(i, " ".join(words)), (i + 1, " ".join([*words[:-26], *(f"own{i}x{j}" for j in range(26))]))]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    component = {r["doc_id"]: r["component_id"] for r in found}
+    assert sum(component[i] != component[i + 1] for i in range(0, 8000, 2)) <= 4
+
+
 def test_operators_accept_empty_tables(spark, docs):
     none = docs.limit(0)
     assert near_duplicate_groups(none).count() == 0

@@ -26,7 +26,8 @@ from triplake.workspace import work_root
 
 SHINGLE_WORDS = 5
 SIGNATURE = 128
-#: Independent trees; a pair of similarity s shares a node of none with probability (1 - s) ** TREES.
+#: Trees; a pair of similarity s shares the first node of none with probability (1 - s) ** TREES.
+#: Each branches by signature columns in an order of its own, so that no few columns part a pair in all.
 TREES = 8
 #: Signatures that agree on this share may belong to similar sets: 4 standard deviations below 0.75.
 LOOSE = 0.6
@@ -44,6 +45,8 @@ BASE = 0x5851F42D4C957F2D
 PART_BYTES = 1_000_000
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 POWERS = _random.integers(1, 2**63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
+#: Columns by which each tree branches after its first node, which took the column of its number.
+BRANCHING = [_random.permutation(np.delete(np.arange(SIGNATURE), tree)) for tree in range(TREES)]
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -144,20 +147,20 @@ class Groups:
             self.root[np.isin(self.root, roots[1:])] = roots[0]
 
 
-def link_node(signatures: np.ndarray, groups: Groups, members: np.ndarray, at: int = TREES) -> None:
-    """Join members whose signatures agree loosely; large nodes branch by the next minwise values."""
+def link_node(signatures: np.ndarray, groups: Groups, members: np.ndarray, columns: np.ndarray) -> None:
+    """Join members whose signatures agree loosely; large nodes branch by the next two of columns."""
     if len(np.unique(groups.root[members])) == 1:
         return
-    if len(members) > SMALL_NODE and at + 2 <= SIGNATURE:
+    if len(members) > SMALL_NODE and len(columns) >= 2:
         branches = []
-        for values in (signatures[members, at], signatures[members, at + 1]):
+        for values in (signatures[members, columns[0]], signatures[members, columns[1]]):
             by = np.argsort(values, kind="stable")
             branches += np.split(members[by], np.flatnonzero(np.diff(values[by])) + 1)
         # members that are mostly alike are soon connected by comparing them
         if max(map(len, branches)) <= len(members) // 2:
             for part in branches:
                 if len(part) > 1:
-                    link_node(signatures, groups, part, at + 2)
+                    link_node(signatures, groups, part, columns[2:])
             return
     for i in members:
         others = members[groups.root[members] != groups.root[i]]
@@ -199,9 +202,9 @@ def loose_links(sketches: DataFrame) -> DataFrame:
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         signatures = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), SIGNATURE)
-        groups = Groups(len(rows))
+        groups, trees = Groups(len(rows)), rows["node"].to_numpy() & 255
         for members in members_by(rows, "node"):
-            link_node(signatures, groups, members)
+            link_node(signatures, groups, members, BRANCHING[trees[members[0]]])
         return _links(rows["id"].to_numpy(), groups)
 
     members = sketches.select("id", "signature", F.explode("nodes").alias("node"))
