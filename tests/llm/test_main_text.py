@@ -11,6 +11,11 @@ def test_blocks_follow_markup():
     assert page_blocks(None) == []
 
 
+def test_text_after_icons_stays():
+    for icon in ("<svg-icon></svg-icon>", '<svg width="9"/>', "<svg/>", "<svg><title>x</title></svg>", "<template-card></template-card>"):
+        assert [text for _, text in page_blocks(f"<p>One</p>{icon}<p>Two</p>")] == ["One", "Two"]
+
+
 def test_main_text_leaves_boilerplate_out(spark, medium_dir):
     labeller = train_labeller(spark.read.parquet(f"{medium_dir}/pages.parquet"))
     # a made-up page

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 PATH_SIZE, WORD_SIZE, HIDDEN = 48, 16, 24
 INPUT = PATH_SIZE + WORD_SIZE
-MARKUP = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg)\b.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][\w:-]*)([^<>]*)>|<[!?][^>]*>", re.S | re.I)
+MARKUP = re.compile(r"<!--.*?(?:-->|$)|<svg(?:\s[^<>]*)?/>|<(script|style|noscript|template|svg)(?=[\s/>]).*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][\w:-]*)([^<>]*)>|<[!?][^>]*>", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements that stand within a line of text, and elements without an end tag.
 INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
