@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from triplake.llm.main_text import extract_main_text, page_blocks, train_labeller
 
 
@@ -22,3 +24,16 @@ def test_main_text_leaves_boilerplate_out(spark, medium_dir):
     page = "<html><head><title>T</title></head><body><nav><ul><li>Home</li></ul></nav><article><h1>Head</h1><p>Body text.</p></article><footer>Foot</footer></body></html>"
     rows = extract_main_text(spark.createDataFrame([(page,), (None,), ("",)], "html string"), labeller).collect()
     assert [r["main_text"] for r in rows] == ["Head Body text.", "", ""]
+
+
+def test_main_text_in_other_layouts(spark, medium_dir):
+    pages = spark.read.parquet(f"{medium_dir}/pages.parquet")
+    plain = pages.withColumn("html", F.regexp_replace("html", "<(/?)article>", "<$1div>"))
+    # made-up pages
+    rows = [
+        (f"<html><head><title>T</title></head><body><nav><ul><li>Home</li></ul></nav><{name}><h1>Head</h1><p>Body text.</p></{name.split()[0]}><footer>Foot</footer></body></html>",)
+        for name in ("div", 'div id="content"', 'section class="story"')
+    ]
+    for learned_from in (pages, plain):
+        found = extract_main_text(spark.createDataFrame(rows, "html string"), train_labeller(learned_from)).collect()
+        assert [r["main_text"] for r in found] == ["Head Body text."] * 3

@@ -6,8 +6,8 @@ and of its words. A bidirectional LSTM in numpy reads the whole sequence and lab
 block as main text or not, so a block's neighbours and the page's layout count.
 
 Pages have no labels of their own. The model learns from a bounded sample whose markup
-states what is main text, with made-up boilerplate blocks mixed in so that it also knows
-layouts that the sample lacks.
+states what is main text, with made-up boilerplate blocks mixed in and the main element
+renamed, so that it also knows layouts that the sample lacks.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ OTHER = frozenset(
     "head nav header footer aside form menu button select dialog ad ads advert banner sidebar comment comments cookie "
     "notice notices consent menu navigation breadcrumb share related promo newsletter popup subscribe widget".split()
 )
+MAIN_TAG = re.compile(r"<(/?)(?:article|main)(?=[\s/>])[^<>]*>", re.I)
 #: Paths of made-up boilerplate blocks for training.
 BOILERPLATE = [[name] for name in "nav header footer aside form menu dialog".split()] + [
     ["div", name] for name in sorted(OTHER - frozenset("head nav header footer aside form menu button select dialog".split()))
@@ -119,6 +120,7 @@ class BlockLabeller:
     def __init__(self, seed: int = 3):
         rng = np.random.default_rng(seed)
         shapes = {"forward": (INPUT + HIDDEN + 1, 4 * HIDDEN), "backward": (INPUT + HIDDEN + 1, 4 * HIDDEN), "out": (2 * HIDDEN + 1,)}
+        self.trained = False
         self.weights = {k: (rng.standard_normal(s) / np.sqrt(s[0])).astype(np.float32) for k, s in shapes.items()}
 
     def _read(self, x: np.ndarray, mask: np.ndarray, weights: np.ndarray, trace: list | None) -> np.ndarray:
@@ -161,6 +163,7 @@ class BlockLabeller:
     def fit(self, pages: list[tuple[np.ndarray, np.ndarray]], epochs: int = 10, batch: int = 64, rate: float = 0.01) -> None:
         """Learn from (features, labels) of pages with the Adam rule."""
         rng = np.random.default_rng(11)
+        self.trained = True
         moments = {k: [np.zeros_like(w), np.zeros_like(w)] for k, w in self.weights.items()}
         step = 0
         for _ in range(epochs):
@@ -189,6 +192,8 @@ class BlockLabeller:
         """Whether each block of each page is main text; pages of like length are read together."""
         out: list = [np.zeros(0, bool)] * len(pages)
         order = sorted((i for i, p in enumerate(pages) if len(p)), key=lambda i: len(pages[i]))
+        if order and not self.trained:
+            raise ValueError("the labeller has not learned from any page")
         start = 0
         while start < len(order):
             chosen = order[start : start + max(1, min(512, 100_000 // len(pages[order[min(start + 511, len(order) - 1)]])))]
@@ -210,41 +215,61 @@ def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return out, mask
 
 
-def stated_labels(blocks) -> np.ndarray:
-    """Main text as the markup states it: within a main element and no other part."""
-    return np.array([bool(MAIN & set(path)) and not OTHER & set(path) for path, _ in blocks])
+def stated_labels(blocks, within_main: bool = True) -> np.ndarray:
+    """Main text as the markup states it: in no other part and, if within_main, in a main element."""
+    return np.array([(not within_main or bool(MAIN & set(path))) and not OTHER & set(path) for path, _ in blocks])
 
 
-def with_boilerplate(blocks: list, rng: np.random.Generator) -> list:
-    """blocks with made-up boilerplate at random places, in and around the main text.
+def with_main_renamed(page: str, rng: np.random.Generator) -> str:
+    """The page with its article and main elements called div or section, of no or a made-up class."""
+    name = ("div", "section")[rng.integers(2)]
+    made_up = "".join(map(chr, rng.integers(97, 123, 7)))
+    named = ("", f' class="{made_up}"', f' id="{made_up}"')[rng.integers(3)]
+    return MAIN_TAG.sub(lambda tag: f"</{name}>" if tag[1] else f"<{name}{named}>", page)
+
+
+def with_boilerplate(blocks: list, labels: np.ndarray, rng: np.random.Generator) -> tuple[list, np.ndarray]:
+    """blocks and labels with made-up boilerplate at random places, in and around the main text.
 
     Half the time the page's article is called main instead.
     """
-    out = []
+    out, main = [], []
     renamed = {"article": "main"} if rng.random() < 0.5 else {}
-    for path, text in blocks:
+    for (path, text), label in zip(blocks, labels):
         path = tuple(renamed.get(name, name) for name in path)
         if rng.random() < 0.35:
             added = BOILERPLATE[rng.integers(len(BOILERPLATE))]
             out.append(((*path[: int(rng.integers(2, 4))], *added), blocks[rng.integers(len(blocks))][1]))
+            main.append(False)
         out.append((path, text))
-    return out
+        main.append(label)
+    return out, np.array(main)
 
 
 def train_labeller(pages: DataFrame, sample_pages: int = 400, max_blocks: int = 40) -> BlockLabeller:
     """Fit a labeller on about sample_pages pages, chosen by a hash of their content.
 
-    Only the first max_blocks blocks of a sampled page are learned from; labelling reads all.
+    If no page has an article or main element, all text outside known boilerplate counts as
+    main text. Only the first max_blocks blocks of a sampled page are learned from; labelling reads all.
     """
-    known = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]"))
-    share = min(1.0, sample_pages / max(1, known.count()))
+    known = pages.where(F.col("html").rlike("(?i)<(article|main)[\\s/>]"))
+    count = known.count()
+    within_main = count > 0
+    if not within_main:
+        known = pages.where(F.length("html") > 0)
+        count = known.count()
+    share = min(1.0, sample_pages / max(1, count))
     sample = known.where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
     rng, features = np.random.default_rng(9), BlockFeatures()
     learned = []
     for (page,) in sample.select(F.col("html").cast("string")).limit(2 * sample_pages).toLocalIterator():
         blocks = page_blocks(page)[:max_blocks]
-        for variant in (blocks, with_boilerplate(blocks, rng), with_boilerplate(blocks, rng)) if blocks else ():
-            learned.append((features(variant), stated_labels(variant)))
+        if not blocks:
+            continue
+        labels = stated_labels(blocks, within_main)
+        renamed = page_blocks(with_main_renamed(page, rng))[:max_blocks]
+        for variant, main in ((blocks, labels), with_boilerplate(blocks, labels, rng), with_boilerplate(renamed, labels, rng)):
+            learned.append((features(variant), main))
     labeller = BlockLabeller()
     if learned:
         labeller.fit(learned)
