@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_known_languages
 from triplake.llm.decontaminate import find_passages, remove_passages
 from triplake.llm.language_id import identify_language, train_language_model
 from triplake.llm.licenses import LICENSE_RULES, find_licenses
@@ -141,6 +142,12 @@ def test_language_of_held_out_texts(spark, medium_dir):
     assert [r["identified"]["language"] for r in odd] == ["und", "und"]
 
 
+def test_documents_stay_if_none_names_its_language(spark):
+    rows = [(1, "a plain text", None), (2, "été", None), (3, "12 !", None), (4, None, None)]
+    kept = keep_known_languages(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert sorted(r["doc_id"] for r in kept) == [1, 2]
+
+
 def test_nearest_vectors_recall(spark):
     rng = np.random.default_rng(0)
     vectors = rng.standard_normal((1500, 16)).astype(np.float32)
