@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +15,13 @@ from triplake.llm.main_text import extract_main_text, train_labeller
 from triplake.llm.near_duplicates import near_duplicate_groups
 from triplake.llm.nearest import nearest_vectors as search_nearest
 from triplake.llm.packing import pack_documents
+from triplake.llm.repeated_lines import drop_repeated_lines
 from triplake.llm.secrets import find_secrets
+from triplake.llm.source_divergence import source_divergence as audit_sources
 from triplake.llm.url_filter import judge_urls, mine_block_rules
+from triplake.llm.vector_codes import codebook_text, encode_vectors, train_codebooks
 from triplake.llm.warc import read_archives, write_archives
-from triplake.workspace import new_run
+from triplake.workspace import new_run, work_root
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -129,3 +133,27 @@ def main_text(spark: SparkSession, source_dir: str) -> DataFrame:
     return extract_main_text(pages, train_labeller(pages)).select(
         "page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars")
     )
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The four-byte code of every embedding, its error, and the error summed over its label."""
+    vectors = table(spark, source_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"), "label")
+    codebooks = train_codebooks(vectors)
+    work_root(spark)
+    coded = encode_vectors(vectors, codebooks).select("vec_id", "label", "quantized.*").checkpoint()
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(codebook_text(codebooks).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines of every document, how many of them other documents made superfluous, and a digest of the rest."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    return drop_repeated_lines(docs).select("doc_id", "lines.*", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the word use of each source is from others of its language, and its typical terms."""
+    return audit_sources(table(spark, source_dir, "documents"))
