@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.functions.json_fields import parse_payload
+from triplake.functions.json_fields import DAMAGED, parse_payload
 from triplake.functions.keys import trip_key
 from triplake.functions.schema import BRONZE_COLUMNS, TIME_FIELDS
 from triplake.functions.timestamps import parse_iso_timestamp
@@ -38,7 +38,7 @@ def flatten_payload(decoded: DataFrame) -> DataFrame:
     projection Catalyst would push it down and rewrite every field reference into its
     own parse of the raw text.
     """
-    return decoded.select(*decoded.columns, F.inline(F.array(parse_payload(F.col("raw_json")))))
+    return decoded.select(*decoded.columns, F.inline(F.array(parse_payload(F.col("raw_json"))))).drop(DAMAGED)
 
 
 def parse_flag() -> Column:

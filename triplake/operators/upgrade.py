@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from triplake.functions.json_fields import parse_payload
 
@@ -17,10 +18,11 @@ def with_added_fields(rows: DataFrame, fields: dict[str, str] = ADDED_FIELDS) ->
     Everything else stays as it is. Fields already there are read again, so a second
     upgrade changes nothing, and new bronze rows take the same step before they are stored.
     """
-    kinds = {"event_id": "string"} | fields
-    schema = ",".join(f"{name}:{kind}" for name, kind in kinds.items())
+    schema = StructType().add("event_id", "string")
+    for name, kind in fields.items():
+        schema = schema.add(name, kind)
     parsed = F.transform(
-        F.array(parse_payload(F.col("raw_json"), f"struct<{schema}>")),
+        F.array(parse_payload(F.col("raw_json"), schema)),
         lambda found: F.struct(*(found[name].alias(name) for name in fields)),
     )
     old = [name for name in rows.columns if name not in fields]
