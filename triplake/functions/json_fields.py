@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, Stru
 from triplake.functions.schema import PAYLOAD_SCHEMA
 
 #: Texts that stand for numbers JSON cannot write.
-NON_FINITE = ("NaN", "Infinity", "+Infinity", "-Infinity", "+INF", "-INF")
+NON_FINITE = ("NaN", "+NaN", "-NaN", "Infinity", "+Infinity", "-Infinity", "INF", "+INF", "-INF")
 #: Field added to a parsed struct: the text, if it needed care, else null.
 DAMAGED = "damaged_text"
 #: A text field that every parsed schema has.

@@ -1,8 +1,8 @@
-"""How many trips are under way at once."""
+"""How many trips are under way at once, and how many taxis each zone needs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake.functions.timestamps import MICROS_PER_DAY, hour_start, utc_date
@@ -53,3 +53,34 @@ def peak_trips_under_way(silver: DataFrame, zones: DataFrame) -> DataFrame:
             F.timestamp_micros(-F.col("peak.earliest")).alias("peak_start"),
         )
     )
+
+
+def taxis_needed(silver: DataFrame) -> DataFrame:
+    """Per UTC date and zone, pickups, dropoffs and the fewest taxis at midnight that serve every pickup.
+
+    A pickup takes a taxi from its zone and a dropoff brings one; at one moment pickups come
+    first. Trips lacking a time or a zone are left out. The lowest level of a date is built
+    from its hours: each gives its change and its lowest level, so no task has to order all
+    trips of a busy zone's day.
+    """
+    trips = silver.dropna(subset=["pickup_ts_parsed", "dropoff_ts_parsed", "pu_location_id", "do_location_id"])
+
+    def end(at: str, zone: str, pickup: int) -> Column:
+        return F.struct(F.col(at).alias("at"), F.col(zone).alias("location_id"), F.lit(pickup).alias("pickup"), F.lit(1 - pickup).alias("dropoff"))
+
+    ends = F.array(end("pickup_ts_parsed", "pu_location_id", 1), end("dropoff_ts_parsed", "do_location_id", 0))
+    moments = trips.select(F.inline(ends)).groupBy("location_id", "at").agg(F.sum("pickup").alias("pickups"), F.sum("dropoff").alias("dropoffs"))
+    change = F.col("dropoffs") - F.col("pickups")
+    within = Window.partitionBy("location_id", "hour").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    hours = (
+        moments.withColumn("hour", hour_start(F.col("at")))
+        .withColumn("low", F.sum(change).over(within) - F.col("dropoffs"))
+        .groupBy("location_id", "hour")
+        .agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"), F.min("low").alias("low"))
+        .withColumn("service_date", utc_date(F.col("hour")))
+    )
+    earlier = Window.partitionBy("location_id", "service_date").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    lowest = hours.withColumn("low", F.col("low") + F.coalesce(F.sum(change).over(earlier), F.lit(0)))
+    return lowest.groupBy("service_date", "location_id").agg(
+        F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"), F.greatest(F.lit(0), -F.min("low")).alias("taxis_needed")
+    )

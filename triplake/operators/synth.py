@@ -11,7 +11,7 @@ source). The distributions follow the event producer this pipeline ingests:
 - fare 3 plus distance times uniform(1.8, 3.2); tip the fare times 0, 0.10, 0.15 or
   0.20 with weights 2:1:1:1; total fare plus tip plus uniform(0, 2.5); all rounded to
   cents;
-- vendor 1 or 2; pickup and dropoff zones uniform over 1-265; payment type 1, 2, 3
+- vendor 1 or 2; pickup and dropoff zones uniform over 1-265 or the zones given; payment type 1, 2, 3
   with weights 3:2:1; rate code 1-5 with weights 3:1:1:1:1.
 """
 
@@ -51,8 +51,17 @@ def _weighted(u: Column, values: list, weights: list[int]) -> Column:
     return expr.otherwise(F.lit(values[-1]))
 
 
-def trip_events(ids: DataFrame, seed: int, id_col: str = "id", time_col: str = "event_time") -> DataFrame:
-    """One trip event per row of ids (a row id and an event time)."""
+def zone_ids(zones: DataFrame) -> Column:
+    """The zones of a lookup as one array, from which trip_events can draw by rank."""
+    return zones.select(F.array_sort(F.collect_set("location_id"))).scalar()
+
+
+def trip_events(ids: DataFrame, seed: int, id_col: str = "id", time_col: str = "event_time", zones: Column | None = None) -> DataFrame:
+    """One trip event per row of ids (a row id and an event time), between zones of the given array."""
+
+    def zone(u: Column) -> Column:
+        return _int_between(u, 1, ZONES) if zones is None else F.get(zones, F.floor(u * F.size(zones)).cast("int"))
+
     rid = F.col(id_col)
     u = [_draw(seed, rid, k) for k in range(16)]
     event = F.col(time_col)
@@ -85,8 +94,8 @@ def trip_events(ids: DataFrame, seed: int, id_col: str = "id", time_col: str = "
             _int_between(u[9], 1, 2).alias("vendor_id"),
             iso_utc_text(F.timestamp_micros(pickup_us)).alias("pickup_ts"),
             iso_utc_text(F.timestamp_micros(dropoff_us)).alias("dropoff_ts"),
-            _int_between(u[10], 1, ZONES).alias("pu_location_id"),
-            _int_between(u[11], 1, ZONES).alias("do_location_id"),
+            zone(u[10]).alias("pu_location_id"),
+            zone(u[11]).alias("do_location_id"),
             _weighted(u[12], [1, 2, 3, 4], [3, 2, 1, 1]).cast("int").alias("passenger_count"),
             distance.alias("trip_distance"),
             _weighted(u[13], [1, 2, 3], [3, 2, 1]).cast("int").alias("payment_type"),
@@ -131,14 +140,18 @@ def generate_trip_messages(
     events_per_second: float = 10.0,
     partitions: int = 6,
     slices: int | None = None,
+    zones: Column | None = None,
 ) -> DataFrame:
-    """rows synthetic trip messages, event times spaced 1/events_per_second apart."""
+    """rows synthetic trip messages, event times spaced 1/events_per_second apart.
+
+    zones, as zone_ids gives them, limits trips to the zones of a lookup.
+    """
     step_us = int(MICROS_PER_SECOND / events_per_second)
     ids = spark.range(0, rows, numPartitions=slices or spark.sparkContext.defaultParallelism)
     timed = ids.withColumn(
         "event_time", F.timestamp_micros(F.unix_micros(F.to_timestamp(F.lit(start))) + F.col("id") * F.lit(step_us))
     )
-    return trip_messages(trip_events(timed, seed), partitions)
+    return trip_messages(trip_events(timed, seed, zones=zones), partitions)
 
 
 def trip_message_stream(spark: SparkSession, seed: int = 42, rows_per_second: int = 10, partitions: int = 6) -> DataFrame:

@@ -16,15 +16,16 @@ from triplake.functions.timestamps import utc_date
 from triplake.operators import diagnostics, gold, models, progress, quality, sketches, zones
 from triplake.operators.dedup import EARLIEST_FIRST, keep_first, upsert
 from triplake.operators.encode import encode_messages
-from triplake.operators.fleet import peak_trips_under_way as fleet_peaks
+from triplake.operators.fleet import peak_trips_under_way as fleet_peaks, taxis_needed
 from triplake.operators.graph import flow_edges, pagerank
 from triplake.operators.history import trip_versions
 from triplake.operators.ingest import decode_envelope, flatten_payload, parse_flag, parsed_times, to_bronze
 from triplake.operators.quality import valid_rows
 from triplake.operators.refine import silver_columns, to_silver, update_columns
 from triplake.operators.sampling import stratified_sample
+from triplake.operators.synth import generate_trip_messages, zone_ids
 from triplake.operators.upgrade import with_added_fields
-from triplake.plans import pipeline
+from triplake.plans import pipeline, upkeep
 from triplake.plans.events import APP_EVENTS, refresh_layers
 from triplake.sources.messages import (
     publish_by_key,
@@ -37,7 +38,9 @@ from triplake.sources.messages import (
 from triplake.sources.tables import overwrite_table, read_table, table_format
 from triplake.streaming import jobs as streams
 from triplake.streaming.batches import finish, progress_records, read_reports
-from triplake.streaming.metrics import merge_update_log, observed_rule_counts
+from triplake.streaming.merging import merge_while_running, merged_silver
+from triplake.streaming.metrics import observed_rule_counts
+from triplake.streaming.recovery import bronze_of_runs, run_bronze_anew
 from triplake.streaming.replay import broker_time_slices, late_rows_of_restart, silver_in_runs
 from triplake.workspace import new_run, work_root
 
@@ -143,6 +146,11 @@ def daily_quality_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.daily_quality_trend(bronze(spark, source_dir))
 
 
+def quality_shift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per rule, the date on which its failure rate changed most, and how strong the evidence is."""
+    return quality.quality_shift(bronze(spark, source_dir))
+
+
 def replay_composition(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many replayed messages are invalid, exact repeats, known trips or new trips."""
     return diagnostics.replay_composition(bronze(spark, source_dir), bronze(spark, source_dir, REPLAY))
@@ -225,6 +233,14 @@ def republish_clean_trips(spark: SparkSession, source_dir: str, partitions: int
     return read_table(spark, path).select("trip_id", "key", "value")
 
 
+def produce_trips(spark: SparkSession, source_dir: str, rows: int = 1_000_000, partitions: int = 6) -> DataFrame:
+    """Write synthetic trip messages between the zones of the lookup to a topic folder, for load tests."""
+    path = new_run(spark, "produce_trips").landing()
+    trips = generate_trip_messages(spark, rows, zones=zone_ids(taxi_zones(spark, source_dir)))
+    publish_by_key(trips.select(F.col("key").cast("string"), F.col("value").cast("string")), path, partitions)
+    return spark.read.parquet(path).select(F.get_json_object("value", "$.event_id").alias("event_id"), "key", "value")
+
+
 # Merges and change tracking ------------------------------------------------
 
 
@@ -253,6 +269,18 @@ def silver_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return changed.select("trip_id", "change", "event_id")
 
 
+def gold_upkeep(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the replay into silver and change only the affected hours and zones of stored revenue."""
+    layout = _silver_table(spark, source_dir, "gold_upkeep")
+    upkeep.write_revenue(gold.hourly_zone_revenue(pipeline.read_silver(spark, layout.table("silver"))), layout.table("revenue"))
+    return upkeep.merge_with_revenue(spark, layout, pipeline.replay_updates(read_messages(spark, source_dir, REPLAY)))
+
+
+def repair_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver with one row per ride, the latest, where corrected totals had given it several trip_ids."""
+    return upkeep.repair_silver(spark, _silver_table(spark, source_dir, "repair_silver"))
+
+
 def trip_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the history table: every version of every trip in the log and the replay."""
     layout = new_run(spark, "trip_history")
@@ -358,6 +386,12 @@ def approx_distinct_trips_hourly(spark: SparkSession, source_dir: str) -> DataFr
     return diagnostics.approx_distinct_trips_hourly(bronze(spark, source_dir))
 
 
+def message_trace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of every message in silver, and which message stands for it there."""
+    work_root(spark)
+    return quality.message_fates(bronze(spark, source_dir))
+
+
 def double_counted_rides(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rides that silver counts more than once, and the total that adds."""
     work_root(spark)
@@ -467,6 +501,11 @@ def peak_trips_under_way(spark: SparkSession, source_dir: str) -> DataFrame:
     return fleet_peaks(silver(spark, source_dir, *PICKUP, "dropoff_ts_parsed"), taxi_zones(spark, source_dir))
 
 
+def taxi_rebalancing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per date and zone, how many taxis must stand there at midnight so that every pickup finds one."""
+    return taxis_needed(silver(spark, source_dir, *PICKUP, "dropoff_ts_parsed", "do_location_id"))
+
+
 def fare_model_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Least-squares fare = intercept + slope * distance per rate code."""
     return models.fare_model_fit(silver(spark, source_dir, "ratecode_id", "trip_distance", "fare_amount"))
@@ -563,11 +602,10 @@ def stream_sliding_demand(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_heavy_od_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Zone pairs carrying at least 0.1% of silver trips, counted by a stream."""
+    """Zone pairs carrying at least 0.1% of silver trips, found by a sketch over what a stream collects."""
     layout = _silver_table(spark, source_dir, "stream_heavy_od_pairs")
-    name = "pair_counts_" + layout.root.rsplit("-", 1)[-1]
-    streams.run_pair_counts(spark, layout, name)
-    return sketches.heavy_pairs(spark.table(name))
+    streams.run_pair_log(spark, layout)
+    return sketches.heavy_pairs(read_table(spark, layout.table("zone_pairs")))
 
 
 def stream_quality_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -610,10 +648,23 @@ def stream_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_upsert_replay(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the replay into the update log, then merge the log into silver."""
+    """Stream the replay and merge each micro-batch into silver, incoming rows winning."""
     layout = _silver_table(spark, source_dir, "stream_upsert_replay")
-    streams.run_update_log(_message_stream(spark, source_dir, REPLAY), layout)
-    return merge_update_log(spark, layout)
+    merge_while_running(spark, streams.start_update_log(_message_stream(spark, source_dir, REPLAY), layout), layout)
+    return merged_silver(spark, layout)
+
+
+def stream_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze read anew from the topic's start after its checkpoint was lost; which run wrote each message.
+
+    The first run ends half-way through the log. The second has a new checkpoint, reads
+    everything, and adds only what the table lacks.
+    """
+    layout = new_run(spark, "stream_recovery")
+    for run, part in enumerate(broker_time_slices(messages(spark, source_dir), [RESTART_SPLIT]), start=1):
+        publish_messages(part, layout.landing())
+        run_bronze_anew(spark, read_message_stream(spark, layout.landing()), layout, run)
+    return bronze_of_runs(spark, layout, 2).select(*MESSAGE_ID, "trip_id", "run")
 
 
 def stream_medallion(spark: SparkSession, source_dir: str) -> DataFrame:

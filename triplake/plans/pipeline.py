@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from triplake.functions.schema import BRONZE_COLUMNS, SILVER_COLUMNS
 from triplake.functions.timestamps import utc_date
-from triplake.operators.dedup import keep_first, upsert
+from triplake.operators.dedup import keep_first
 from triplake.operators.gold import hourly_zone_demand
 from triplake.operators.ingest import to_bronze
 from triplake.operators.quality import rejected_rows, valid_rows
@@ -77,11 +77,15 @@ def write_silver(silver: DataFrame, path: str, mode: str = "append") -> None:
         append_table(dated, path, partition_by=[SILVER_PARTITION])
 
 
+#: What Spark reports where there is no table: no folder, or one without files, or with only a stream's log.
+NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "_LEGACY_ERROR_TEMP_1134")
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         read_table(spark, path).schema
     except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if error.getCondition() in NO_TABLE:
             return False
         raise
     return True
@@ -115,9 +119,9 @@ def refine_silver(spark: SparkSession, layout: Layout, clock: Column | None = No
     return read_silver(spark, layout.table("silver"))
 
 
-def build_gold(spark: SparkSession, layout: Layout) -> DataFrame:
-    """Rewrite the hourly demand table from the silver table."""
-    overwrite_table(hourly_zone_demand(read_silver(spark, layout.table("silver"))), layout.table("gold"))
+def build_gold(spark: SparkSession, layout: Layout, silver_path: str | None = None) -> DataFrame:
+    """Rewrite the hourly demand table from the silver table, or from its copy at silver_path."""
+    overwrite_table(hourly_zone_demand(read_silver(spark, silver_path or layout.table("silver"))), layout.table("gold"))
     return read_table(spark, layout.table("gold"))
 
 
@@ -135,32 +139,37 @@ def quarantine(spark: SparkSession, bronze: DataFrame, path: str) -> DataFrame:
     return read_table(spark, path)
 
 
-def merge_into_silver(spark: SparkSession, silver_path: str, updates: DataFrame) -> str:
+def merge_into_silver(spark: SparkSession, silver_path: str, updates: DataFrame, removed: DataFrame | None = None) -> str:
     """Merge updates (one silver row per trip_id) into the silver table at silver_path.
 
-    Only the event-date partitions that gain an update or lose a replaced row are
-    rebuilt: their current rows minus the replaced trip_ids, plus the updates. Finding
-    the dates of replaced rows reads just the trip_id and event_date columns, and a join
-    with those dates prunes the partitions that rebuilding reads. The rebuilt rows are materialised with a checkpoint (they
-    are read from the table being written) and overwrite just those partitions; every
-    other partition is untouched, so a small replay costs a few days of rewriting, not
-    the whole table. When a rebuilt date would end up empty, dynamic overwrite could
-    not clear it, so the merged table is written to a new snapshot folder instead.
-    Returns the path now holding the merged table.
+    Trips in removed, a table with a trip_id column, are taken out.
+
+    Only the event-date partitions that gain an update or lose a row are rebuilt: their
+    current rows minus the replaced and removed trip_ids, plus the updates. Finding the
+    dates of those rows reads just the trip_id and event_date columns, and a join with the
+    dates prunes the partitions that rebuilding reads. The rebuilt rows are materialised
+    with a checkpoint (they are read from the table being written) and overwrite just those
+    partitions; every other partition is untouched, so a small replay costs a few days of
+    rewriting, not the whole table. When a rebuilt date would end up empty, dynamic
+    overwrite could not clear it, so the merged table is written to a new snapshot folder
+    instead. Returns the path now holding the merged table.
     """
     silver_path = settled_silver(spark, silver_path)
     current = read_table(spark, silver_path)
-    incoming = with_event_date(updates.select(*SILVER_COLUMNS))
+    incoming = with_event_date(updates.select(*SILVER_COLUMNS)).checkpoint()
     ids = incoming.select("trip_id")
-    replaced_days = current.select("trip_id", SILVER_PARTITION).join(ids, "trip_id", "left_semi").select(SILVER_PARTITION)
-    days = incoming.select(SILVER_PARTITION).unionByName(replaced_days).distinct()
+    if removed is not None:
+        ids = ids.unionByName(removed.select("trip_id")).distinct().checkpoint()
+    gone_days = current.select("trip_id", SILVER_PARTITION).join(ids, "trip_id", "left_semi").select(SILVER_PARTITION)
+    days = incoming.select(SILVER_PARTITION).unionByName(gone_days).distinct().checkpoint()
     touched = current.join(days, SILVER_PARTITION, "left_semi")
     kept = touched.join(ids, "trip_id", "left_anti")
     rebuilt = kept.select(*SILVER_COLUMNS, SILVER_PARTITION).unionByName(incoming).checkpoint()
     emptied = days.join(rebuilt.select(SILVER_PARTITION).distinct(), SILVER_PARTITION, "left_anti")
     if not emptied.isEmpty():
         snapshot = f"{silver_path.rstrip('/')}_merged_{uuid.uuid4().hex[:12]}"
-        write_silver(upsert(read_silver(spark, silver_path), updates.select(*SILVER_COLUMNS)), snapshot)
+        others = read_silver(spark, silver_path).join(ids, "trip_id", "left_anti")
+        write_silver(others.unionByName(incoming.select(*SILVER_COLUMNS)), snapshot)
         return snapshot
     replace_partitions(rebalanced(rebuilt, SILVER_PARTITION), silver_path, [SILVER_PARTITION])
     return silver_path

@@ -150,36 +150,17 @@ def run_rejects(message_stream: DataFrame, layout: Layout) -> StreamingQuery:
     return finish(append_stream(rejected_rows(bronze_stream(message_stream)), layout, "rejects"))
 
 
-def run_update_log(message_stream: DataFrame, layout: Layout) -> StreamingQuery:
+def start_update_log(message_stream: DataFrame, layout: Layout, every: str | None = None) -> StreamingQuery:
     """Append the valid rows of a replay stream to the silver update log.
 
-    Each row carries its micro-batch time (merge_batch_ts); a later batch's row
-    replaces an earlier batch's when the log is merged. The append is exactly-once per
-    batch through the checkpoint, and re-merging a row changes nothing.
+    Each row carries its micro-batch time (merge_batch_ts), by which streaming.merging
+    takes the log into silver batch by batch. The append is exactly-once per batch.
     """
     rows = valid_rows(bronze_stream(message_stream)).withColumn("merge_batch_ts", F.current_timestamp())
-    return finish(append_stream(rows, layout, "silver_updates"))
-
-
-def run_pair_counts(spark: SparkSession, layout: Layout, name: str) -> StreamingQuery:
-    """Running trip counts per pickup-dropoff zone pair, kept in an in-memory table.
-
-    State and result hold one row per zone pair, bounded by the zone domain, not by
-    the trips.
-    """
-    rows = read_silver_stream(spark, layout).where(
-        F.col("pu_location_id").isNotNull() & F.col("do_location_id").isNotNull()
-    )
-    counts = rows.groupBy("pu_location_id", "do_location_id").count()
-    query = (
-        counts.writeStream.format("memory")
-        .queryName(name)
-        .outputMode("complete")
-        .option("checkpointLocation", layout.checkpoint("pair_counts"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return query
+    return append_stream(rows, layout, "silver_updates", every=every)
 
 
+def run_pair_log(spark: SparkSession, layout: Layout) -> StreamingQuery:
+    """Append the pickup and dropoff zones of every silver trip to a narrow table."""
+    pairs = read_silver_stream(spark, layout).select("pu_location_id", "do_location_id").dropna()
+    return finish(append_stream(pairs, layout, "zone_pairs"))

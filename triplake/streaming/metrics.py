@@ -1,18 +1,12 @@
-"""Results that streaming queries deliver beside their sink: observed metrics and the
-merge of an update log."""
+"""Metrics that streaming queries observe beside writing their sink."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions.rules import TRIP_RULES
-from triplake.functions.schema import SILVER_COLUMNS
-from triplake.operators.dedup import keep_last
-from triplake.plans.pipeline import merge_into_silver, read_silver
-from triplake.sources.tables import read_table
 from triplake.streaming.jobs import QUALITY_METRICS
-from triplake.workspace import Layout
 
 
 def observed_rule_counts(reports: DataFrame) -> DataFrame:
@@ -33,16 +27,3 @@ def observed_rule_counts(reports: DataFrame) -> DataFrame:
         )
     )
     return reports.where(counts.isNotNull()).select(F.col("batchId").alias("batch_id"), F.inline(rules))
-
-
-def merge_update_log(spark: SparkSession, layout: Layout) -> DataFrame:
-    """Merge the streamed update log into the silver table by trip_id.
-
-    Per trip_id the log row of the latest micro-batch wins, and within a batch the
-    latest by event time, partition and offset; it replaces the silver row or is
-    inserted. Merging the same log again gives the same table.
-    """
-    log = read_table(spark, layout.table("silver_updates"))
-    latest = keep_last(log, order=("merge_batch_ts", "event_ts_parsed", "kafka_partition", "kafka_offset"))
-    updates = latest.withColumn("silver_ingest_ts", F.col("merge_batch_ts")).select(*SILVER_COLUMNS)
-    return read_silver(spark, merge_into_silver(spark, layout.table("silver"), updates))
