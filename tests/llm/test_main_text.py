@@ -37,3 +37,24 @@ def test_main_text_in_other_layouts(spark, medium_dir):
     for learned_from in (pages, plain):
         found = extract_main_text(spark.createDataFrame(rows, "html string"), train_labeller(learned_from)).collect()
         assert [r["main_text"] for r in found] == ["Head Body text."] * 3
+
+
+def test_quoted_attributes_may_hold_angle_brackets():
+    for tag in ('p class="[&>p]:mt-4"', "p title='a > b <i>'", 'p data-x = "<div>" id=it\'s', "p a='>' b=\">\""):
+        assert [text for _, text in page_blocks(f"<div><{tag}>Hello</p></div>")] == ["Hello"], tag
+    assert [text for _, text in page_blocks('<p>One</p><svg alt=">"/><p>Two</p>')] == ["One", "Two"]
+    assert len(page_blocks("<a b=" * 20_000)) == 1
+
+
+def test_a_table_of_one_page_repeated(spark):
+    # made-up pages
+    for name in ("article", "div"):
+        page = f"<html><body><nav><p>Home</p></nav><{name}><h1>Head</h1><p>Body text of the page.</p></{name}><footer><p>Foot</p></footer></body></html>"
+        pages = spark.createDataFrame([(page,)] * 1_000, "html string")
+        found = extract_main_text(pages, train_labeller(pages)).distinct().collect()
+        assert [r["main_text"] for r in found] == ["Head Body text of the page."]
+
+
+def test_no_pages(spark):
+    none = spark.createDataFrame([], "html string")
+    assert extract_main_text(none, train_labeller(none)).count() == 0

@@ -23,7 +23,16 @@ from pyspark.sql import functions as F
 
 PATH_SIZE, WORD_SIZE, HIDDEN = 48, 16, 24
 INPUT = PATH_SIZE + WORD_SIZE
-MARKUP = re.compile(r"<!--.*?(?:-->|$)|<svg(?:\s[^<>]*)?/>|<(script|style|noscript|template|svg)(?=[\s/>]).*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][\w:-]*)([^<>]*)>|<[!?][^>]*>", re.S | re.I)
+#: What stands in a tag after its name; a quoted value may hold any character.
+ATTRIBUTES = r"""(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^<>])*+"""
+MARKUP = re.compile(
+    r"<!--.*?(?:-->|$)"
+    rf"|<svg(?=[\s/>]){ATTRIBUTES}(?<=/)>"
+    r"|<(script|style|noscript|template|svg)(?=[\s/>]).*?(?:</\1\s*>|$)"
+    rf"|<(/?)([a-zA-Z][\w:-]*)({ATTRIBUTES})>"
+    r"|<[!?][^>]*>",
+    re.S | re.I,
+)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements that stand within a line of text, and elements without an end tag.
 INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -34,7 +43,7 @@ OTHER = frozenset(
     "head nav header footer aside form menu button select dialog ad ads advert banner sidebar comment comments cookie "
     "notice notices consent menu navigation breadcrumb share related promo newsletter popup subscribe widget".split()
 )
-MAIN_TAG = re.compile(r"<(/?)(?:article|main)(?=[\s/>])[^<>]*>", re.I)
+MAIN_TAG = re.compile(rf"<(/?)(?:article|main)(?=[\s/>]){ATTRIBUTES}>", re.I)
 #: Paths of made-up boilerplate blocks for training.
 BOILERPLATE = [[name] for name in "nav header footer aside form menu dialog".split()] + [
     ["div", name] for name in sorted(OTHER - frozenset("head nav header footer aside form menu button select dialog".split()))
@@ -247,27 +256,26 @@ def with_boilerplate(blocks: list, labels: np.ndarray, rng: np.random.Generator)
 
 
 def train_labeller(pages: DataFrame, sample_pages: int = 400, max_blocks: int = 40) -> BlockLabeller:
-    """Fit a labeller on about sample_pages pages, chosen by a hash of their content.
+    """Fit a labeller on sample_pages different pages, those whose content has the smallest hashes.
 
     If no page has an article or main element, all text outside known boilerplate counts as
-    main text. Only the first max_blocks blocks of a sampled page are learned from; labelling reads all.
+    main text. Of a sampled page with more than max_blocks blocks a stretch at a random place
+    is learned from; labelling reads all.
     """
-    known = pages.where(F.col("html").rlike("(?i)<(article|main)[\\s/>]"))
-    count = known.count()
-    within_main = count > 0
-    if not within_main:
-        known = pages.where(F.length("html") > 0)
-        count = known.count()
-    share = min(1.0, sample_pages / max(1, count))
-    sample = known.where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    within_main, sample = True, _different_pages(pages.where(F.col("html").rlike("(?i)<(article|main)[\\s/>]")), sample_pages)
+    if not sample:
+        within_main, sample = False, _different_pages(pages.where(F.length("html") > 0), sample_pages)
     rng, features = np.random.default_rng(9), BlockFeatures()
     learned = []
-    for (page,) in sample.select(F.col("html").cast("string")).limit(2 * sample_pages).toLocalIterator():
-        blocks = page_blocks(page)[:max_blocks]
+    for page in sample:
+        blocks = page_blocks(page)
         if not blocks:
             continue
-        labels = stated_labels(blocks, within_main)
-        renamed = page_blocks(with_main_renamed(page, rng))[:max_blocks]
+        start = int(rng.integers(0, len(blocks) - max_blocks + 1)) if len(blocks) > max_blocks else 0
+        stretch = slice(start, start + max_blocks)
+        labels = stated_labels(blocks, within_main)[stretch]
+        renamed = page_blocks(with_main_renamed(page, rng))[stretch]
+        blocks = blocks[stretch]
         for variant, main in ((blocks, labels), with_boilerplate(blocks, labels, rng), with_boilerplate(renamed, labels, rng)):
             learned.append((features(variant), main))
     labeller = BlockLabeller()
@@ -276,6 +284,14 @@ def train_labeller(pages: DataFrame, sample_pages: int = 400, max_blocks: int =
     return labeller
 
 
+def _different_pages(pages: DataFrame, number: int) -> list[str]:
+    """At most `number` pages, each different from the others, however often they are repeated."""
+    page = pages.select(F.col("html").cast("string").alias("html")).withColumn("hash", F.xxhash64("html"))
+    hashes = [row[0] for row in page.select("hash").distinct().orderBy("hash").limit(number).collect()]
+    chosen = page.where(F.col("hash").isin(hashes)).groupBy("hash").agg(F.first("html").alias("html")) if hashes else page.limit(0)
+    return [row["html"] for row in chosen.orderBy("hash").toLocalIterator()]
+
+
 def extract_main_text(pages: DataFrame, labeller: BlockLabeller, into: str = "main_text") -> DataFrame:
     """pages with the main text of column html: its blocks in order, joined by spaces.
 
