@@ -47,22 +47,34 @@ def mine_block_rules(
 ) -> DataFrame:
     """Token combinations that announce a blocked page: tokens, confidence, support, rarest.
 
-    labelled needs url and blocked. A rule needs a share min_support of all labelled pages, and
-    min_pages of them; at least min_confidence of the pages it fits must be blocked, and
-    min_lift times as large a share as overall.
+    labelled needs url and blocked. A url counts once, as blocked if half its rows are. A rule
+    needs a share min_support of all labelled urls, and min_pages of them; at least
+    min_confidence of the urls it fits must be blocked, and min_lift times as large a share
+    as overall. Tokens that always occur together are one item, so the parameters of a common
+    query do not make a rule for each of their subsets.
     """
-    label = F.when(F.col("blocked"), F.array(F.lit(BLOCK_ITEM))).otherwise(F.array().cast("array<string>"))
-    items = labelled.where("url is not null and blocked is not null").select(F.concat(url_tokens(F.col("url")), label).alias("items"))
-    support = max(min_support, min_pages / max(items.count(), min_pages))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(items)
+    urls = labelled.where("url is not null and blocked is not null").groupBy("url")
+    urls = urls.agg((F.avg(F.col("blocked").cast("int")) >= 0.5).alias("blocked"))
+    total = urls.count()
+    support = max(min_support, min_pages / max(total, min_pages))
+    tokens = urls.select("url", F.explode(url_tokens(F.col("url"))).alias("token"))
+    where = F.sum(F.xxhash64("url").cast("decimal(38,0)")).alias("places")
+    frequent = tokens.groupBy("token").agg(F.count("url").alias("freq"), where).where(F.col("freq") >= support * total)
+    together = frequent.groupBy("freq", "places").agg(F.array_sort(F.collect_list("token")).alias("tokens")).withColumn("item", F.col("tokens")[0])
+    # each frequent token needs its share of urls, so there are at most 1 / support for each token a url has
+    items = F.broadcast(together.select("item", F.explode("tokens").alias("token")))
+    held = tokens.join(items, "token").groupBy("url").agg(F.collect_set("item").alias("items"))
+    none = F.array().cast("array<string>")
+    label = F.when(F.col("blocked"), F.array(F.lit(BLOCK_ITEM))).otherwise(none)
+    baskets = urls.join(held, "url", "left").select(F.concat(F.coalesce("items", none), label).alias("items"))
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
     rules = model.associationRules.where((F.col("consequent")[0] == BLOCK_ITEM) & (F.col("lift") >= min_lift))
-    frequency = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    rules = rules.select(F.array_sort("antecedent").alias("tokens"), "confidence", "support")
-    rarest = (
-        rules.withColumn("token", F.explode("tokens")).join(frequency, "token")
-        .groupBy("tokens").agg(F.min_by("token", F.struct("freq", "token")).alias("rarest"))
+    found = rules.select("antecedent", "confidence", "support", F.explode("antecedent").alias("item")).join(F.broadcast(together), "item")
+    return (
+        found.groupBy("antecedent", "confidence", "support")
+        .agg(F.array_sort(F.flatten(F.collect_list("tokens"))).alias("tokens"), F.min_by("item", F.struct("freq", "item")).alias("rarest"))
+        .drop("antecedent")
     )
-    return rules.join(rarest, "tokens")
 
 
 def matched_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
