@@ -432,7 +432,33 @@ STREAM_SLIDING_DEMAND_SQL = _with(
 )
 
 # Query name -> reference SQL, for the jobs in triplake.plans.jobs of the same name.
+MESSAGE_TRACE_SQL = _with(*SILVER_ALL, f"messages AS (SELECT DISTINCT {IDENT}, trip_id, {FIRST_FAILED} AS failed_rule FROM bronze)") + (
+    f"SELECT {', '.join('m.' + c for c in IDENT.split(', '))}, m.trip_id, "
+    "CASE WHEN m.failed_rule IS NOT NULL THEN 'rejected' "
+    "WHEN (m.kafka_partition, m.kafka_offset) = (s.kafka_partition, s.kafka_offset) THEN 'kept' ELSE 'repeat' END AS fate, "
+    "m.failed_rule, s.kafka_partition AS kept_partition, s.kafka_offset AS kept_offset "
+    "FROM messages m LEFT JOIN silver s ON m.trip_id = s.trip_id AND m.failed_rule IS NULL"
+)
+
+TAXI_REBALANCING_SQL = _with(
+    *SILVER_ALL,
+    "trips AS (SELECT * FROM silver WHERE pickup_ts_parsed IS NOT NULL AND dropoff_ts_parsed IS NOT NULL "
+    "AND pu_location_id IS NOT NULL AND do_location_id IS NOT NULL)",
+    "moves AS (SELECT pickup_ts_parsed AS moment, pu_location_id AS location_id, -1 AS change FROM trips "
+    "UNION ALL SELECT dropoff_ts_parsed, do_location_id, 1 FROM trips)",
+    f"levels AS (SELECT {DATE.format(c='moment')} AS service_date, location_id, change, "
+    f"sum(change) OVER (PARTITION BY location_id, {DATE.format(c='moment')} ORDER BY moment, change ROWS UNBOUNDED PRECEDING) AS level FROM moves)",
+) + (
+    "SELECT service_date, location_id, count(*) FILTER (WHERE change < 0) AS pickups, count(*) FILTER (WHERE change > 0) AS dropoffs, "
+    "CAST(greatest(0, -min(level)) AS BIGINT) AS taxis_needed FROM levels GROUP BY ALL"
+)
+
+STREAM_RECOVERY_SQL = _with(BRONZE_CTE) + f"SELECT {IDENT}, trip_id, CASE WHEN kafka_timestamp < {SPLIT} THEN 1 ELSE 2 END AS run FROM bronze"
+
 REFERENCE_SQL = {
+    "message_trace": MESSAGE_TRACE_SQL,
+    "taxi_rebalancing": TAXI_REBALANCING_SQL,
+    "stream_recovery": STREAM_RECOVERY_SQL,
     "envelope_decode": ENVELOPE_DECODE_SQL,
     "payload_parse": PAYLOAD_PARSE_SQL,
     "parse_flag": PARSE_FLAG_SQL,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructField, StructType
 
-from triplake.functions.schema import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
+from triplake.functions.schema import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, TRIP_KEY_FIELDS
 from triplake.operators.gold import with_pickup
 from triplake.operators.ingest import to_bronze
 from triplake.operators.quality import rejected_rows, rule_failure_counts, valid_rows
@@ -29,7 +29,7 @@ PICKUP_WATERMARK = "2 hours"
 SILVER_TABLE_SCHEMA = StructType(list(SILVER_SCHEMA.fields) + [StructField(SILVER_PARTITION, DateType())])
 BRONZE_TABLE_SCHEMA = StructType(list(BRONZE_SCHEMA.fields) + [StructField(BRONZE_PARTITION, DateType())])
 QUALITY_METRICS = "rule_counts"
-#: Tasks over which the rows of one trip are spread before they meet.
+#: Tasks over which the rows of events without key fields are spread before they meet.
 SALT_BUCKETS = 8
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_STORE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -63,16 +63,17 @@ def silver_stream(
     watermark passes, so state stays bounded and a much later repeat is emitted again.
 
     Streaming deduplication has no map-side combine, so every row of one trip_id in a
-    micro-batch goes to one task. salt_buckets splits that work: a first deduplication
-    on (trip_id, salt), the salt hashed from the message position, spreads a hot trip
-    over that many tasks and passes at most one row per bucket; the second, on trip_id,
-    then sees only those. The emitted rows are the same kind (one valid row per trip);
-    the state roughly doubles.
+    micro-batch goes to one task. The trip_id that all events without key fields share
+    grows with the log. salt_buckets splits its work: such rows are first deduplicated on
+    (trip_id, salt), the salt hashed from the message position, so at most one row per
+    bucket goes on. Other trips take one step only, which halves the state.
     """
     marked = valid_rows(bronze).withWatermark("event_ts_parsed", watermark)
     if salt_buckets:
+        keyless = F.coalesce(*(F.col(c).cast("string") for c in TRIP_KEY_FIELDS)).isNull()
         salt = F.pmod(F.xxhash64("kafka_partition", "kafka_offset"), F.lit(salt_buckets))
-        marked = _dedup(marked.withColumn("_salt", salt), ["trip_id", "_salt"], bounded).drop("_salt")
+        spread = _dedup(marked.where(keyless).withColumn("_salt", salt), ["trip_id", "_salt"], bounded).drop("_salt")
+        marked = marked.where(~keyless).unionByName(spread)
     deduped = _dedup(marked, ["trip_id"], bounded)
     return with_event_date(deduped.withColumn("silver_ingest_ts", F.current_timestamp()).select(*SILVER_COLUMNS))
 
