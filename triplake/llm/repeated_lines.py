@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from triplake.workspace import work_root
@@ -24,9 +24,9 @@ from triplake.workspace import work_root
 #: What is stripped at the ends of a line, and A to Z in lower case.
 BLANKS = b" \t\n\v\f\r"
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-#: Lines in a shard of the index, and line hashes that a copy of a shard should have to answer.
+#: Lines in a shard of the index, and about how many line hashes a copy of a shard answers.
 SHARD_LINES = 1_000_000
-COPY_PROBES = 2_000_000
+COPY_PROBES = 1_000_000
 HASH = pa.struct([("place", pa.int64()), ("fingerprint", pa.int64())])
 
 
@@ -135,33 +135,35 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
     work_root(docs.sparkSession)
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     lines = texts.select("doc_id", _hashes(min_chars).alias("line")).select("doc_id", "line.*")
+    asked = Observation()
     shared = lines.groupBy("place", "fingerprint").agg(F.count(F.lit(1)).alias("holders"), F.max("doc_id").alias("keeper"))
+    shared = shared.observe(asked, F.sum("holders").alias("lines"))
     shared = shared.where(F.col("holders") >= min_docs).withColumn("keeper", F.xxhash64("keeper")).checkpoint()
     shards = ceil(shared.count() / SHARD_LINES) or 1
-    dropped = _lines_to_drop(lines, shared, shards)
+    dropped = _lines_to_drop(lines, shared, shards, (asked.get["lines"] or 0) // shards)
     return _without(docs, dropped.groupBy("doc_id").agg(F.collect_set("line").alias("dropped_lines")), min_chars, into)
 
 
-def _lines_to_drop(lines: DataFrame, shared: DataFrame, shards: int) -> DataFrame:
+def _lines_to_drop(lines: DataFrame, shared: DataFrame, shards: int, per_shard: int) -> DataFrame:
     """doc_id and line (16 bytes) of the lines that the index of shared lines tells to drop.
 
-    A shard with lines of very many documents is copied, so no task answers for them all.
+    A shard asked for about per_shard lines, and for those it holds as often as documents do,
+    is copied, so that no task answers for very many.
     """
 
     def built(rows: pd.DataFrame) -> pd.DataFrame:
         shard = LineShard(*(rows[name].to_numpy() for name in ("place", "fingerprint", "holders", "keeper")))
-        return pd.DataFrame({"shard": [rows["shard"].iloc[0]], "copies": [rows["holders"].sum() // COPY_PROBES + 1], "index": [pickle.dumps(shard)]})
+        copies = (per_shard + rows["holders"].sum()) // COPY_PROBES + 1
+        return pd.DataFrame({"shard": [rows["shard"].iloc[0]], "copies": [copies], "index": [pickle.dumps(shard)]})
 
     index = shared.withColumn("shard", _shard(F.col("place"), shards)).groupBy("shard").applyInPandas(built, "shard long, copies long, index binary")
     index = index.checkpoint()
-    copies = {row["shard"]: row["copies"] for row in index.select("shard", "copies").toLocalIterator()}
-    several = {shard: n for shard, n in copies.items() if n > 1}
-    spread = F.lit(1)
-    if several:
-        spread = F.coalesce(F.create_map(*(F.lit(x) for pair in several.items() for x in pair))[F.col("shard")], F.lit(1))
-    probes = lines.withColumn("shard", _shard(F.col("place"), shards)).withColumn("copy", F.pmod(F.xxhash64("doc_id"), spread))
-    indexes = index.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)))
-    together = probes.unionByName(indexes.select("shard", "copy", "index"), allowMissingColumns=True)
+    # one small row per shard, that is per million shared lines
+    copies = F.broadcast(index.select("shard", "copies"))
+    probes = lines.withColumn("shard", _shard(F.col("place"), shards)).join(copies, "shard")
+    probes = probes.withColumn("copy", F.pmod(F.xxhash64("doc_id"), "copies")).drop("copies")
+    indexes = index.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1))).drop("copies")
+    together = probes.unionByName(indexes, allowMissingColumns=True)
     together = together.repartition("shard", "copy").sortWithinPartitions("shard", "copy", F.col("index").isNull())
 
     def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
