@@ -153,34 +153,49 @@ def _all_trigrams(queries: dict[str, list[list[str]]]) -> list[str]:
     return sorted({t for clauses in queries.values() for clause in clauses for t in clause})
 
 
-def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = SECRET_RULES) -> DataFrame:
-    """All rows and columns of docs plus `secrets`, an array of (start, rank, end, kind) by start.
+def _may_match(text: Column, rule: SecretRule) -> Column:
+    """Whether a text is worth searching for a rule without trigrams.
+
+    A run of one class of characters must be as long as the rule asks; other expressions
+    are tried as they are.
+    """
+    one_class = re.fullmatch(r"\[[^\[\]\\]+\]\+", rule.pattern) and rule.group == 0
+    return text.rlike(f"{rule.pattern[:-1]}{{{rule.min_chars}}}" if one_class else rule.pattern)
+
+
+def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = SECRET_RULES, into: str = "secrets") -> DataFrame:
+    """All rows and columns of docs plus a column `into`, an array of (start, rank, end, kind) by start.
 
     docs needs doc_id and text. Positions count code points and ends are exclusive; rank is
     the place of the kind among the rules and breaks ties. A null text has no secrets, a
-    repeated row is reported each time. docs may not have a column named secrets or
+    repeated row is reported each time. docs may not have a column of that name or one
     starting with secret_scan_.
 
     Texts are known to the index by a 64-bit hash of id and text. If two rows share one,
     both are searched for the kinds of either, which changes no result.
     """
+    if into in docs.columns:
+        raise ValueError(f"there is a column {into} already")
     queries = {rule.kind: clauses for rule in rules if (clauses := trigram_query(rule.pattern))}
+    text = F.coalesce("text", F.lit(""))
+    if not queries:
+        spans = [F.when(_may_match(text, rule), _named(_matches(text, rule), rank, rule.kind)).otherwise(_named(_no_spans(), rank, rule.kind)) for rank, rule in enumerate(rules)]
+        return docs.withColumn(into, F.array_sort(F.concat(*spans)))
     key = F.xxhash64("doc_id", "text")
     postings = trigram_postings(docs.select(key.alias("text_key"), "text"), _all_trigrams(queries))
     found = candidates(postings, queries).select(
         F.col("text_key").alias("secret_scan_key"), F.col("kinds").alias("secret_scan_kinds")
     )
-    text = F.coalesce("text", F.lit(""))
     spans = []
     for rank, rule in enumerate(rules):
         if rule.kind in queries:
             searched = F.array_contains("secret_scan_kinds", rule.kind)
         else:
-            searched = text.rlike(f"{rule.pattern.removesuffix('+')}{{{rule.min_chars}}}")
+            searched = _may_match(text, rule)
         spans.append(F.when(searched, _named(_matches(text, rule), rank, rule.kind)).otherwise(_named(_no_spans(), rank, rule.kind)))
     return (
         docs.join(found, key == F.col("secret_scan_key"), "left")
-        .withColumn("secrets", F.array_sort(F.concat(*spans)))
+        .withColumn(into, F.array_sort(F.concat(*spans)))
         .drop("secret_scan_key", "secret_scan_kinds")
     )
 
@@ -190,7 +205,10 @@ def redact_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = SECRET_RULES
 
     Other columns stay as they are. Rows without secrets keep their text, null included.
     """
-    found = find_secrets(docs, rules)
+    secrets = "secrets"
+    while secrets in docs.columns:
+        secrets += "_found"
+    found = find_secrets(docs, rules, secrets)
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
 
     def cut(state: Column, span: Column) -> Column:
@@ -199,7 +217,7 @@ def redact_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = SECRET_RULES
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), done.alias("done"))
 
     masked = F.aggregate(
-        "secrets", start, cut, lambda state: F.concat(state["done"], F.substring(F.col("text"), state["at"] + 1, F.lit(2**31 - 1)))
+        secrets, start, cut, lambda state: F.concat(state["done"], F.substring(F.col("text"), state["at"] + 1, F.lit(2**31 - 1)))
     )
-    text = F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))
+    text = F.when(F.size(secrets) > 0, masked).otherwise(F.col("text"))
     return found.withColumn("text", text).select(*docs.columns)

@@ -30,30 +30,41 @@ DICTIONARY_BYTES = 112_640
 SAMPLE_BYTES = 4_000_000
 MANIFEST_SCHEMA = "archive string, records long, bytes long"
 RECORD_SCHEMA = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long"
-RECORD_ID = "urn:page:"
+#: Header fields of our own: the page of a record, and the page that a revisit stands for.
+PAGE_ID, REFERS_TO_PAGE = "Page-ID", "Refers-To-Page-ID"
 
 
 def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def record_id(page_id: int | None, digest: str) -> str:
+    """The same for the same page and content; unique where the page has no id."""
+    return f"<urn:uuid:{uuid.uuid4() if page_id is None else uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {digest}')}>"
+
+
 def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC 1.1 record; a revisit record if refers_to names another page."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
+    digest = payload_digest(payload)
     lines = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <{RECORD_ID}{'' if page_id is None else page_id}>",
+        f"WARC-Record-ID: {record_id(page_id, digest)}",
         f"WARC-Date: {date}",
-        f"WARC-Payload-Digest: sha1:{payload_digest(payload)}",
+        f"WARC-Payload-Digest: sha1:{digest}",
         "Content-Type: application/http; msgtype=response",
         f"Content-Length: {len(block)}",
     ]
+    if page_id is not None:
+        lines.append(f"{PAGE_ID}: {page_id}")
     if url is not None:
-        lines.append(f"WARC-Target-URI: {quote(url, safe=''.join(map(chr, range(33, 127))).replace('%', ''))}")
+        # escapes that a url has already stay as they are
+        lines.append(f"WARC-Target-URI: {quote(url, safe=''.join(map(chr, range(33, 127))))}")
     if refers_to is not None:
-        lines.append(f"WARC-Refers-To: <{RECORD_ID}{refers_to}>")
+        lines.append(f"WARC-Refers-To: {record_id(refers_to, digest)}")
+        lines.append(f"{REFERS_TO_PAGE}: {refers_to}")
         lines.append("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
@@ -174,12 +185,12 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def _described(headers: dict[str, str], block: bytes) -> tuple:
     http, _, payload = block.partition(b"\r\n\r\n")
-    number = lambda name: int(v) if (v := headers.get(name, "").strip("<>").removeprefix(RECORD_ID)) else None
+    page_id, refers_to = (int(headers[name]) if name in headers else None for name in (PAGE_ID, REFERS_TO_PAGE))
     size, digest = len(payload), payload_digest(payload)
     if headers["WARC-Type"] == "revisit":
         size = int(http.rpartition(b"Content-Length: ")[2])
         digest = headers["WARC-Payload-Digest"].removeprefix("sha1:")
-    return number("WARC-Record-ID"), headers.get("WARC-Target-URI"), headers["WARC-Type"], number("WARC-Refers-To"), digest, size
+    return page_id, headers.get("WARC-Target-URI"), headers["WARC-Type"], refers_to, digest, size
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
