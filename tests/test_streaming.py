@@ -73,6 +73,11 @@ def test_stream_restart_and_late_rows(spark, small_model):
         (b["kafka_partition"], b["kafka_offset"]) for b in late
     )
     assert {r["watermark"] for r in got_late} <= {watermark.replace(tzinfo=None)}
+    live = rows(jobs.stream_late_live(spark, folder))
+    assert {r["watermark"] for r in live} == {watermark.replace(tzinfo=None, microsecond=watermark.microsecond // 1000 * 1000)}
+    assert sorted((r["kafka_partition"], r["kafka_offset"], r["trip_id"], r["event_ts_parsed"]) for r in live) == sorted(
+        (r["kafka_partition"], r["kafka_offset"], r["trip_id"], r["event_ts_parsed"]) for r in got_late
+    )
 
 
 def _placed(bronze):

@@ -14,29 +14,66 @@ from triplake.operators.dedup import EARLIEST_FIRST
 VERSIONED = ("passenger_count", "trip_distance", "fare_amount", "tip_amount", "payment_type", "ratecode_id")
 
 
-def _changes(rows: DataFrame, keys: list[Column]) -> DataFrame:
-    """Rows whose versioned values differ from the row before them, and every first row."""
-    in_order = Window.partitionBy(*keys).orderBy(*EARLIEST_FIRST)
-    before = F.lag(F.struct(*VERSIONED)).over(in_order)
-    same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"_before.{c}")) for c in VERSIONED))
-    return rows.withColumn("_before", before).where(F.col("_before").isNull() | ~same).drop("_before")
+def _same(a: str, b: str) -> Column:
+    return reduce(lambda x, y: x & y, (F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in VERSIONED))
+
+
+def _hourly_changes(valid: DataFrame) -> DataFrame:
+    """Rows whose values differ from the trip's row before them in the same event hour, and the first of each.
+
+    place counts them within trip and hour, and until is the time of the next one there.
+    """
+    rows = valid.select("trip_id", *EARLIEST_FIRST, F.struct(*VERSIONED).alias("values"))
+    rows = rows.withColumn("hour", hour_start(F.col("event_ts_parsed")))
+    in_hour = Window.partitionBy("trip_id", "hour").orderBy(*EARLIEST_FIRST)
+    changed = rows.withColumn("before", F.lag("values").over(in_hour)).where(F.col("before").isNull() | ~_same("values", "before"))
+    return changed.drop("before").withColumns(
+        {"place": F.row_number().over(in_hour), "until": F.lead("event_ts_parsed").over(in_hour)}
+    )
+
+
+def _hours_in_order(changes: DataFrame) -> DataFrame:
+    """Per trip and hour: what its changes must know of the trip's other hours.
+
+    surplus is 1 if the hour begins with the values that the hour before ended with,
+    earlier counts the versions of all hours before, and following is when the next
+    version begins in a later hour.
+    """
+    hours = changes.groupBy("trip_id", "hour").agg(
+        F.min_by("values", "place").alias("first"),
+        F.max_by("values", "place").alias("last"),
+        F.min("event_ts_parsed").alias("begins"),
+        F.min(F.when(F.col("place") == 2, F.col("event_ts_parsed"))).alias("goes_on"),
+        F.count("place").alias("changes"),
+    )
+    forward = Window.partitionBy("trip_id").orderBy("hour")
+    backward = Window.partitionBy("trip_id").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.withColumn("before", F.lag("last").over(forward))
+    hours = hours.withColumn("surplus", (F.col("before").isNotNull() & _same("first", "before")).cast("int"))
+    versions = F.sum(F.col("changes") - F.col("surplus")).over(forward.rowsBetween(Window.unboundedPreceding, -1))
+    next_version = F.when(F.col("surplus") == 1, F.col("goes_on")).otherwise(F.col("begins"))
+    return hours.select(
+        "trip_id",
+        "hour",
+        "surplus",
+        F.coalesce(versions, F.lit(0)).alias("earlier"),
+        F.last(next_version, ignorenulls=True).over(backward).alias("following"),
+    )
 
 
 def trip_versions(valid: DataFrame) -> DataFrame:
     """One row per trip and version, with the time span [valid_from, valid_to) in which it held.
 
-    valid holds every valid bronze row. Repeats of a value are dropped within each event
-    hour first, so a trip_id that a large share of all events carries is spread over many
-    tasks, and only its changes meet in one.
+    valid holds every valid bronze row. Versions are found within each event hour of a trip,
+    and hours are put in order by a summary of one row each. So a trip_id that a large share
+    of all events carries is spread over many tasks, even if each event changes its values.
     """
-    rows = valid.select("trip_id", *EARLIEST_FIRST, *VERSIONED)
-    by_hour = _changes(rows, [F.col("trip_id"), hour_start(F.col("event_ts_parsed"))])
-    changes = _changes(by_hour, [F.col("trip_id")])
-    in_order = Window.partitionBy("trip_id").orderBy(*EARLIEST_FIRST)
-    return changes.select(
+    changes = _hourly_changes(valid)
+    versions = changes.join(_hours_in_order(changes), ["trip_id", "hour"]).where("place > surplus")
+    return versions.select(
         "trip_id",
-        F.row_number().over(in_order).alias("version"),
+        (F.col("earlier") + F.col("place") - F.col("surplus")).cast("int").alias("version"),
         F.col("event_ts_parsed").alias("valid_from"),
-        F.lead("event_ts_parsed").over(in_order).alias("valid_to"),
-        *VERSIONED,
+        F.coalesce("until", "following").alias("valid_to"),
+        "values.*",
     )

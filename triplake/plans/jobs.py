@@ -41,7 +41,7 @@ from triplake.streaming.batches import finish, progress_records, read_reports
 from triplake.streaming.merging import merge_while_running, merged_silver
 from triplake.streaming.metrics import observed_rule_counts
 from triplake.streaming.recovery import bronze_of_runs, run_bronze_anew
-from triplake.streaming.replay import broker_time_slices, late_rows_of_restart, silver_in_runs
+from triplake.streaming.replay import broker_time_slices, late_rows_live, late_rows_of_restart, silver_in_runs
 from triplake.workspace import new_run, work_root
 
 MESSAGES = "trip_messages"
@@ -566,6 +566,15 @@ def stream_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.read_silver(spark, layout.table("silver"))
 
 
+def stream_late_live(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows that reach the stream behind its watermark, written by the stream itself as they come.
+
+    The watermark is Spark's own, in whole milliseconds.
+    """
+    layout = new_run(spark, "stream_late_live")
+    return late_rows_live(spark, messages(spark, source_dir), [RESTART_SPLIT], layout)
+
+
 def stream_dedup_bounded(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streaming silver with watermark-bounded dedup state, over the two-run restart."""
     layout = new_run(spark, "stream_dedup_bounded")

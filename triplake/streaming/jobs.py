@@ -10,12 +10,16 @@ The layers share only tables, so each can be restarted on its own checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DateType, StructField, StructType
 
-from triplake.functions.schema import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, TRIP_KEY_FIELDS
+from triplake.functions.schema import BRONZE_SCHEMA, MESSAGE_ID, SILVER_COLUMNS, SILVER_SCHEMA, TRIP_KEY_FIELDS
 from triplake.operators.gold import with_pickup
 from triplake.operators.ingest import to_bronze
 from triplake.operators.quality import rejected_rows, rule_failure_counts, valid_rows
@@ -29,6 +33,9 @@ PICKUP_WATERMARK = "2 hours"
 SILVER_TABLE_SCHEMA = StructType(list(SILVER_SCHEMA.fields) + [StructField(SILVER_PARTITION, DateType())])
 BRONZE_TABLE_SCHEMA = StructType(list(BRONZE_SCHEMA.fields) + [StructField(BRONZE_PARTITION, DateType())])
 QUALITY_METRICS = "rule_counts"
+LATE_SCHEMA = "kafka_topic string, kafka_partition int, kafka_offset long, trip_id string, event_ts_parsed timestamp, watermark timestamp"
+#: Tasks that compare rows with the watermark.
+LATE_BUCKETS = 64
 #: Tasks over which the rows of events without key fields are spread before they meet.
 SALT_BUCKETS = 8
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -118,6 +125,32 @@ def run_silver(
     return finish(start_silver(spark, layout, bounded, salt_buckets))
 
 
+def late_stream(bronze: DataFrame, watermark: str = EVENT_WATERMARK) -> DataFrame:
+    """Valid rows of a bronze stream at or behind the watermark, with that watermark.
+
+    These are the rows that silver_stream drops when it takes the same rows in the same
+    batches. Spark's own operators drop late rows unseen, so a stateful function without
+    timeout, which gets all rows, compares them with the watermark. It stores no state, and
+    rows are dealt by message position, so no key makes one task larger.
+    """
+
+    def late(bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        limit = pd.Timestamp(max(state.getCurrentWatermarkMs(), 0), unit="ms")
+        for rows in batches:
+            behind = rows[rows["event_ts_parsed"] <= limit] if limit.value else rows[:0]
+            yield behind.drop(columns="bucket").assign(watermark=limit)
+
+    marked = valid_rows(bronze).select(*MESSAGE_ID, "trip_id", "event_ts_parsed").withWatermark("event_ts_parsed", watermark)
+    dealt = marked.withColumn("bucket", F.pmod(F.xxhash64("kafka_partition", "kafka_offset"), F.lit(LATE_BUCKETS)))
+    return dealt.groupBy("bucket").applyInPandasWithState(late, LATE_SCHEMA, "unused int", "append", GroupStateTimeout.NoTimeout)
+
+
+def start_late_rows(spark: SparkSession, layout: Layout, every: str | None = None) -> StreamingQuery:
+    """Append late rows of the bronze table to a table of their own, beside the silver query."""
+    use_rocksdb_state(spark)
+    return append_stream(late_stream(read_bronze_stream(spark, layout)), layout, "late_rows", every=every)
+
+
 def windowed_demand(silver: DataFrame, length: str = "1 hour", slide: str | None = None) -> DataFrame:
     """Trips per pickup-time window and pickup zone, with a 2-hour pickup watermark.
 
