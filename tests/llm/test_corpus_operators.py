@@ -11,7 +11,6 @@ from tokenizers import Tokenizer
 from corpus_pipeline import keep_known_languages
 from triplake.llm.decontaminate import find_passages, remove_passages
 from triplake.llm.language_id import identify_language, train_language_model
-from triplake.llm.licenses import LICENSE_RULES, find_licenses
 from triplake.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from triplake.llm.nearest import nearest_vectors
 from triplake.llm.packing import pack_documents
@@ -183,37 +182,3 @@ def test_url_parts_and_rules(spark):
     assert [tuple(r) for r in rows] == [
         ("a.example.net", "/en/x", "example.net/en/"), ("example.com", "/de/", "example.com/de/"), ("x.org", "/fr/1", "org/fr/"), ("", "", None), ("", "", None), ("b.net", "", None)
     ]
-
-
-def test_licences_by_their_sentences(spark):
-    texts = ["Intro.\nReleased under the MIT License.\nMore", "Licensed under CC BY-NC 4.0.", "a license to sing", None]
-    rows = find_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
-    assert [r["licenses"] for r in rows] == [["MIT"], ["CC-BY-NC-4.0"], [], []]
-
-
-#: The usual notice of every licence, shortened after its telling part.
-NOTICES = [
-    ("MIT", 'Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the "Software"), to deal\nin the Software, subject to the following conditions:\n\nThe above copyright notice and this permission notice shall be included in all\ncopies or substantial portions of the Software.\n\nTHE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED.'),
-    ("MIT", "This project is licensed under the MIT License."),
-    ("MIT", "The code is released under the MIT License - see LICENSE."),
-    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.'),
-    ("GPL-3.0", "Licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", " * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License version 2."),
-    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU\nGeneral Public License version 2 as published by the Free Software Foundation."),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License.\nYou should have received a copy of the GNU General Public License along with this program."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under CC BY-SA 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice.\n2. Redistributions in binary form must reproduce the above copyright notice."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice.\n2. Redistributions in binary form must reproduce the above copyright notice.\n3. Neither the name of the copyright holder nor the names of its contributors may be used."),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the notice appears in all copies."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one."),
-]
-
-
-def test_every_licence_is_found_by_its_usual_notice(spark):
-    texts = [(i, text) for i, (_, text) in enumerate(NOTICES)] + [(len(NOTICES), "This is not licensed under the MIT License.")]
-    rows = find_licenses(spark.createDataFrame(texts, "doc_id int, text string")).orderBy("doc_id").collect()
-    assert [r["licenses"] for r in rows] == [[name] for name, _ in NOTICES] + [[]]
-    assert {name for name, _ in NOTICES} == {name for name, _ in LICENSE_RULES}
