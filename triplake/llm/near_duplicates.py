@@ -12,7 +12,7 @@ soon as all its members are connected, so groups of copies of any size cost litt
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -33,8 +33,11 @@ TREES = 8
 LOOSE = 0.6
 #: Nodes of up to so many documents are compared exhaustively.
 SMALL_NODE = 400
-#: Documents that one task compares at once; larger groups are dealt out as pairs of half as large blocks.
+#: Documents whose signatures are compared at once, and shingles of full sets; larger groups are dealt out in parts.
 BLOCK = 20_000
+SET_BLOCK = 3_000_000
+#: About so many members of a group in parts join every part, so that most of it is soon connected.
+ANCHORS = 16
 SKETCH_SCHEMA = "row_key long, doc_id long, n_shingles long, set_key binary, signature binary, nodes array<long>"
 
 _random = np.random.default_rng(20)
@@ -141,6 +144,14 @@ class Groups:
     def __init__(self, n: int):
         self.root = np.arange(n)
 
+    @classmethod
+    def of(cls, classes: pd.Series) -> Groups:
+        """Groups of the rows that have the same class."""
+        groups = cls(len(classes))
+        _, first, place = np.unique(classes.to_numpy(), return_index=True, return_inverse=True)
+        groups.root = first[place]
+        return groups
+
     def join(self, members: np.ndarray) -> None:
         roots = np.unique(self.root[members])
         if len(roots) > 1:
@@ -202,14 +213,16 @@ def loose_links(sketches: DataFrame) -> DataFrame:
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         signatures = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), SIGNATURE)
-        groups, trees = Groups(len(rows)), rows["node"].to_numpy() & 255
+        groups, trees = Groups.of(rows["class"]), rows["node"].to_numpy() & 255
         for members in members_by(rows, "node"):
             link_node(signatures, groups, members, BRANCHING[trees[members[0]]])
         return _links(rows["id"].to_numpy(), groups)
 
-    members = sketches.select("id", "signature", F.explode("nodes").alias("node"))
-    shared = members.groupBy("node").agg(F.count("id").alias("size")).where("size > 1")
-    return dealt(members.join(shared, "node"), "node", 8).groupBy("bin").applyInPandas(link, "a long, b long")
+    def compare(members: DataFrame) -> DataFrame:
+        return dealt(members, "node", 8).groupBy("bin").applyInPandas(link, "a long, b long")
+
+    members = sketches.select("id", "signature", F.lit(1).cast("long").alias("weight"), F.explode("nodes").alias("node"))
+    return links_in_parts(members, "node", BLOCK, compare)
 
 
 def members_by(rows: pd.DataFrame, group: str) -> list[np.ndarray]:
@@ -218,22 +231,50 @@ def members_by(rows: pd.DataFrame, group: str) -> list[np.ndarray]:
 
 
 def dealt(members: DataFrame, group: str, per_partition: int) -> DataFrame:
-    """members (id, group, size) with a block and a bin, which holds the blocks that one task call takes.
+    """members with a row for each of their blocks, and a bin, which holds the blocks that one task call takes.
 
-    Groups over BLOCK are cut into parts of half that size and every two parts make a block,
-    so any two members meet. There are per_partition bins for each shuffle partition.
+    There are per_partition bins for each shuffle partition.
     """
-    parts = F.ceil(F.col("size") * 2 / BLOCK)
-    own = F.pmod(F.xxhash64("id"), parts)
-    others = F.filter(F.sequence(F.lit(0).cast("long"), parts - 1), lambda part: part != own)
-    pairs = F.transform(others, lambda part: F.least(own, part) * parts + F.greatest(own, part))
-    block = F.explode(F.when(F.col("size") > BLOCK, pairs).otherwise(F.array(F.lit(0).cast("long"))))
     bins = per_partition * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return members.withColumn("block", block).withColumn("bin", F.pmod(F.xxhash64(group, "block"), F.lit(bins)))
+    by_block = members.withColumn("block", F.explode("blocks")).drop("blocks")
+    return by_block.withColumn("bin", F.pmod(F.xxhash64(group, "block"), F.lit(bins)))
+
+
+def links_in_parts(members: DataFrame, group: str, most: int, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links that compare finds within groups, of which none gives a task much more than `most` of weight.
+
+    members has id, weight and the column `group`. compare takes them with blocks, within which
+    all members of a group meet, and a class: members of the same class are connected already.
+
+    A larger group is cut into parts, which a few common members, the anchors, connect. After
+    that most of the group is usually one class. Only the members outside it, the rest, still
+    have to meet the other parts, so rows grow with the group and not with its square. No two
+    members of different classes are left uncompared.
+    """
+    sizes = members.groupBy(group).agg(F.sum("weight").alias("size"), F.count("id").alias("n")).where("n > 1").drop("n").checkpoint()
+    members = members.join(sizes, group)
+    parts = F.ceil(F.col("size") / most)
+    own, every = F.pmod(F.xxhash64("id"), parts), F.sequence(F.lit(0).cast("long"), parts - 1)
+    anchor = (parts > 1) & (F.pmod(F.xxhash64(F.lit("anchor"), "id"), F.col("size")) < ANCHORS * F.col("weight"))
+    links = compare(members.withColumns({"class": F.col("id"), "blocks": F.when(anchor, every).otherwise(F.array(own))}))
+    if sizes.where(F.col("size") > most).isEmpty():
+        return links
+
+    links = links.checkpoint()
+    known = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("class"))
+    large = members.where(F.col("size") > most).join(known, "id", "left").withColumn("class", F.coalesce("class", "id"))
+    classes = large.groupBy(group, "class").agg(F.sum("weight").alias("share"))
+    main = classes.groupBy(group).agg(F.max_by("class", F.struct("share", "class")).alias("main"), (F.sum("share") - F.max("share")).alias("rest"))
+    rest_parts = F.ceil(F.col("rest") / most)
+    met = F.transform(F.sequence(F.lit(0).cast("long"), rest_parts - 1), lambda rest_part: own * rest_parts + rest_part)
+    meets = F.transform(every, lambda part: part * rest_parts + F.pmod(F.xxhash64("id"), rest_parts))
+    blocks = F.when(F.col("class") == F.col("main"), met).otherwise(F.array_union(met, meets))
+    again = large.join(main.where("rest > 0"), group).withColumn("blocks", blocks)
+    return links.union(compare(again.select(*members.columns, "class", "blocks")))
 
 
 def set_links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Links between members (id, component, size) of a loose group whose full sets are similar.
+    """Links between members (id, component, weight) of a loose group whose full sets are similar.
 
     docs has the text of every id. Sets are made again from texts, for members alone.
     """
@@ -241,7 +282,7 @@ def set_links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         sets, groups = [np.frombuffer(s, np.uint64) for s in rows["shingles"]], Groups(len(rows))
         for members in members_by(rows, "component"):
-            own = Groups(len(members))
+            own = Groups.of(rows["class"].iloc[members])
             link_sets([sets[i] for i in members], own, percent)
             groups.root[members] = members[own.root]
         return _links(rows["id"].to_numpy(), groups)
@@ -250,9 +291,12 @@ def set_links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     def packed(texts: pd.Series) -> pd.Series:
         return pd.Series([shingles(text).tobytes() for text in texts], texts.index, dtype=object)
 
-    texts = docs.select(row_key().alias("id"), "text").join(members, "id").dropDuplicates(["id"])
-    texts = texts.select("id", "component", "size", packed("text").alias("shingles"))
-    return dealt(texts, "component", 1).groupBy("bin").applyInPandas(link, "a long, b long")
+    def compare(members: DataFrame) -> DataFrame:
+        texts = docs.select(row_key().alias("id"), "text").join(members, "id").dropDuplicates(["id"])
+        texts = texts.select("id", "component", "class", "blocks", packed("text").alias("shingles"))
+        return dealt(texts, "component", 1).groupBy("bin").applyInPandas(link, "a long, b long")
+
+    return links_in_parts(members, "component", SET_BLOCK, compare)
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -267,12 +311,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     sketches = sketch(docs).checkpoint()
     sets = (
         sketches.where("n_shingles > 0").groupBy("set_key")
-        .agg(F.min("row_key").alias("id"), F.min("doc_id").alias("least"), F.any_value("signature").alias("signature"), F.any_value("nodes").alias("nodes"))
+        .agg(F.min("row_key").alias("id"), F.min("doc_id").alias("least"), F.any_value("signature").alias("signature"), F.any_value("nodes").alias("nodes"), F.any_value("n_shingles").alias("weight"))
         .checkpoint()
     )
     loose = connected_components(loose_links(sets)).withColumnRenamed("node", "id")
-    sizes = loose.groupBy("component").agg(F.count("id").alias("size"))
-    linked = connected_components(set_links(docs, loose.join(sizes, "component"), percent)).withColumnRenamed("node", "id")
+    linked = connected_components(set_links(docs, loose.join(sets.select("id", "weight"), "id"), percent)).withColumnRenamed("node", "id")
     members = sets.join(linked, "id").select("set_key", "least", "component")
     least = members.groupBy("component").agg(F.min("least").alias("component_least"))
     named = members.join(least, "component").select("set_key", "component_least")
