@@ -141,6 +141,15 @@ def test_language_of_held_out_texts(spark, medium_dir):
     assert [r["identified"]["language"] for r in odd] == ["und", "und"]
 
 
+def test_all_labelled_texts_set_the_limit_of_known_languages(spark):
+    rng = np.random.default_rng(3)
+    letters = {"aa": list("abcdefgh"), "bb": list("efghijklmnop")}
+    rows = [("".join(rng.choice(letters[lang], rng.integers(1, 12))), lang) for lang in letters for _ in range(8000)]
+    model = train_language_model(spark.createDataFrame(rows, "text string, lang string"), tolerance=1.0)
+    best = np.sort(model.bits([text for text, _ in rows]).min(1))
+    assert 0 <= model.max_bits - best[int(0.999 * len(best)) - 1] <= 0.001
+
+
 def test_documents_stay_if_none_names_its_language(spark):
     rows = [(1, "a plain text", None), (2, "été", None), (3, "12 !", None), (4, None, None)]
     kept = keep_known_languages(spark, spark.createDataFrame(rows, DOCS), "").collect()

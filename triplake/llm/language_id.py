@@ -24,6 +24,10 @@ CLASSES = 64
 ORDER = 4
 #: Characters scored at once.
 CHUNK = 1_000_000
+#: Steps into which a bit of cross-entropy is divided when texts are counted by it.
+STEPS = 1000
+#: Factors tried on differences in cross-entropy to make them probabilities.
+SHARPNESS = (1, 2, 4, 8, 16, 32, 64)
 UNKNOWN = "und"
 LANGUAGE_SCHEMA = "language string, score double, bits double, accepted boolean"
 
@@ -174,42 +178,52 @@ def _continuations(grams: np.ndarray, n: np.ndarray, order: int) -> tuple[np.nda
     return seen, n.astype(np.float64)
 
 
-def train_language_model(
-    labelled: DataFrame, max_languages: int = 500, calibration_rows: int = 4000, tolerance: float = 1.5
-) -> LanguageModel | None:
+def train_language_model(labelled: DataFrame, max_languages: int = 500, tolerance: float = 1.5) -> LanguageModel | None:
     """Learn a model of every language in labelled (text, lang) from all its rows.
 
     Rows with a null text or lang teach nothing; None if nothing is left. max_languages
-    guards the size of the model that reaches the driver. About calibration_rows rows,
-    chosen by a hash of their text, set how sure a difference in cross-entropy makes, and
-    the limit for rejection: `tolerance` times the cross-entropy that all but one in a
-    thousand of them stay under.
+    guards the size of the model that reaches the driver. All rows also set how sure a
+    difference in cross-entropy makes, and the limit for rejection: `tolerance` times the
+    cross-entropy that all but one in a thousand of them stay under.
     """
-    rows = labelled.where("text is not null and lang is not null")
-    sizes = rows.groupBy("lang").count()
-    if sizes.count() > max_languages:
+    rows = labelled.where("text is not null and lang is not null").select("text", "lang")
+    if rows.select("lang").distinct().count() > max_languages:
         raise ValueError(f"more than {max_languages} languages; is lang a language code?")
     counts = count_grams(labelled).toPandas()
     if counts.empty:
         return None
     model = build_model(counts)
-    total = sizes.agg(F.sum("count")).first()[0]
-    share = min(1.0, calibration_rows / total)
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
-    measured = sample.mapInPandas(
-        lambda batches: (pd.DataFrame({"lang": b["lang"], "bits": list(model.bits(list(b["text"])))}) for b in batches),
-        "lang string, bits array<double>",
-    ).toPandas()
-    bits = np.stack(measured["bits"]) if len(measured) else np.zeros((0, len(model.languages)))
-    known = ~np.isnan(bits).any(1)
-    if known.any():
-        bits, truth = bits[known], measured["lang"].map(model.languages.index).to_numpy()[known]
-        model.max_bits = float(tolerance * np.quantile(bits.min(1), 0.999))
-        losses = {s: -np.log(_posterior(bits, s)[np.arange(len(truth)), truth] + 1e-9).mean() for s in 2.0 ** np.arange(7)}
-        model.sharpness = min(losses, key=losses.get)
+    measured = measure_fit(rows, model).toPandas().sort_values("step")
+    if len(measured):
+        reached = measured["texts"].cumsum() >= 0.999 * measured["texts"].sum()
+        model.max_bits = float(tolerance * (measured["step"][reached].iloc[0] + 1) / STEPS)
+        model.sharpness = min(SHARPNESS, key=lambda s: measured[f"loss_{s}"].sum())
     return model
 
 
+def measure_fit(labelled: DataFrame, model: LanguageModel) -> DataFrame:
+    """How well a model fits labelled texts: texts and summed losses by step of cross-entropy.
+
+    A step is 1 / STEPS bits per character wide, so there are few rows however many texts.
+    loss_<s> is the negative log probability of the right language at sharpness s.
+    """
+    columns = [f"loss_{s}" for s in SHARPNESS]
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            bits = model.bits(list(batch["text"]))
+            known = ~np.isnan(bits).any(1)
+            bits, truth = bits[known], batch["lang"][known].map(model.languages.index).to_numpy(int)
+            right = np.arange(len(truth)), truth
+            fit = pd.DataFrame({name: -np.log(_posterior(bits, s)[right] + 1e-9) for name, s in zip(columns, SHARPNESS)})
+            fit.insert(0, "step", np.floor(bits.min(1) * STEPS).astype(int))
+            fit.insert(1, "texts", 1)
+            yield fit.groupby("step", as_index=False).sum()
+
+    fits = labelled.mapInPandas(measure, ", ".join(["step long, texts long", *(f"{name} double" for name in columns)]))
+    return fits.groupBy("step").agg(*(F.sum(name).alias(name) for name in ["texts", *columns]))
+
+
 def _posterior(bits: np.ndarray, sharpness: float) -> np.ndarray:
     odds = np.exp(-sharpness * (bits - bits.min(1, keepdims=True)))
     return odds / odds.sum(1, keepdims=True)
