@@ -49,14 +49,14 @@ def merge_with_revenue(spark: SparkSession, layout: Layout, updates: DataFrame)
     in_cell = with_pickup(silver).withColumn("hour_start", hour_start(F.col("pickup_ts_parsed"))).join(cells, CELL, "left_semi")
     summed = hourly_zone_revenue(in_cell).withColumn(GOLD_PARTITION, utc_date(F.col("hour_start")))
     dates = cells.select(utc_date(F.col("hour_start")).alias(GOLD_PARTITION)).distinct()
-    kept = gold.join(dates, GOLD_PARTITION, "left_semi").join(cells, CELL, "left_anti")
+    kept = gold.join(F.broadcast(dates), GOLD_PARTITION, "left_semi").join(cells, CELL, "left_anti")
     rebuilt = kept.unionByName(summed).checkpoint()
     path = layout.table("revenue")
     if dates.join(rebuilt, GOLD_PARTITION, "left_anti").isEmpty():
         replace_partitions(rebuilt, path, [GOLD_PARTITION])
     else:
         path = f"{path}_updated_{uuid.uuid4().hex[:12]}"
-        others = gold.join(dates, GOLD_PARTITION, "left_anti")
+        others = gold.join(F.broadcast(dates), GOLD_PARTITION, "left_anti")
         overwrite_table(others.unionByName(rebuilt), path, [GOLD_PARTITION])
     return read_table(spark, path).drop(GOLD_PARTITION)
 
