@@ -79,3 +79,47 @@ def test_backfill_of_a_day_that_becomes_empty(spark):
     assert backfill_day(spark, layout, bronze, "2025-03-01").count() == 0
     got = [r.trip_id for r in backfill_day(spark, layout, bronze, "2025-03-02").collect()]
     assert got == ["b"]
+
+
+def test_taking_keys_out_leaves_other_rows_where_they_are(spark):
+    from triplake.operators.dedup import rows_with_keys, rows_without_keys
+
+    layout = new_run(spark, "keys_test")
+    write_silver(silver_rows(spark, [("a", 1, 1.0), ("a", 2, 1.5), ("b", 2, 2.0), (None, 2, 3.0)]), layout.table("silver"))
+    table = read_silver(spark, layout.table("silver"))
+    keys = spark.createDataFrame([("a",), ("a",), ("z",), (None,)], "trip_id string")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as if there were many keys
+    try:
+        others = rows_without_keys(table, keys)
+        plan = others._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.total_amount for r in others.collect()) == [2.0, 3.0]
+        assert sorted(r.total_amount for r in rows_with_keys(table, keys).collect()) == [1.0, 1.5]
+        assert others.columns == table.columns
+    finally:
+        spark.conf.set(limit, before)
+    assert "LeftAnti, BuildRight" in plan and "LeftSemi, BuildRight" in plan
+
+
+def test_a_merge_shuffles_no_whole_rows_of_the_table(spark, monkeypatch):
+    from pyspark.sql.classic.dataframe import DataFrame
+
+    plans, real = [], DataFrame.checkpoint
+
+    def checkpoint(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return real(df, *args)
+
+    path = new_run(spark, "merge_test").table("silver")
+    write_silver(silver_rows(spark, [("a", 1, 1.0), ("b", 2, 2.0), ("c", 2, 3.0)]), path, mode="overwrite")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    monkeypatch.setattr(DataFrame, "checkpoint", checkpoint)
+    spark.conf.set(limit, "-1")  # as if there were many updates
+    try:
+        merged = merge_into_silver(spark, path, silver_rows(spark, [("b", 2, 20.0)]))
+    finally:
+        spark.conf.set(limit, before)
+    assert "LeftAnti, BuildRight" in plans[-1]
+    assert {r.trip_id: r.total_amount for r in read_silver(spark, merged).collect()} == {"a": 1.0, "b": 20.0, "c": 3.0}
