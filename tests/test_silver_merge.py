@@ -6,6 +6,8 @@ import datetime as dt
 import glob
 import os
 
+from pyspark.sql import functions as F
+
 from triplake.functions.schema import SILVER_SCHEMA
 from triplake.plans.pipeline import merge_into_silver, read_silver, write_silver
 from triplake.workspace import new_run
@@ -123,3 +125,14 @@ def test_a_merge_shuffles_no_whole_rows_of_the_table(spark, monkeypatch):
         spark.conf.set(limit, before)
     assert "LeftAnti, BuildRight" in plans[-1]
     assert {r.trip_id: r.total_amount for r in read_silver(spark, merged).collect()} == {"a": 1.0, "b": 20.0, "c": 3.0}
+
+
+def test_a_day_is_rebuilt_from_whole_rows_of_that_day_only(spark):
+    from triplake.functions.schema import BRONZE_COLUMNS
+    from triplake.plans.pipeline import silver_for_day
+
+    items = [("a", 1, 1.0), ("a", 2, 2.0), ("b", 2, 3.0), ("b", 3, 4.0), ("c", 3, 5.0), ("d", 2, 6.0), ("d", 2, 7.0)]
+    bronze = silver_rows(spark, items).withColumn("event_ts", F.lit("2025")).withColumn("parse_ok", F.lit(True))
+    day = silver_for_day(bronze.select(*BRONZE_COLUMNS), "2025-03-02")
+    assert {r.trip_id: r.total_amount for r in day.collect()} == {"b": 3.0, "d": 6.0}
+    assert "CASE WHEN" in day._jdf.queryExecution().optimizedPlan().toString()
