@@ -49,3 +49,24 @@ def test_tables_are_compressed_well(spark, small_dir):
     pipeline.write_bronze(jobs.messages(spark, small_dir), batch.table("bronze"))
     streams.run_bronze(jobs._message_stream(spark, small_dir), stream)
     assert _codecs(batch.table("bronze")) == _codecs(stream.table("bronze")) == {"ZSTD"}
+
+
+def test_tasks_that_sort_whole_rows_read_less(spark, small_dir, monkeypatch):
+    limit, seen, write = "spark.sql.files.maxPartitionBytes", [], pipeline.overwrite_table
+
+    def noted(df, path, partition_by=None):
+        seen.append(spark.conf.get(limit))
+        write(df, path, partition_by)
+
+    monkeypatch.setattr(pipeline, "overwrite_table", noted)
+    before = spark.conf.get(limit)
+    path = new_run(spark, "scans").table("silver")
+    pipeline.write_refined(jobs.bronze(spark, small_dir), path, mode="overwrite")
+    assert spark.conf.get(limit) == before
+    spark.conf.set(limit, "64m")
+    try:
+        pipeline.write_refined(jobs.bronze(spark, small_dir), path, mode="overwrite")
+        assert spark.conf.get(limit) == "64m"
+    finally:
+        spark.conf.unset(limit)
+    assert seen == ["32m", "64m"]
