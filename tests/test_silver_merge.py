@@ -127,6 +127,31 @@ def test_a_merge_shuffles_no_whole_rows_of_the_table(spark, monkeypatch):
     assert {r.trip_id: r.total_amount for r in read_silver(spark, merged).collect()} == {"a": 1.0, "b": 20.0, "c": 3.0}
 
 
+def test_a_merge_stores_whole_rows_of_the_table_once(spark, monkeypatch):
+    from pyspark.sql.classic.dataframe import DataFrame
+
+    from triplake.plans import pipeline
+
+    stored, plans, checkpoint, replace = [], [], DataFrame.checkpoint, pipeline.replace_partitions
+
+    def store(df, *args):
+        if "raw_json" in df.columns:
+            stored.extend(r.trip_id for r in df.collect())
+        return checkpoint(df, *args)
+
+    def write(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        replace(df, *args)
+
+    path = new_run(spark, "merge_test").table("silver")
+    write_silver(silver_rows(spark, [("a", 1, 1.0), ("b", 2, 2.0), ("c", 2, 3.0)]), path, mode="overwrite")
+    monkeypatch.setattr(DataFrame, "checkpoint", store)
+    monkeypatch.setattr(pipeline, "replace_partitions", write)
+    merged = merge_into_silver(spark, path, silver_rows(spark, [("b", 2, 20.0)]))
+    assert stored == ["b"] and "LeftAnti, BuildRight" in plans[0]
+    assert {r.trip_id: r.total_amount for r in read_silver(spark, merged).collect()} == {"a": 1.0, "b": 20.0, "c": 3.0}
+
+
 def test_a_day_is_rebuilt_from_whole_rows_of_that_day_only(spark):
     from triplake.functions.schema import BRONZE_COLUMNS
     from triplake.plans.pipeline import silver_for_day
