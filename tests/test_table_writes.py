@@ -70,3 +70,10 @@ def test_tasks_that_sort_whole_rows_read_less(spark, small_dir, monkeypatch):
     finally:
         spark.conf.unset(limit)
     assert seen == ["32m", "64m"]
+
+
+def test_large_logs_are_parsed_where_they_are(spark, small_dir, written_plans, monkeypatch):
+    monkeypatch.setattr(pipeline, "PARSED_READ", 1)
+    trips = jobs.silver_refine(spark, small_dir)
+    assert len(written_plans) == 2 and not any("RebalancePartitions" in plan for plan in written_plans)
+    assert trips.count() == jobs.silver(spark, small_dir, "trip_id").count()
