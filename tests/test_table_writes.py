@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from triplake.plans import jobs, pipeline
+from triplake.sources.tables import PARSED_READ
 from triplake.streaming import jobs as streams
 from triplake.workspace import new_run
 
@@ -77,3 +78,22 @@ def test_large_logs_are_parsed_where_they_are(spark, small_dir, written_plans, m
     trips = jobs.silver_refine(spark, small_dir)
     assert len(written_plans) == 2 and not any("RebalancePartitions" in plan for plan in written_plans)
     assert trips.count() == jobs.silver(spark, small_dir, "trip_id").count()
+
+
+@pytest.fixture
+def stream_reads(spark, monkeypatch):
+    """How many bytes tasks may read while bronze is streamed, noted when it starts and when it is awaited."""
+    seen = []
+    for name in ("start_bronze", "finish", "start_silver"):
+
+        def noted(*args, real=getattr(streams, name), **options):
+            seen.append(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+            return real(*args, **options)
+
+        monkeypatch.setattr(streams, name, noted)
+    return seen
+
+
+def test_bronze_stream_tasks_read_what_they_can_sort(spark, small_dir, stream_reads):
+    jobs.bronze_ingest(spark, small_dir)
+    assert stream_reads == [str(PARSED_READ)] * 2
