@@ -97,3 +97,8 @@ def stream_reads(spark, monkeypatch):
 def test_bronze_stream_tasks_read_what_they_can_sort(spark, small_dir, stream_reads):
     jobs.bronze_ingest(spark, small_dir)
     assert stream_reads == [str(PARSED_READ)] * 2
+
+
+def test_concurrent_stream_tasks_read_what_they_can_sort(spark, small_dir, stream_reads):
+    jobs.stream_medallion(spark, small_dir)
+    assert stream_reads == [str(PARSED_READ)] * 2
