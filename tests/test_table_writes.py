@@ -6,7 +6,9 @@ import glob
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from triplake.functions.timestamps import on_utc_date, utc_date
 from triplake.plans import jobs, pipeline
 from triplake.sources.tables import PARSED_READ
 from triplake.streaming import jobs as streams
@@ -102,3 +104,14 @@ def test_bronze_stream_tasks_read_what_they_can_sort(spark, small_dir, stream_re
 def test_concurrent_stream_tasks_read_what_they_can_sort(spark, small_dir, stream_reads):
     jobs.stream_medallion(spark, small_dir)
     assert stream_reads == [str(PARSED_READ)] * 2
+
+
+def test_a_day_of_messages_is_found_by_its_bounds(spark, tmp_path):
+    times = ["2025-03-09T23:59:59.999999Z", "2025-03-10T00:00:00Z", "2025-03-10T23:59:59.999999Z", "2025-03-11T00:00:00Z"]
+    log = spark.createDataFrame([(t,) for t in times], "text string").select(F.to_timestamp("text").alias("timestamp"))
+    log.write.parquet(str(tmp_path / "log"))
+    log = spark.read.parquet(str(tmp_path / "log"))
+    days = [r.day for r in log.select(utc_date(F.col("timestamp")).alias("day")).distinct().orderBy("day").collect()]
+    found = [log.where(on_utc_date(F.col("timestamp"), day)) for day in days]
+    assert [rows.count() for rows in found] == [1, 2, 1]
+    assert "GreaterThanOrEqual(timestamp" in found[0]._jdf.queryExecution().executedPlan().toString()
